@@ -30,7 +30,9 @@ from incidentstar.plans.backfill import backfill
 from incidentstar.plans.refresh import load_feed_batch, refresh_runs
 from incidentstar.plans.store import STAR_TABLES, StarStore
 from incidentstar.plans.view import incident_view as build_view
-from incidentstar.schemas import CALENDAR_FIELDS
+from incidentstar.schemas import CALENDAR_FIELDS, RAW_FIELDS, RAW_SCHEMA
+from incidentstar.sources import pages as P
+from incidentstar.plans import sql as SQ
 from incidentstar.session import new_work_dir
 from incidentstar.sources import feed as S
 from incidentstar.sources.csv_files import read_csv_text, write_csv
@@ -410,3 +412,94 @@ def stream_run_counts_from_log(spark, tables):
     return commits.select("run_no", "fact_rows", "level_1", "level_2", "level_3")
 
 
+
+
+# -- paged fetches ------------------------------------------------------------
+
+def _fetch_tables(spark, tables):
+    return (S.read_table(spark, tables, S.FETCH_REQUESTS_TABLE), S.read_table(spark, tables, S.PAGE_RESPONSES_TABLE))
+
+
+def scan_json_pages(spark, tables):
+    """Per logged attempt: is the body a JSON array, and how many records, null keys, numeric ids."""
+    return P.scan_json_pages(S.read_table(spark, tables, S.PAGE_RESPONSES_TABLE))
+
+
+def paged_fetch_replay(spark, tables):
+    """Each successful fetch's records, landed once per fetch as JSON and read back."""
+    pages, _ = P.fetch_pages(*_fetch_tables(spark, tables))
+    records = P.replay_records(pages)
+    path = new_work_dir(spark, "fetched")
+    records.write.partitionBy("fetch_id").option("ignoreNullFields", "false").json(path)
+    schema = T.StructType([T.StructField("seq", T.LongType()), *RAW_SCHEMA.fields,
+                           T.StructField("fetch_id", T.LongType())])
+    back = spark.read.schema(schema).json(path)
+    return back.select("fetch_id", "seq", *RAW_FIELDS)
+
+
+def fetch_outcomes(spark, tables):
+    """Per fetch: success or the offset that failed three times, records kept, pages used, retries."""
+    return P.fetch_outcomes(*_fetch_tables(spark, tables))
+
+
+def fetch_retry_summary(spark, tables):
+    return P.fetch_retry_summary(*_fetch_tables(spark, tables))
+
+
+# -- read-only SQL ------------------------------------------------------------
+
+def sql_gate(spark, tables):
+    """Which submitted SQL texts the read-only SQL tab accepts."""
+    requests = S.read_table(spark, tables, S.SQL_REQUESTS_TABLE)
+    star(spark, tables).register_views()
+    return SQ.gate(spark, requests)
+
+
+def sql_read_only(spark, tables):
+    """Every submitted text's result rows (as JSON) or its refusal or error, over the star."""
+    requests = S.read_table(spark, tables, S.SQL_REQUESTS_TABLE)
+    star(spark, tables).register_views()
+    return SQ.run_requests(spark, requests, new_work_dir(spark, "sql"))
+
+
+def _sql_feature(spark, tables, feature: str) -> DataFrame:
+    """Submitted texts using ``feature`` plus built-in conformance queries for it, run over the star."""
+    requests = S.read_table(spark, tables, S.SQL_REQUESTS_TABLE).where(
+        F.col("sql_text").rlike("(?is)" + SQ.FEATURE_PATTERNS[feature])
+    ).select("request_id", "sql_text")
+    own = spark.createDataFrame([(-(i + 1), t) for i, t in enumerate(SQ.CONFORMANCE_SQL[feature])],
+                                "request_id bigint, sql_text string")
+    star(spark, tables).register_views()
+    return SQ.run_requests(spark, requests.unionByName(own), new_work_dir(spark, "sql"))
+
+
+def sql_cte(spark, tables):
+    return _sql_feature(spark, tables, "sql_cte")
+
+
+def sql_subqueries(spark, tables):
+    return _sql_feature(spark, tables, "sql_subqueries")
+
+
+def sql_joins(spark, tables):
+    return _sql_feature(spark, tables, "sql_joins")
+
+
+def sql_aggregates(spark, tables):
+    return _sql_feature(spark, tables, "sql_aggregates")
+
+
+def sql_windows(spark, tables):
+    return _sql_feature(spark, tables, "sql_windows")
+
+
+def sql_set_ops(spark, tables):
+    return _sql_feature(spark, tables, "sql_set_ops")
+
+
+def sql_scalars(spark, tables):
+    return _sql_feature(spark, tables, "sql_scalars")
+
+
+def sql_order_page(spark, tables):
+    return _sql_feature(spark, tables, "sql_order_page")
