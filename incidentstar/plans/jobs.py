@@ -406,14 +406,6 @@ def selection_counts_by_year(spark, tables):
     return SEL.selection_counts_by_year(*_selection_inputs(spark, tables))
 
 
-def stream_run_counts_from_log(spark, tables):
-    """Fact size and level counts after each run, as recorded in the commit log."""
-    commits = star(spark, tables).commits().where(F.col("kind") == "refresh")
-    return commits.select("run_no", "fact_rows", "level_1", "level_2", "level_3")
-
-
-
-
 # -- paged fetches ------------------------------------------------------------
 
 def _fetch_tables(spark, tables):
@@ -503,3 +495,43 @@ def sql_scalars(spark, tables):
 
 def sql_order_page(spark, tables):
     return _sql_feature(spark, tables, "sql_order_page")
+
+
+# -- streaming ----------------------------------------------------------------
+
+_streams: dict[tuple[str, str], str] = {}
+
+
+def streamed_star(spark: SparkSession, tables: str) -> StarStore:
+    """The star kept current by the streaming refresh over the landed feed (once per session)."""
+    from incidentstar.streaming.incremental import stream_refresh
+
+    key = (str(spark.sparkContext.applicationId), tables)
+    with _lock:
+        root = _streams.get(key)
+        if root is None:
+            root = new_work_dir(spark, "stream")
+            store = StarStore(spark, root)
+            stream_refresh(spark, tables, store, f"{root}/_stream_checkpoint",
+                           file_pattern=f"{S.FEED_TABLE}.parquet")
+            _streams[key] = root
+    return StarStore(spark, root)
+
+
+def incremental_refresh_stream(spark, tables):
+    """The fact after the streaming refresh has applied every landed run."""
+    fact = streamed_star(spark, tables).fact()
+    return fact.select("uniqueid", "incident_num", "type_id", "incident_date", "incident_year", "precinct_id",
+                       "officer_id", "updated_at")
+
+
+def stream_run_counts(spark, tables):
+    """Fact size and level 1-3 counts after each streamed run; a failed run repeats the last figures."""
+    from pyspark.sql import Window
+
+    commits = streamed_star(spark, tables).commits().where(F.col("kind") == "refresh")
+    w = Window.orderBy("log_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = ["fact_rows", "level_1", "level_2", "level_3"]
+    return commits.select(
+        "run_no", *[F.coalesce(F.last(c, ignorenulls=True).over(w), F.lit(0)).cast("long").alias(c) for c in cols]
+    )
