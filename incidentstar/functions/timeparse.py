@@ -44,6 +44,8 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
         ),
         "incident_year": F.year(ts).cast("long"),
         "incident_month": F.month(ts).cast("long"),
-        "day_of_week": F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(d)),
+        "day_of_week": F.when(
+            d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(d))
+        ),
         "hour_of_day": F.hour(ts).cast("long"),
     }
