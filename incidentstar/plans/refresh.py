@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentstar.operators.clean import clean_records, dedup_keep_first, standardise
-from incidentstar.operators.dims import dimension_table, extend_dimensions, label_candidates
+from incidentstar.operators.dims import DIMENSIONS, dimension_table, extend_dimensions, label_candidates
 from incidentstar.operators.facts import project_fact, resolve_foreign_keys, upsert
-from incidentstar.operators.joins import maybe_broadcast
+from incidentstar.operators.joins import BROADCAST_LIMIT_BYTES, maybe_broadcast
 from incidentstar.operators.quality import NullKeyError, run_status
 from incidentstar.plans.store import WRITE_OPTIONS, Head, StarStore, write_dimensions, write_fact
 from incidentstar.sources.csv_files import write_csv
 
 
+DIMENSION_TABLES = [d.table for d in DIMENSIONS]
+
+
 def dimension_bytes(dims: DataFrame) -> dict[str, int]:
     """Estimated size of each dimension, from one small aggregation."""
     rows = dims.groupBy("dim").agg(
@@ -61,16 +64,29 @@ def load_batch(
     spark = cleaned.sparkSession
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Materialise the batch and size its keys in one pass.
-        size = cleaned.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("uniqueid")).alias("b")).collect()[0]
+        # Materialise the batch and size its keys and labels in one pass.
+        label_bytes = sum(
+            F.coalesce(F.octet_length(c), F.lit(0))
+            for c in ["incident_type_raw", "precinct", "sector", "subject_race", "subject_gender"]
+        )
+        size = cleaned.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.octet_length("uniqueid")).alias("b"),
+            F.sum(label_bytes).alias("lb"),
+        ).collect()[0]
         keys_bytes = int(size["n"]) * 48 + int(size["b"] or 0)
+        # Upper bound of each dimension after the batch: its old size plus every label the batch carries.
+        grow = int(size["n"]) * 48 + int(size["lb"] or 0)
         write_csv(cleaned.drop("landed_at"), store.checkpoint_path(checkpoint_name), options=WRITE_OPTIONS)
 
         version = (head.version + 1) if head else 1
         path = store.new_version_path(version)
         dims = extend_dimensions(store.dimensions(head) if head else None, label_candidates(cleaned))
         dims = write_dimensions(dims, path)
-        dim_bytes = dimension_bytes(dims)
+        dim_bytes = {d: (head.dim_bytes.get(d, 0) if head else 0) + grow for d in DIMENSION_TABLES}
+        if max(dim_bytes.values()) > BROADCAST_LIMIT_BYTES:
+            # The cheap bound no longer proves the dimensions small: measure them.
+            dim_bytes = dimension_bytes(dims)
 
         batch_fact = project_fact(
             resolve_foreign_keys(cleaned, dims, dim_bytes).withColumn("_ts", F.lit(None).cast("timestamp")),
