@@ -7,7 +7,7 @@ match whole values, case-sensitively, after stripping and before title-casing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentstar.functions.text import WHITESPACE, strip, title_case
@@ -223,8 +223,14 @@ def first_per_key(
 
 
 def dedup_keep_first(df: DataFrame, key: str = "uniqueid", partition_cols: list[str] = ("run_no",)) -> DataFrame:
-    """Keep the first row per natural key (within each run) by ``ingest_seq``."""
-    return first_per_key(df, [*partition_cols, key])
+    """Keep the first row per natural key (within each run) by ``ingest_seq``.
+
+    A ``row_number() = 1`` filter, which Spark plans as a partial group limit
+    before the shuffle: each map task keeps one row per key, so even a key
+    repeated in a third of all rows moves one row per task across the network.
+    """
+    w = Window.partitionBy(*partition_cols, key).orderBy("ingest_seq")
+    return df.withColumn("__first", F.row_number().over(w)).where(F.col("__first") == 1).drop("__first")
 
 
 def clean_records(feed: DataFrame, ok_runs: list[int] | None = None) -> DataFrame:
