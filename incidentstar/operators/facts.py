@@ -61,13 +61,18 @@ def project_fact(resolved: DataFrame, created_at: str = "created_at", updated_at
     return resolved.select(*cols)
 
 
-def upsert(old_fact: DataFrame, batch: DataFrame, run_ts, batch_keys_bytes: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge ``batch`` (fact-shaped rows without audit times) into ``old_fact``.
+def upsert(old_fact: DataFrame, batch: DataFrame, run_ts=None, batch_keys_bytes: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merge ``batch`` (fact-shaped rows) into ``old_fact``.
+
+    With ``run_ts`` the batch is one run: new keys get it as ``created_at``
+    and every batch row gets it as ``updated_at``. Without it the batch carries
+    its own ``created_at``/``updated_at`` (a backlog of runs), and a matched key
+    still keeps its old ``created_at``.
 
     Returns ``(new_fact, matched)`` where ``matched`` holds ``uniqueid``,
     ``created_at`` and the old ``type_id`` of the keys that already existed.
-    The batch keys are joined to the old fact as the small side; the old fact
-    is scanned once for the match and once for the rewrite.
+    The batch keys are the small side of both joins (broadcast when their
+    measured size allows), so the old fact is scanned but never shuffled.
     """
     keys = batch.select("uniqueid")
     small_keys = maybe_broadcast(keys, batch_keys_bytes)
@@ -75,11 +80,12 @@ def upsert(old_fact: DataFrame, batch: DataFrame, run_ts, batch_keys_bytes: int
         small_keys, "uniqueid", "left_semi"
     )
     kept = old_fact.join(small_keys, "uniqueid", "left_anti")
-    ts = F.lit(run_ts).cast("timestamp")
+    if run_ts is not None:
+        ts = F.lit(run_ts).cast("timestamp")
+        batch = batch.withColumn("created_at", ts).withColumn("updated_at", ts)
     fresh = (
         batch.join(matched.select("uniqueid", F.col("created_at").alias("_old_created")), "uniqueid", "left")
-        .withColumn("created_at", F.coalesce(F.col("_old_created"), ts))
-        .withColumn("updated_at", ts)
+        .withColumn("created_at", F.coalesce(F.col("_old_created"), F.col("created_at")))
         .select(*FACT_FIELDS)
     )
     return kept.select(*FACT_FIELDS).unionByName(fresh), matched

@@ -1,13 +1,16 @@
-"""Backfill: bring an empty star up to date with many landed runs in one pass.
+"""Catch-up: apply every pending landed run to the star in one pass.
 
-Applying runs one after another rewrites the fact once per run. When many runs
-are pending, the end state has a closed form: the fact holds, per key, the
-first row of the latest successful run that carried it; ``created_at`` comes
-from the earliest such run; a label's key follows its first appearance (run,
-then feed position). The audit rows follow too: a run's new records are the keys
-whose earliest successful run it is. So the whole backlog is two aggregations
-and one window over the de-duplicated rows, producing the same star and audit
-log as the run-by-run refresh.
+Applying runs one after another rewrites the fact once per run. When several
+runs are pending, the end state has a closed form: per key, the first row of
+the latest successful pending run that carried it replaces the stored row;
+``created_at`` stays if the key existed, else comes from the key's earliest
+pending run; new labels get keys after the existing ones in order of first
+appearance (run, then feed position). The audit rows follow too: a run's new
+records are the keys first seen in it and absent from the star before. So the
+backlog is a few aggregations and one window over its de-duplicated rows, one
+new version and a single append of one commit row per run, with the same star
+and audit log as the run-by-run refresh. All pending runs commit together or
+not at all. On an empty store this is the initial backfill.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentstar.operators.clean import dedup_keep_first, standardise
-from incidentstar.operators.dims import extend_dimensions, label_candidates
-from incidentstar.operators.facts import project_fact, resolve_foreign_keys
+from incidentstar.operators.dims import dimension_table, extend_dimensions, label_candidates
+from incidentstar.operators.facts import project_fact, resolve_foreign_keys, upsert
+from incidentstar.operators.joins import estimate_bytes, maybe_broadcast
 from incidentstar.operators.quality import run_status
 from incidentstar.plans.refresh import _failed_record, dimension_bytes
-from incidentstar.plans.store import WRITE_OPTIONS, StarStore, write_dimensions, write_fact
+from incidentstar.plans.store import WRITE_OPTIONS, Head, StarStore, write_dimensions, write_fact
 
 
 def latest_per_key(cleaned: DataFrame) -> DataFrame:
@@ -39,11 +43,19 @@ def latest_per_key(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def run_figures(cleaned: DataFrame, latest: DataFrame) -> dict[int, dict]:
-    """Per successful run: fetched, new, and the fact size and level counts after it."""
+def run_figures(cleaned: DataFrame, latest: DataFrame, matched_levels: DataFrame | None = None,
+                head: Head | None = None) -> dict[int, dict]:
+    """Per pending successful run: fetched, new, updated, and fact size and level counts after it.
+
+    ``matched_levels`` holds ``(uniqueid, old_level)`` for backlog keys already
+    in the star: they are not new, and their stored row stops counting at its
+    level when the key's first pending run replaces it.
+    """
     fetched = {int(r[0]): int(r[1]) for r in cleaned.groupBy("run_no").count().collect()}
-    new = {int(r[0]): int(r[1]) for r in latest.groupBy("first_run").count().collect()}
-    # A key's row counts at a level from its run until its next run.
+    firsts = latest.select("uniqueid", "first_run")
+    fresh = firsts if matched_levels is None else firsts.join(matched_levels.select("uniqueid"), "uniqueid", "left_anti")
+    new = {int(r[0]): int(r[1]) for r in fresh.groupBy("first_run").count().collect()}
+    # A key's row counts at its level from its run until the key's next run.
     w = Window.partitionBy("uniqueid").orderBy("run_no")
     spans = cleaned.select(
         "run_no",
@@ -55,10 +67,18 @@ def run_figures(cleaned: DataFrame, latest: DataFrame) -> dict[int, dict]:
             F.col("next_run").alias("run_no"), "level", F.lit(-1).alias("d")
         )
     )
+    if matched_levels is not None:
+        events = events.unionByName(
+            matched_levels.join(firsts, "uniqueid")
+            .where(F.col("old_level").isin(1, 2, 3))
+            .select(F.col("first_run").alias("run_no"), F.col("old_level").alias("level"), F.lit(-1).alias("d"))
+        )
     deltas = {}
     for r in events.groupBy("run_no", "level").agg(F.sum("d").alias("d")).collect():
         deltas[(int(r["run_no"]), int(r["level"]))] = int(r["d"])
-    out, rows, levels = {}, 0, [0, 0, 0]
+    out = {}
+    rows = head.fact_rows if head else 0
+    levels = list(head.levels) if head else [0, 0, 0]
     for run_no in sorted(fetched):
         rows += new.get(run_no, 0)
         for k in (1, 2, 3):
@@ -75,45 +95,76 @@ def run_figures(cleaned: DataFrame, latest: DataFrame) -> dict[int, dict]:
     return out
 
 
-def backfill(spark: SparkSession, feed: DataFrame, store: StarStore) -> StarStore:
-    """Build the star and audit log of an empty store from every landed run at once."""
+def catch_up(spark: SparkSession, feed: DataFrame, store: StarStore) -> StarStore:
+    """Apply every run of ``feed`` not yet committed to ``store``, in one pass and one commit."""
     store.init()
-    if store.commit_rows():
-        raise ValueError("backfill needs an empty store; use the run-by-run refresh to continue one")
-    status = run_status(feed)
-    ok_runs = [r for r, nulls in status if nulls == 0]
+    commits = store.commit_rows()
+    done = {c["run_no"] for c in commits if c["kind"] == "refresh"}
+    log_id = max([c["log_id"] or 0 for c in commits], default=0)
+    commit_id = max([c["commit_id"] or 0 for c in commits], default=0)
+    status = [(r, n) for r, n in run_status(feed) if r not in done]
+    if not status:
+        return store
+    if done and min(r for r, _ in status) < max(done):
+        raise ValueError("a pending run is older than a committed one; runs must be applied in order")
+    pending_ok = [r for r, nulls in status if nulls == 0]
     stamps = {
         int(r["run_no"]): r["landed_at"]
-        for r in feed.groupBy("run_no").agg(F.min("landed_at").alias("landed_at")).collect()
+        for r in feed.where(F.col("run_no").isin([r for r, _ in status]))
+        .groupBy("run_no").agg(F.min("landed_at").alias("landed_at")).collect()
     }
-    staged = store.checkpoint_path("backfill")
-    standardise(dedup_keep_first(feed.where(F.col("run_no").isin(ok_runs)))).write.options(**WRITE_OPTIONS).parquet(
-        staged
-    )
-    cleaned = spark.read.parquet(staged)
-
-    path = store.new_version_path(1)
-    candidates = label_candidates(cleaned)
-    dims = extend_dimensions(None, candidates, expected_new=candidates.count())
-    dims = write_dimensions(dims, path)
-    dim_bytes = dimension_bytes(dims)
+    head = store.head()
+    records = []
+    if pending_ok:
+        staged = store.checkpoint_path("backlog")
+        standardise(dedup_keep_first(feed.where(F.col("run_no").isin(pending_ok)))).write.options(
+            **WRITE_OPTIONS
+        ).partitionBy("run_no").parquet(staged)
+        cleaned = spark.read.parquet(staged)
 
-    latest = latest_per_key(cleaned)
-    figures = run_figures(cleaned, latest)
-    final_rows = max((f["fact_rows"] for f in figures.values()), default=0)
-    write_fact(project_fact(resolve_foreign_keys(latest, dims, dim_bytes)), f"{path}/incidents", final_rows)
+        version = (head.version + 1) if head else 1
+        path = store.new_version_path(version)
+        candidates = label_candidates(cleaned)
+        dims = extend_dimensions(store.dimensions(head) if head else None, candidates,
+                                 expected_new=candidates.count())
+        dims = write_dimensions(dims, path)
+        dim_bytes = dimension_bytes(dims)
 
-    records, log_id = [], 0
+        latest = latest_per_key(cleaned)
+        batch = project_fact(resolve_foreign_keys(latest, dims, dim_bytes))
+        matched_levels = None
+        if head is None:
+            new_fact = batch
+        else:
+            new_fact, matched = upsert(store.fact(head), batch, None, estimate_bytes(latest.select("uniqueid")))
+            types = maybe_broadcast(
+                dimension_table(dims, "incident_types").select(F.col("type_id").alias("old_type_id"),
+                                                              F.col("force_level").alias("old_level")),
+                dim_bytes.get("incident_types"),
+            )
+            matched_levels = matched.join(types, "old_type_id", "left").select("uniqueid", "old_level")
+        figures = run_figures(cleaned, latest, matched_levels, head)
+        final_rows = max((f["fact_rows"] for f in figures.values()), default=0)
+        write_fact(new_fact, f"{path}/incidents", final_rows, relayout=head is None)
     for run_no, nulls in status:
         log_id += 1
+        commit_id += 1
         if nulls > 0:
-            records.append(_failed_record(run_no, stamps[run_no], nulls, log_id, log_id))
+            records.append(_failed_record(run_no, stamps[run_no], nulls, log_id, commit_id))
             continue
         rec = dict(figures[run_no])
         rec.update(
-            commit_id=log_id, kind="refresh", log_id=log_id, run_no=run_no, run_timestamp=stamps[run_no],
-            errors=None, status="success", version=1, version_path=path, dim_bytes=dim_bytes,
+            commit_id=commit_id, kind="refresh", log_id=log_id, run_no=run_no, run_timestamp=stamps[run_no],
+            errors=None, status="success", version=version, version_path=path, dim_bytes=dim_bytes,
         )
         records.append(rec)
     store.append_commits(records)
     return store
+
+
+def backfill(spark: SparkSession, feed: DataFrame, store: StarStore) -> StarStore:
+    """Build the star and audit log of an empty store from every landed run at once."""
+    store.init()
+    if store.commit_rows():
+        raise ValueError("backfill needs an empty store; use catch_up or the run-by-run refresh to continue one")
+    return catch_up(spark, feed, store)

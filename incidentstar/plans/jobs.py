@@ -205,15 +205,19 @@ def audit_last_refresh(spark, tables):
 
 
 def refresh_restart_resume(spark, tables, stop_after: int = 20):
-    """Stop after committing run ``stop_after``, leave a half-written run behind, restart."""
+    """Stop after committing run ``stop_after``, leave a half-written run behind, restart.
+
+    Both legs absorb their pending runs as a backlog (one pass each); the audit
+    rows are those of an uninterrupted run-by-run refresh.
+    """
     f = feed(spark, tables)
     store = StarStore(spark, new_work_dir(spark, "restart"))
-    refresh_runs(spark, f, store, stop_after=stop_after)
+    refresh_runs(spark, f, store, stop_after=stop_after, mode="backlog")
     # A run interrupted mid-write: its version folder exists but was never committed.
     head = store.head()
     if head is not None:
         store.fact(head).write.parquet(store.new_version_path(head.version + 1) + "/incidents")
-    log = refresh_runs(spark, f, store)
+    log = refresh_runs(spark, f, store, mode="backlog")
     return log.select("log_id", "run_timestamp", "records_fetched", "records_new", "records_updated", "status")
 
 

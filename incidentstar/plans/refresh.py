@@ -92,7 +92,7 @@ def load_batch(
             resolve_foreign_keys(cleaned, dims, dim_bytes).withColumn("_ts", F.lit(None).cast("timestamp")),
             created_at="_ts",
             updated_at="_ts",
-        ).drop("created_at", "updated_at")
+        )
         new_fact, matched = upsert(store.fact(head), batch_fact, run_ts, keys_bytes)
 
         # Counts and level deltas in one pass over the batch keys.
@@ -160,13 +160,24 @@ def apply_run(store: StarStore, run_rows: DataFrame, run_no: int, run_ts, null_k
     return record
 
 
-def refresh_runs(spark: SparkSession, feed: DataFrame, store: StarStore, stop_after: int | None = None) -> DataFrame:
+def refresh_runs(spark: SparkSession, feed: DataFrame, store: StarStore, stop_after: int | None = None,
+                 mode: str = "each") -> DataFrame:
     """Apply every landed run not yet committed, in run order; returns the audit log.
 
-    ``stop_after`` ends the job after committing that run (a restart continues
-    with the next one). Validation of all pending runs is one aggregation over
-    the feed, done before any write.
+    ``mode="each"`` commits one new version per run. ``mode="backlog"`` applies
+    all pending runs in one pass and one commit (same star and audit rows), the
+    cheap way to absorb many runs at once. ``stop_after`` ends the job after
+    committing that run (a restart continues with the next one). Validation of
+    all pending runs is one aggregation over the feed, done before any write.
     """
+    if mode == "backlog":
+        from incidentstar.plans.backfill import catch_up
+
+        pending = feed if stop_after is None else feed.where(F.col("run_no") <= stop_after)
+        catch_up(spark, pending, store)
+        return store.update_log()
+    if mode != "each":
+        raise ValueError(f"unknown refresh mode {mode!r}")
     store.init()
     commits = store.commit_rows()
     done = {c["run_no"] for c in commits if c["kind"] == "refresh"}

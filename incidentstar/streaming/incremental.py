@@ -1,8 +1,10 @@
 """Keep the star current as landed feed files arrive.
 
 The landed feed is read as a file stream; each micro-batch is handed to the
-run-by-run refresh through ``foreachBatch``, which applies the runs it holds in
-run order with the same validation, upsert and audit as the batch job. Late
+refresh through ``foreachBatch``, which applies the runs it holds in run order
+with the same validation, upsert and audit as the batch job. A micro-batch
+that holds several runs (a backlog after downtime, or a first start) is
+applied in one pass by default; ``mode="each"`` commits run by run instead. Late
 rows (old event times in a new run) are applied like any other row, so the
 stream has no watermark and drops nothing. Progress is kept twice: the stream's
 checkpoint records which files were consumed, and the star's commit log
@@ -27,6 +29,7 @@ def stream_refresh(
     checkpoint_dir: str,
     file_pattern: str | None = None,
     files_per_batch: int = 1,
+    mode: str = "backlog",
 ) -> None:
     """Process every landed file not yet seen, then stop (an available-now trigger).
 
@@ -47,7 +50,7 @@ def stream_refresh(
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = conform(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            refresh_runs(batch.sparkSession, batch, store)
+            refresh_runs(batch.sparkSession, batch, store, mode=mode)
         finally:
             batch.unpersist()
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from incidentstar.plans.backfill import backfill
+from incidentstar.plans.backfill import backfill, catch_up
 from incidentstar.plans.refresh import refresh_runs
 from incidentstar.plans.store import StarStore
 from incidentstar.session import new_work_dir
@@ -76,5 +76,21 @@ def test_stream_equals_backfill(spark, feed, backfilled, tmp_path):
     for run in RUNS:  # one landed file per run, in landing order
         feed.where(F.col("run_no") == run).coalesce(1).write.mode("append").parquet(source)
     store = StarStore(spark, new_work_dir(spark, "stream"))
+    stream_refresh(spark, source, store, str(tmp_path / "checkpoint"), mode="each")
+    assert_same_star(store, backfilled)
+
+
+def test_stream_backlog_equals_backfill(spark, feed, backfilled, tmp_path):
+    source = str(tmp_path / "landed")
+    feed.coalesce(1).write.parquet(source)  # every run in one landed file: one backlog micro-batch
+    store = StarStore(spark, new_work_dir(spark, "stream"))
     stream_refresh(spark, source, store, str(tmp_path / "checkpoint"))
     assert_same_star(store, backfilled)
+
+
+def test_catch_up_on_a_started_star_equals_backfill(spark, feed, backfilled):
+    store = StarStore(spark, new_work_dir(spark, "catchup"))
+    refresh_runs(spark, feed, store, stop_after=2)
+    catch_up(spark, feed, store)
+    assert_same_star(store, backfilled)
+    assert [r["log_id"] for r in store.update_log().orderBy("log_id").collect()] == [1, 2, 3, 4, 5]
