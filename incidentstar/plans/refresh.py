@@ -10,6 +10,8 @@ a stopped job restarts where it left off.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,6 +216,8 @@ def load_feed_batch(store: StarStore, feed: DataFrame, run_ts) -> dict:
     if nulls:
         raise NullKeyError(f"Found {nulls} null uniqueid values.")
     one_batch = feed.withColumn("run_no", F.lit(0))
+    if "landed_at" not in one_batch.columns:
+        one_batch = one_batch.withColumn("landed_at", F.lit(run_ts).cast("timestamp"))
     cleaned = standardise(dedup_keep_first(one_batch))
     head = store.head()
     commits = store.commit_rows()
@@ -222,3 +226,45 @@ def load_feed_batch(store: StarStore, feed: DataFrame, run_ts) -> dict:
     record.update(commit_id=commit_id, kind="load", run_timestamp=run_ts, status="success")
     store.append_commits([record])
     return {"total": record["records_fetched"], "new": record["records_new"], "updated": record["records_updated"]}
+
+
+def error_message(exc: BaseException) -> str:
+    """A one-line message for an audit row: the innermost ``...Error: text`` line if any."""
+    lines = [line.strip() for line in str(exc).splitlines() if line.strip()]
+    named = [line for line in lines if re.match(r"^[\w.]+(Error|Exception): ", line)]
+    text = (named[-1] if named else (lines[0] if lines else type(exc).__name__))
+    return text[:2000]
+
+
+def refresh_from_feed(spark: SparkSession, records: DataFrame, store: StarStore, landing, run_ts) -> dict:
+    """One refresh from a live feed: land, read the landing back, validate, load, audit.
+
+    ``records`` is the (lazy) fetch, for example ``fetch_feed(...)``; landing it
+    runs the fetch once. The refresh becomes the next run. Any error, a failed
+    fetch included, is audited as a failed run with zero counts and its message.
+    Returns the audit fields of the run.
+    """
+    store.init()
+    commits = store.commit_rows()
+    run_no = max([c["run_no"] or 0 for c in commits], default=0) + 1
+    log_id = max([c["log_id"] or 0 for c in commits], default=0) + 1
+    commit_id = max([c["commit_id"] or 0 for c in commits], default=0) + 1
+    try:
+        landing.write(records)
+        rows = landing.latest().withColumn("run_no", F.lit(run_no)).withColumn(
+            "landed_at", F.lit(run_ts).cast("timestamp")
+        )
+        refresh_runs(spark, rows, store)
+    except Exception as exc:
+        record = _failed_record(run_no, run_ts, 0, log_id, commit_id)
+        record["errors"] = error_message(exc)
+        store.append_commits([record])
+    row = store.update_log().where(F.col("log_id") == log_id).collect()[0]
+    return row.asDict()
+
+
+def load_json_file(spark: SparkSession, path: str, store: StarStore, run_ts) -> dict:
+    """Load landed JSON array files (no fetch, no audit row); errors propagate."""
+    from incidentstar.sources.landing import read_json_array_files
+
+    return load_feed_batch(store, read_json_array_files(spark, path), run_ts)
