@@ -1,8 +1,11 @@
 """Each job against an independent DuckDB statement of the same result."""
 
+import tempfile
+
+import duckdb
 import pytest
 
-from conftest import data_dir, duck, duck_rows, norm_rows, spark_rows
+from conftest import TABLES, data_dir, duck, duck_rows, norm_rows, spark_rows
 from incidentstar.plans import duckdb_sql as D
 from incidentstar.plans import jobs
 
@@ -52,19 +55,41 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+_derived: dict[str, str] = {}
+
+
+def tables_for(folder: str) -> str:
+    """A folder of input tables; ``odd_keyed`` is the odd tables without null-key feed rows.
+
+    Every run of the odd feed holds a null key and so fails validation; dropping
+    those rows lets the odd labels, dates and repeats reach the star.
+    """
+    if folder != "odd_keyed":
+        return data_dir(folder)
+    if folder not in _derived:
+        out = tempfile.mkdtemp(prefix="run-odd-")
+        src = data_dir("odd")
+        con = duckdb.connect()
+        for t in TABLES:
+            cond = " WHERE uniqueid IS NOT NULL" if t == "uof_feed" else ""
+            con.execute(f"COPY (SELECT * FROM '{src}/{t}.parquet'{cond}) TO '{out}/{t}.parquet' (FORMAT PARQUET)")
+        _derived[folder] = out
+    return _derived[folder]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "odd_keyed"])
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[1]], ids=[c[0].__name__ for c in CASES if c[1]])
 def test_job_matches_duckdb(spark, folder, job, sql):
-    tables = data_dir(folder)
+    tables = tables_for(folder)
     got = norm_rows(spark_rows(job(spark, tables)))
     want = norm_rows(duck_rows(duck(tables), sql))
     assert len(got) == len(want)
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "odd_keyed"])
 def test_audit_rows_match_duckdb(spark, folder):
-    tables = data_dir(folder)
+    tables = tables_for(folder)
     log = jobs.star(spark, tables).update_log()
     got = norm_rows(spark_rows(log))
     want = norm_rows(duck_rows(duck(tables), D.AUDIT_ROWS_SQL))
