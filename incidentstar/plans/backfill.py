@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentstar.operators.clean import dedup_keep_first, standardise
+from incidentstar.operators.constraints import assert_constraints
 from incidentstar.operators.dims import dimension_table, extend_dimensions, label_candidates
 from incidentstar.operators.facts import project_fact, resolve_foreign_keys, upsert
 from incidentstar.operators.joins import estimate_bytes, maybe_broadcast
@@ -95,8 +96,13 @@ def run_figures(cleaned: DataFrame, latest: DataFrame, matched_levels: DataFrame
     return out
 
 
-def catch_up(spark: SparkSession, feed: DataFrame, store: StarStore) -> StarStore:
-    """Apply every run of ``feed`` not yet committed to ``store``, in one pass and one commit."""
+def catch_up(spark: SparkSession, feed: DataFrame, store: StarStore, verify: bool = True) -> StarStore:
+    """Apply every run of ``feed`` not yet committed to ``store``, in one pass and one commit.
+
+    With ``verify`` the new version's integrity rules (keys, uniqueness,
+    required columns, foreign keys) are checked before it is published; a
+    version that breaks one is never committed.
+    """
     store.init()
     commits = store.commit_rows()
     done = {c["run_no"] for c in commits if c["kind"] == "refresh"}
@@ -146,6 +152,9 @@ def catch_up(spark: SparkSession, feed: DataFrame, store: StarStore) -> StarStor
         figures = run_figures(cleaned, latest, matched_levels, head)
         final_rows = max((f["fact_rows"] for f in figures.values()), default=0)
         write_fact(new_fact, f"{path}/incidents", final_rows, relayout=head is None)
+        if verify:
+            written = Head(version, path, final_rows, (0, 0, 0), dim_bytes)
+            assert_constraints(store.fact(written), store.dimensions(written))
     for run_no, nulls in status:
         log_id += 1
         commit_id += 1

@@ -20,6 +20,7 @@ from incidentstar.operators.clean import clean_records, dedup_keep_first, standa
 from incidentstar.operators.dims import DIMENSIONS, dimension_table, extend_dimensions, label_candidates
 from incidentstar.operators.facts import project_fact, resolve_foreign_keys, upsert
 from incidentstar.operators.joins import BROADCAST_LIMIT_BYTES, maybe_broadcast
+from incidentstar.operators.constraints import assert_constraints
 from incidentstar.operators.quality import NullKeyError, run_status
 from incidentstar.plans.store import WRITE_OPTIONS, Head, StarStore, write_dimensions, write_fact
 from incidentstar.sources.csv_files import write_csv
@@ -223,6 +224,8 @@ def load_feed_batch(store: StarStore, feed: DataFrame, run_ts) -> dict:
     commits = store.commit_rows()
     commit_id = max([c["commit_id"] or 0 for c in commits], default=0) + 1
     record = load_batch(store, cleaned, run_ts, head, "file")
+    written = Head(record["version"], record["version_path"], record["fact_rows"], (0, 0, 0), record["dim_bytes"])
+    assert_constraints(store.fact(written), store.dimensions(written))
     record.update(commit_id=commit_id, kind="load", run_timestamp=run_ts, status="success")
     store.append_commits([record])
     return {"total": record["records_fetched"], "new": record["records_new"], "updated": record["records_updated"]}

@@ -94,3 +94,24 @@ def test_catch_up_on_a_started_star_equals_backfill(spark, feed, backfilled):
     catch_up(spark, feed, store)
     assert_same_star(store, backfilled)
     assert [r["log_id"] for r in store.update_log().orderBy("log_id").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_a_version_breaking_a_rule_is_not_published(spark):
+    from datetime import datetime
+
+    from incidentstar.operators.constraints import ConstraintError, check_constraints
+    from incidentstar.plans.refresh import load_feed_batch
+    from incidentstar.schemas import FEED_SCHEMA
+
+    # Made-up rows: the same key twice, which the loader de-duplicates, so the load passes.
+    rows = [(i, 0, datetime(2026, 8, 1), "K1", "1", "Level 1", "2020-01-01", "North", "S", "B1", "7", "8", "White",
+             "Male") for i in range(2)]
+    store = StarStore(spark, new_work_dir(spark, "rules"))
+    assert load_feed_batch(store, spark.createDataFrame(rows, FEED_SCHEMA), datetime(2026, 8, 1))["total"] == 1
+    assert {r["violations"] for r in check_constraints(store.fact(), store.dimensions()).collect()} == {0}
+    # A fact row pointing at a missing precinct key breaks a foreign-key rule.
+    bad = store.fact().withColumn("precinct_id", F.lit(99).cast("long"))
+    with pytest.raises(ConstraintError):
+        from incidentstar.operators.constraints import assert_constraints
+
+        assert_constraints(bad, store.dimensions())
