@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from incidentstar.operators.clean import clean_records, dedup_keep_first, standardise
@@ -67,20 +67,23 @@ def load_batch(
     spark = cleaned.sparkSession
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Materialise the batch and size its keys and labels in one pass.
+        # The checkpoint write materialises the batch and measures its keys and labels.
         label_bytes = sum(
             F.coalesce(F.octet_length(c), F.lit(0))
             for c in ["incident_type_raw", "precinct", "sector", "subject_race", "subject_gender"]
         )
-        size = cleaned.agg(
+        sized = Observation()
+        observed = cleaned.observe(
+            sized,
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.octet_length("uniqueid")).alias("b"),
-            F.sum(label_bytes).alias("lb"),
-        ).collect()[0]
-        keys_bytes = int(size["n"]) * 48 + int(size["b"] or 0)
+            F.coalesce(F.sum(F.octet_length("uniqueid")), F.lit(0)).alias("b"),
+            F.coalesce(F.sum(label_bytes), F.lit(0)).alias("lb"),
+        )
+        write_csv(observed.drop("landed_at"), store.checkpoint_path(checkpoint_name), options=WRITE_OPTIONS)
+        size = sized.get
+        keys_bytes = int(size["n"]) * 48 + int(size["b"])
         # Upper bound of each dimension after the batch: its old size plus every label the batch carries.
-        grow = int(size["n"]) * 48 + int(size["lb"] or 0)
-        write_csv(cleaned.drop("landed_at"), store.checkpoint_path(checkpoint_name), options=WRITE_OPTIONS)
+        grow = int(size["n"]) * 48 + int(size["lb"])
 
         version = (head.version + 1) if head else 1
         path = store.new_version_path(version)
@@ -96,29 +99,14 @@ def load_batch(
             created_at="_ts",
             updated_at="_ts",
         )
-        new_fact, matched = upsert(store.fact(head), batch_fact, run_ts, keys_bytes)
-
-        # Counts and level deltas in one pass over the batch keys.
-        types = maybe_broadcast(
-            dimension_table(dims, "incident_types").select("type_id", "force_level"), dim_bytes.get("incident_types")
-        )
-        old_levels = matched.join(
-            types.withColumnRenamed("type_id", "old_type_id").withColumnRenamed("force_level", "old_level"),
-            "old_type_id",
-            "left",
-        ).select("uniqueid", F.col("old_level"), F.lit(True).alias("_matched"))
-        new_levels = cleaned.select("uniqueid", F.coalesce("force_level", F.lit(0)).alias("level"))
-        joined = new_levels.join(old_levels, "uniqueid", "left")
-        aggs = [F.count(F.lit(1)).alias("total"), F.count_if(F.col("_matched")).alias("updated")]
-        for k in (1, 2, 3):
-            aggs.append(
-                (F.count_if(F.col("level") == k) - F.count_if(F.col("old_level") == k)).alias(f"d{k}")
-            )
-        c = joined.agg(*aggs).collect()[0]
+        counted = Observation()
+        types = dimension_table(dims, "incident_types").select("type_id", "force_level")
+        new_fact, _ = upsert(store.fact(head), batch_fact, run_ts, keys_bytes, counted, types)
+        # The write of the new version also yields the load counts.
+        rows_bound = (head.fact_rows if head else 0) + int(size["n"])
+        write_fact(new_fact, f"{path}/incidents", rows_bound, relayout=head is None)
+        c = counted.get
         total, updated = int(c["total"]), int(c["updated"])
-
-        rows_after = (head.fact_rows if head else 0) + total - updated
-        write_fact(new_fact, f"{path}/incidents", rows_after, relayout=head is None)
     finally:
         cleaned.unpersist()
 
