@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentstar.llm.components import saved
-from incidentstar.llm.textarrays import Index, Texts, byte_grams, padded, slices
+from incidentstar.llm.textarrays import SLICE_BYTES, Index, Texts, byte_grams, padded, slices
 
 DEPTH = 6
 END = 0xFF  # no byte of UTF-8 text: stands before a text and ends it
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 20_000_000
 END_WORD = np.uint64(0x5BD1E9955BD1E995)  # stands for a text's end among the hashes of words
 _HALF = math.log(0.5)
 _TABLE = 4096
@@ -184,13 +184,13 @@ def _send(docs: DataFrame, shards: int) -> DataFrame:
 
         def done() -> Iterator[pa.RecordBatch]:
             home = block % shards
-            streams, words = np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])
-            meta = pa.Table.from_batches([h[4] for h in held]).combine_chunks()
+            streams = np.concatenate([h[0] for h in held])
+            meta = pa.Table.from_batches([h[3] for h in held]).combine_chunks()
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, meta.schema) as out:
                 out.write_table(meta)
-            yield _frame([_row("texts", home, block, _pack(streams), _pack(words), sink.getvalue().to_pybytes())])
-            for kind, parts in (("grams", 2), ("words", 3)):
+            yield _frame([_row("texts", home, block, _pack(streams), b"", sink.getvalue().to_pybytes())])
+            for kind, parts in (("grams", 1), ("words", 2)):
                 codes, counts = _count(np.concatenate([h[parts][0] for h in held]), np.concatenate([h[parts][1] for h in held]))
                 owner = codes >> np.uint64(8 * (DEPTH - 1)) if kind == "grams" else codes
                 owner = ((owner * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(33)) % np.uint64(shards)).astype(np.int32)
@@ -222,7 +222,7 @@ def _send(docs: DataFrame, shards: int) -> DataFrame:
                     known, other = _count(codes[learnt]), _count(codes[~learnt])[0]
                     parts.append(_count(np.concatenate([known[0], other]), np.concatenate([known[1], np.zeros(len(other), np.int64)])))
                 meta = pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(~learns), pa.array(np.diff(first)), pa.array(scored)], names=["doc_id", "held_out", "words", "bytes"])
-                held.append((stream[DEPTH:], words, *parts, meta))
+                held.append((stream[DEPTH:], *parts, meta))
                 weight += len(stream)
                 if weight >= BLOCK_BYTES:
                     yield from done()
@@ -273,23 +273,25 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
         answers[kind] = Index(np.concatenate([_unpack_sorted(x) for x in part["codes"]])), np.concatenate([_unpack(x, number) for x in part["numbers"]])
     number_of = lambda kind, codes: answers[kind][1][answers[kind][0].find(codes)]
     stream = np.concatenate([np.full(DEPTH, END, np.uint8), _unpack(own["codes"], np.uint8)])
-    words = _unpack(own["numbers"], np.uint64)
-    edges, first = np.append(0, np.cumsum(meta["bytes"] + DEPTH - 1)), np.append(0, np.cumsum(meta["words"]))
+    edges = np.append(0, np.cumsum(meta["bytes"] + DEPTH - 1))
     score, base, known = np.zeros(len(meta)), np.zeros(len(meta)), np.zeros(len(meta), np.int64)
     row = 0
     while row < len(meta):  # some texts at a time, for memory
-        stop = max(row + 1, int(np.searchsorted(edges, edges[row] + 4_000_000, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(edges, edges[row] + SLICE_BYTES, "right")) - 1)
         codes = byte_grams(stream[edges[row] : edges[stop] + DEPTH], DEPTH)
         at = edges[row:stop] - edges[row]
         sizes = meta["bytes"].to_numpy()[row:stop]
         inside = np.repeat(at - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
         found = number_of("grams", codes[inside]).astype(np.float64)
         score[row:stop] = np.add.reduceat(found, np.cumsum(sizes) - sizes)
-        if first[stop] > first[row]:
-            n = number_of("words", words[first[row] : first[stop]])
-            owner = np.repeat(np.arange(row, stop), meta["words"].to_numpy()[row:stop])
-            base[row:stop] = np.bincount(owner - row, np.log10(n + 0.5), stop - row)
-            known[row:stop] = np.bincount(owner - row, n > 0, stop - row).astype(np.int64)
+        part = stream[DEPTH + edges[row] : DEPTH + edges[stop]]
+        texts = Texts(np.where(part == END, np.uint8(32), part), at, at + sizes - 1)
+        begin, end, first = texts.word_bounds()
+        if len(begin):
+            n = number_of("words", texts.span_hashes(begin, end))
+            owner = np.repeat(np.arange(stop - row), np.diff(first))
+            base[row:stop] = np.bincount(owner, np.log10(n + 0.5), stop - row)
+            known[row:stop] = np.bincount(owner, n > 0, stop - row).astype(np.int64)
         row = stop
     ends = number_of("words", np.array([END_WORD]))[0]
     base, known = base + math.log10(ends + 0.5), known + int(ends > 0)
@@ -313,7 +315,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sent = saved(_send(docs, shards))
     asked = sent.where("kind != 'texts'")
     tops = asked.groupBy("shard").applyInPandas(_tops, "key long, below double, zeros double, ones double")
-    tops = tops.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("below", "zeros", "ones"))).toPandas().set_index("key")
+    tops = tops.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("below", "zeros", "ones"))).toArrow().to_pandas().set_index("key")
     total, distinct = (tops.loc[-1, ["zeros", "ones"]] if len(tops) else (0, 0))
     sums = np.zeros((256 * 256, 3))
     sums[tops.index[tops.index >= 0]] = tops[tops.index >= 0].to_numpy()

@@ -28,7 +28,7 @@ from incidentstar.llm.textarrays import Texts, inside_one_text, mix, ngram_hashe
 #: Token orders that candidates must agree under.
 ORDERS = 2
 #: Buckets that count how common tokens are; a fixed size, as the counts only set the order.
-LOAD_BUCKETS = 1 << 20
+LOAD_BUCKETS = 1 << 18
 #: Shingles that one comparison task holds of a large group.
 BLOCK_SHINGLES = 1_000_000
 #: Documents to compare whose ids fit a broadcast (16 bytes each).
@@ -172,7 +172,7 @@ def _load(sets: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], names=["bucket", "n"])
 
-    rows = sets.select("shingles").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = sets.select("shingles").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     load = np.zeros(LOAD_BUCKETS, np.int64)
     load[rows["bucket"]] = rows["n"]
     return load

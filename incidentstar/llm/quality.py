@@ -37,7 +37,7 @@ def _gram_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 gram, n = np.unique(_grams(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
-    rows = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     rows = rows.sort_values("gram")
     return rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
 

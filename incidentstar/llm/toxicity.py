@@ -201,7 +201,7 @@ def train_on(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXT
         part = part.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
         chosen = part if chosen is None else chosen.union(part)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= sample_chars)
-    rows = texts.select("text", "is_toxic", F.xxhash64("text").alias("h")).toPandas().sort_values(["h", "is_toxic"])
+    rows = texts.select("text", "is_toxic", F.xxhash64("text").alias("h")).toArrow().to_pandas().sort_values(["h", "is_toxic"])
     return train(rows["text"].tolist(), rows["is_toxic"].to_numpy())
 
 
