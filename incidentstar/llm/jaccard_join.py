@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,16 @@ ORDERS = 2
 #: Buckets that count how common tokens are; a fixed size, as the counts only set the order.
 LOAD_BUCKETS = 1 << 18
 #: Shingles that one comparison task holds of a large group.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 #: Documents to compare whose ids fit a broadcast (16 bytes each).
 BROADCAST_IDS = 2_000_000
 
 _SALTS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64)
-_SHARED_HERE = np.uint32(0xFFFFFFFF)
+
+
+def _place_type(documents: int) -> np.dtype:
+    """The smallest type for places among so many documents; its highest number stands for several of them."""
+    return np.dtype(np.uint16 if documents < 2**16 - 1 else np.uint32)
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,11 +103,12 @@ def _shared_shingles(docs: DataFrame, size: int) -> DataFrame:
                 group = np.cumsum(new) - 1
                 several = np.bincount(group, minlength=1) > 1 if len(codes) else np.zeros(0, bool)
                 here = np.bincount(owner[several[group]], minlength=len(sizes)).astype(np.uint32)
-                codes, owner = codes[new], np.where(several, _SHARED_HERE, owner[new]) if len(codes) else owner
+                place = _place_type(len(sizes))
+                codes, owner = codes[new], np.where(several, np.iinfo(place).max, owner[new]).astype(place)
                 cuts = np.searchsorted((codes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
                 ids = batch.column(0).slice(row, len(sizes)).cast(pa.int64())
                 known = ids.is_valid().to_numpy(zero_copy_only=False)
-                rows = [(s, block, owner[a:b].astype(np.uint32).tobytes(), codes[a:b].astype(np.uint32).tobytes(), None, None, None, None) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+                rows = [(s, block, owner[a:b].tobytes(), codes[a:b].astype(np.uint32).tobytes(), None, None, None, None) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
                 rows.append((block % shards, block, here.tobytes(), None, ids.fill_null(0).to_numpy().tobytes(), known.tobytes(), _fingerprints(hashes, edges).tobytes(), sizes.astype(np.int64).tobytes()))
                 types = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["shard", "block", "owners", "codes", "ids", "nulls", "nodes", "sizes"])
@@ -113,16 +119,18 @@ def _shared_shingles(docs: DataFrame, size: int) -> DataFrame:
         sent = rows[asked]
         if len(sent):
             codes = np.concatenate([np.frombuffer(x, np.uint32) for x in sent["codes"]])
-            owners = np.concatenate([np.frombuffer(x, np.uint32) for x in sent["owners"]])
+            ends = np.cumsum([len(x) // 4 for x in sent["codes"]])
             order = np.argsort(codes)
             same = codes[order][1:] == codes[order][:-1]
             shared = np.zeros(len(codes), bool)
             shared[order[1:][same]] = True
             shared[order[:-1][same]] = True
-            shared &= owners != _SHARED_HERE
-            ends = np.cumsum([len(x) // 4 for x in sent["codes"]])
+            found = []
+            for x, n, end in zip(sent["owners"], np.diff(ends, prepend=0).tolist(), ends.tolist(), strict=True):
+                owners = np.frombuffer(x, f"u{len(x) // n}")
+                found.append(owners[shared[end - n : end] & (owners != np.iinfo(owners.dtype).max)].astype(np.uint32).tobytes())
             rows = rows.copy()
-            rows.loc[asked, "owners"] = pd.Series([owners[a:b][shared[a:b]].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)], index=sent.index, dtype=object)
+            rows.loc[asked, "owners"] = pd.Series(found, index=sent.index, dtype=object)
             rows["codes"] = None
         return rows
 
@@ -262,21 +270,27 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
             node = table["node"].combine_chunks()
             return pa.RecordBatch.from_arrays([node, node.take(pa.array(hub)), pa.array(links)], names=["node", "hub", "links"])
 
-        held: list[pa.RecordBatch] = []
-        weight = 0
-        for batch in batches:  # parts come one after the other; each is compared once it is whole
-            held.append(batch)
-            weight += batch.nbytes
-            if weight > 8 * BLOCK_SHINGLES and len(batch):
-                table = pa.Table.from_batches(held)
-                part = table["part"].to_numpy()
-                cut = int(np.searchsorted(part, part[-1]))
-                if cut:
-                    yield done(table.slice(0, cut))
-                    held = table.slice(cut).to_batches()
-                    weight = table.slice(cut).nbytes
-        if held and sum(map(len, held)):
-            yield done(pa.Table.from_batches(held))
+        def whole_parts(table: pa.Table, last: bool) -> Iterator[pa.Table]:
+            """Tables of whole parts, of about a block each; what may go on in the next batch comes last, if this isn't the last."""
+            part = table["part"].to_numpy()
+            begin = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+            weight = np.append(0, np.cumsum(pc.binary_length(table["shingles"]).to_numpy()))[begin]
+            at, stop = 0, len(begin) - (1 if last else 2)
+            while at < stop:
+                to = min(max(at + 1, int(np.searchsorted(weight, weight[at] + 8 * BLOCK_SHINGLES, "right")) - 1), stop)
+                yield table.slice(begin[at], begin[to] - begin[at])
+                at = to
+            yield table.slice(begin[stop])
+
+        rest = None
+        for batch in batches:  # parts come one after the other
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            if len(table):
+                *whole, rest = whole_parts(table, last=False)
+                yield from map(done, whole)
+        if rest is not None and len(rest):
+            yield from map(done, list(whole_parts(rest, last=True))[:-1])
 
     schema = "node binary, hub binary, links long"
     dealt = members.repartition("part").sortWithinPartitions("part").select("part", "side", "node", "copies", "shingles")
