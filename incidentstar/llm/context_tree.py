@@ -30,7 +30,7 @@ from incidentstar.llm.textarrays import SLICE_BYTES, Index, Texts, byte_grams, p
 
 DEPTH = 6
 END = 0xFF  # no byte of UTF-8 text: stands before a text and ends it
-BLOCK_BYTES = 20_000_000
+BLOCK_BYTES = 16_000_000
 END_WORD = np.uint64(0x5BD1E9955BD1E995)  # stands for a text's end among the hashes of words
 _HALF = math.log(0.5)
 _TABLE = 4096
@@ -69,6 +69,12 @@ def token_stream(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return padded(Texts(data[keep], kept[texts.starts], kept[texts.ends]), DEPTH, END)
 
 
+def _scored_grams(stream: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The n-grams of each text's bytes and end mark, without those of the marks before it."""
+    inside = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+    return byte_grams(stream, DEPTH)[inside]
+
+
 def _count(codes: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes and their number, or the sum of their weights."""
     order = np.argsort(codes) if weight is not None else None
@@ -148,6 +154,29 @@ def gram_scores(code: np.ndarray, counts: np.ndarray, top: np.ndarray) -> np.nda
     return total
 
 
+class Tally:
+    """Distinct codes with their counts, added up as they come."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, codes: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((codes, counts))
+        if len(self.parts) == 5:
+            self.parts = [self.total()]
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        return _count(np.concatenate([p[0] for p in self.parts]), np.concatenate([p[1] for p in self.parts]))
+
+
+def _by_shard(kind: str, codes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted codes into their shards, and each shard's bounds. N-grams go by the two nearest bytes."""
+    owner = codes >> np.uint64(8 * (DEPTH - 1)) if kind == "grams" else codes
+    owner = ((owner * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(33)) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(owner, kind="stable")
+    return order, np.searchsorted(owner[order], np.arange(shards + 1))
+
+
 def _pack(values: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
 
@@ -167,10 +196,6 @@ def _unpack_sorted(raw: bytes) -> np.ndarray:
 _SENT = "kind string, shard int, block long, codes binary, numbers binary, extra binary"
 
 
-def _row(kind: str, shard: int, block: int, codes: bytes, numbers: bytes, extra: bytes | None = None) -> tuple:
-    return kind, shard, block, codes, numbers, extra
-
-
 def _frame(rows: list[tuple]) -> pa.RecordBatch:
     types = [pa.string(), pa.int32(), pa.int64(), *[pa.binary()] * 3]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["kind", "shard", "block", "codes", "numbers", "extra"])
@@ -180,25 +205,20 @@ def _send(docs: DataFrame, shards: int) -> DataFrame:
     """Blocks of texts: a row with the texts, and rows for the shards with distinct n-grams and words and their training counts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = TaskContext.get().partitionId() << 32, []
+        block = TaskContext.get().partitionId() << 32
+        held, tallies = [], {"grams": Tally(), "words": Tally()}
 
         def done() -> Iterator[pa.RecordBatch]:
-            home = block % shards
-            streams = np.concatenate([h[0] for h in held])
-            meta = pa.Table.from_batches([h[3] for h in held]).combine_chunks()
+            meta = pa.Table.from_batches([h[1] for h in held]).combine_chunks()
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, meta.schema) as out:
                 out.write_table(meta)
-            yield _frame([_row("texts", home, block, _pack(streams), b"", sink.getvalue().to_pybytes())])
-            for kind, parts in (("grams", 1), ("words", 2)):
-                codes, counts = _count(np.concatenate([h[parts][0] for h in held]), np.concatenate([h[parts][1] for h in held]))
-                owner = codes >> np.uint64(8 * (DEPTH - 1)) if kind == "grams" else codes
-                owner = ((owner * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(33)) % np.uint64(shards)).astype(np.int32)
-                order = np.argsort(owner, kind="stable")
-                cuts = np.searchsorted(owner[order], np.arange(shards + 1))
-                rows = [_row(kind, s, block, _pack_sorted(codes[order[a:b]]), _pack(counts[order[a:b]].astype(np.uint32))) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-                if rows:
-                    yield _frame(rows)
+            yield _frame([("texts", block % shards, block, _pack(np.concatenate([h[0] for h in held])), None, sink.getvalue().to_pybytes())])
+            for kind, tally in tallies.items():
+                codes, counts = tally.total()
+                order, cuts = _by_shard(kind, codes, shards)
+                codes, counts = codes[order], counts[order].astype(np.uint32)
+                yield _frame([(kind, s, block, _pack_sorted(codes[a:b]), _pack(counts[a:b]), None) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a])
 
         weight = 0
         for batch in batches:
@@ -206,27 +226,20 @@ def _send(docs: DataFrame, shards: int) -> DataFrame:
                 size = len(texts.starts)
                 ids = batch.column(0).slice(row, size)
                 learns = ~batch.column(2).slice(row, size).to_numpy(zero_copy_only=False)
-                begin, end, first = texts.word_bounds()
-                words = texts.span_hashes(begin, end)
                 stream, at = token_stream(texts)
-                grams = byte_grams(stream, DEPTH)
                 scored = np.diff(at) - DEPTH + 1
-                mark = np.zeros(len(grams) + 1, np.int8)
-                np.add.at(mark, at[:-1] - DEPTH, 1)
-                np.add.at(mark, at[:-1] - DEPTH + scored, -1)
-                inside = np.cumsum(mark[:-1], dtype=np.int8) > 0
-                taught = np.repeat(learns, scored)
-                parts = []
-                tokens = np.append(words, np.full(size, END_WORD))
-                for codes, learnt in ((grams[inside], taught), (tokens, np.append(np.repeat(learns, np.diff(first)), learns))):
-                    known, other = _count(codes[learnt]), _count(codes[~learnt])[0]
-                    parts.append(_count(np.concatenate([known[0], other]), np.concatenate([known[1], np.zeros(len(other), np.int64)])))
-                meta = pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(~learns), pa.array(np.diff(first)), pa.array(scored)], names=["doc_id", "held_out", "words", "bytes"])
-                held.append((stream[DEPTH:], *parts, meta))
+                begin, end, first = texts.word_bounds()
+                grams = _scored_grams(stream, at[:-1] - DEPTH, scored)
+                tokens = np.append(texts.span_hashes(begin, end), np.full(size, END_WORD))
+                for kind, codes, learnt in (("grams", grams, np.repeat(learns, scored)), ("words", tokens, np.append(np.repeat(learns, np.diff(first)), learns))):
+                    tallies[kind].add(*_count(codes[learnt]))
+                    other = _count(codes[~learnt])[0]
+                    tallies[kind].add(other, np.zeros(len(other), np.int64))
+                held.append((stream[DEPTH:], pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(~learns), pa.array(np.diff(first)), pa.array(scored)], names=["doc_id", "held_out", "words", "bytes"])))
                 weight += len(stream)
                 if weight >= BLOCK_BYTES:
                     yield from done()
-                    block, held, weight = block + 1, [], 0
+                    block, weight, held, tallies = block + 1, 0, [], {"grams": Tally(), "words": Tally()}
         if held:
             yield from done()
 
@@ -256,46 +269,55 @@ def _answers(rows: pd.DataFrame, top: np.ndarray) -> pd.DataFrame:
     for kind in ("grams", "words"):
         codes, known, counts = _merged(rows, kind)
         if codes:
-            values = gram_scores(known, counts, top).astype(np.float32) if kind == "grams" else counts
+            values = gram_scores(known, counts, top).astype(np.float16) if kind == "grams" else counts
             part = rows[rows["kind"] == kind].copy()
             part["numbers"] = [_pack(values[np.searchsorted(known, c)]) for c in codes]
+            part["codes"] = None  # a block knows what it has asked, in the same order
             out.append(part)
     return pd.concat(out)
 
 
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+def _add_up(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Scores of a block's texts from its texts and all shards' answers."""
     own = rows[rows["kind"] == "texts"].iloc[0]
     meta = pa.ipc.open_stream(own["extra"]).read_all().to_pandas()
+    stream = np.concatenate([np.full(DEPTH, END, np.uint8), _unpack(own["codes"], np.uint8)])
+    sizes, edges = meta["bytes"].to_numpy(), np.append(0, np.cumsum(meta["bytes"] + DEPTH - 1))
+
+    def parts() -> Iterator[tuple[slice, dict[str, np.ndarray], np.ndarray]]:
+        """Some texts at a time, for memory: their rows, n-grams and words, and where each text's words begin."""
+        row = 0
+        while row < len(meta):
+            stop = max(row + 1, int(np.searchsorted(edges, edges[row] + SLICE_BYTES, "right")) - 1)
+            at, part = edges[row:stop] - edges[row], stream[edges[row] : edges[stop] + DEPTH]
+            texts = Texts(np.where(part[DEPTH:] == END, np.uint8(32), part[DEPTH:]), at, at + sizes[row:stop] - 1)
+            begin, end, first = texts.word_bounds()
+            yield slice(row, stop), {"grams": _scored_grams(part, at, sizes[row:stop]), "words": texts.span_hashes(begin, end)}, first
+            row = stop
+
+    asked = {"grams": Tally(), "words": Tally()}
+    asked["words"].add(np.array([END_WORD]), np.ones(1, np.int64))
+    for _, codes, _ in parts():
+        for kind in asked:
+            asked[kind].add(*_count(codes[kind]))
     answers = {}
-    for kind, number in (("grams", np.float32), ("words", np.int64)):
-        part = rows[rows["kind"] == kind]
-        answers[kind] = Index(np.concatenate([_unpack_sorted(x) for x in part["codes"]])), np.concatenate([_unpack(x, number) for x in part["numbers"]])
+    for kind, number in (("grams", np.float16), ("words", np.int64)):
+        codes = asked[kind].total()[0]
+        given = rows[rows["kind"] == kind].sort_values("shard")["numbers"]
+        values = np.empty(len(codes), number)
+        values[_by_shard(kind, codes, shards)[0]] = np.concatenate([_unpack(x, number) for x in given])
+        answers[kind] = Index(codes), values
     number_of = lambda kind, codes: answers[kind][1][answers[kind][0].find(codes)]
-    stream = np.concatenate([np.full(DEPTH, END, np.uint8), _unpack(own["codes"], np.uint8)])
-    edges = np.append(0, np.cumsum(meta["bytes"] + DEPTH - 1))
+
     score, base, known = np.zeros(len(meta)), np.zeros(len(meta)), np.zeros(len(meta), np.int64)
-    row = 0
-    while row < len(meta):  # some texts at a time, for memory
-        stop = max(row + 1, int(np.searchsorted(edges, edges[row] + SLICE_BYTES, "right")) - 1)
-        codes = byte_grams(stream[edges[row] : edges[stop] + DEPTH], DEPTH)
-        at = edges[row:stop] - edges[row]
-        sizes = meta["bytes"].to_numpy()[row:stop]
-        inside = np.repeat(at - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-        found = number_of("grams", codes[inside]).astype(np.float64)
-        score[row:stop] = np.add.reduceat(found, np.cumsum(sizes) - sizes)
-        part = stream[DEPTH + edges[row] : DEPTH + edges[stop]]
-        texts = Texts(np.where(part == END, np.uint8(32), part), at, at + sizes - 1)
-        begin, end, first = texts.word_bounds()
-        if len(begin):
-            n = number_of("words", texts.span_hashes(begin, end))
-            owner = np.repeat(np.arange(stop - row), np.diff(first))
-            base[row:stop] = np.bincount(owner, np.log10(n + 0.5), stop - row)
-            known[row:stop] = np.bincount(owner, n > 0, stop - row).astype(np.int64)
-        row = stop
+    for at, codes, first in parts():
+        score[at] = np.add.reduceat(number_of("grams", codes["grams"]).astype(np.float64), np.cumsum(sizes[at]) - sizes[at])
+        n, owner = number_of("words", codes["words"]), np.repeat(np.arange(at.stop - at.start), np.diff(first))
+        base[at] = np.bincount(owner, np.log10(n + 0.5), at.stop - at.start)
+        known[at] = np.bincount(owner, n > 0, at.stop - at.start).astype(np.int64)
     ends = number_of("words", np.array([END_WORD]))[0]
     base, known = base + math.log10(ends + 0.5), known + int(ends > 0)
-    return pd.DataFrame({"doc_id": meta["doc_id"].astype("Int64"), "held_out": meta["held_out"], "n_tokens": meta["words"] + 1, "n_known": known, "base_score": base, "score": score, "n_bytes": meta["bytes"]})
+    return pd.DataFrame({"doc_id": meta["doc_id"].astype("Int64"), "held_out": meta["held_out"], "n_tokens": meta["words"] + 1, "n_known": known, "base_score": base, "score": score, "n_bytes": sizes})
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -323,7 +345,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     answers = asked.groupBy("shard").applyInPandas(lambda rows: _answers(rows, top.value), _SENT)
     scored = sent.where("kind = 'texts'").union(answers).groupBy("block").applyInPandas(
-        _add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long"
+        lambda rows: _add_up(rows, shards), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long"
     )
     scale = math.log10(total + 0.5 * (distinct + 1))
     return scored.select(
