@@ -315,14 +315,16 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     nodes = saved(alike.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     sets = saved(_sets_of(docs, nodes, shingle_words).join(nodes.select("node", "copies"), "node"))
 
-    tokens = saved(_prefixes(sets, percent))
+    tokens = _prefixes(sets, percent)
     hubs = tokens.groupBy("graph", "token").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = connected(tokens.join(hubs, ["graph", "token"]).select("graph", F.col("node").alias("a"), "b"))
     agreed = groups.groupBy("node").agg(F.count("*").alias("orders"), F.xxhash64(F.sort_array(F.collect_list(F.struct("graph", "component")))).alias("groups")).where(F.col("orders") == ORDERS)
 
-    members = saved(sets.join(agreed, "node").select("node", "copies", "shingles", "groups"))
-    blocks = members.groupBy("groups").agg(F.count("*").alias("n"), F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).cast("int").alias("blocks")).where("n > 1")
-    dealt = members.join(blocks, "groups").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    sizes = sets.select("node", F.length("shingles").alias("size"))
+    agreed = saved(agreed.join(sizes, "node").select("node", "groups", "size"))
+    blocks = agreed.groupBy("groups").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / (8 * BLOCK_SHINGLES)).cast("int").alias("blocks")).where("n > 1")
+    members = agreed.join(blocks, "groups").select("node", "groups", "blocks")
+    dealt = sets.join(members, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("part", F.xxhash64("groups", F.least("block", "other"), F.greatest("block", "other")))
     dealt = dealt.withColumn("side", F.when(F.col("block") == F.col("other"), -1).otherwise((F.col("block") > F.col("other")).cast("int")))
