@@ -46,9 +46,8 @@ DIMENSIONS_SCHEMA = T.StructType(
     ]
 )
 
-# Distinct labels per dimension above which keys are numbered with a
-# distributed index instead of a single ordered window.
-SINGLE_TASK_LABEL_LIMIT = 2_000_000
+# Feed positions whose new labels are numbered together.
+POSITIONS_PER_BUCKET = 1_000_000
 
 
 def label_expressions(missing_text: str = MISSING_TEXT) -> dict[str, Column]:
@@ -90,31 +89,27 @@ def label_candidates(records: DataFrame, missing_text: str = MISSING_TEXT) -> Da
     )
 
 
-def extend_dimensions(existing: DataFrame | None, candidates: DataFrame, expected_new: int | None = None) -> DataFrame:
+def extend_dimensions(existing: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """Add unseen labels after the existing keys; returns the full long dimension table.
 
-    New labels of a dimension are numbered by one window ordered by first
-    appearance, which runs in one task per dimension. That is right for the
-    labels one refresh run introduces. When ``expected_new`` says a load brings
-    more than ``SINGLE_TASK_LABEL_LIMIT`` labels, they are numbered with a
-    distributed index over the globally sorted labels instead.
+    New labels are numbered in order of first appearance. They are counted by
+    dimension and bucket of feed positions; the counts of earlier buckets give
+    each bucket its first number, so that no task orders a whole dimension.
     """
     spark = candidates.sparkSession
     if existing is None:
         existing = spark.createDataFrame([], DIMENSIONS_SCHEMA)
     new = candidates.join(existing.select("dim", "name"), ["dim", "name"], "left_anti")
+    new = new.withColumn("_bucket", F.floor(F.col("first_seq") / POSITIONS_PER_BUCKET))
+    bucket = ["dim", "first_run", "_bucket"]
+    earlier = Window.partitionBy("dim").orderBy("first_run", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = new.groupBy(*bucket).agg(F.count("*").alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     bases = existing.groupBy("dim").agg(F.max("dim_key").alias("_base"))
-    new = new.join(bases, "dim", "left").withColumn("_base", F.coalesce("_base", F.lit(0).cast("long")))
-    if expected_new is None or expected_new <= SINGLE_TASK_LABEL_LIMIT:
-        w = Window.partitionBy("dim").orderBy("first_run", "first_seq", "name")
-        numbered = new.withColumn("dim_key", F.col("_base") + F.row_number().over(w))
-    else:
-        ordered = new.orderBy("dim", "first_run", "first_seq", "name")
-        indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])).toDF([*new.columns, "_idx"])
-        numbered = indexed.withColumn(
-            "dim_key", F.col("_base") + F.col("_idx") - F.min("_idx").over(Window.partitionBy("dim")) + 1
-        )
-    return existing.unionByName(numbered.select(*DIMENSIONS_SCHEMA.fieldNames()))
+    offsets = offsets.join(bases, "dim", "left").select(*bucket, (F.col("_before") + F.coalesce("_base", F.lit(0))).alias("_before"))
+    joined = new.alias("n").join(offsets.alias("o"), [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in bucket])
+    own = Window.partitionBy(*(f"n.{c}" for c in bucket)).orderBy("first_seq", "name")
+    numbered = joined.withColumn("dim_key", F.col("_before") + F.row_number().over(own))
+    return existing.unionByName(numbered.select("n.dim", "dim_key", "name", "force_level"))
 
 
 def dimension_table(dims: DataFrame, table: str) -> DataFrame:

@@ -61,8 +61,7 @@ def project_fact(resolved: DataFrame, created_at: str = "created_at", updated_at
     return resolved.select(*cols)
 
 
-def upsert(old_fact: DataFrame, batch: DataFrame, run_ts=None, batch_keys_bytes: int | None = None,
-           observation=None, type_levels: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def upsert(old_fact: DataFrame, batch: DataFrame, run_ts=None, batch_keys_bytes: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge ``batch`` (fact-shaped rows) into ``old_fact``.
 
     With ``run_ts`` the batch is one run: new keys get it as ``created_at``
@@ -74,10 +73,6 @@ def upsert(old_fact: DataFrame, batch: DataFrame, run_ts=None, batch_keys_bytes:
     ``created_at`` and the old ``type_id`` of the keys that already existed.
     The batch keys are the small side of both joins (broadcast when their
     measured size allows), so the old fact is scanned but never shuffled.
-
-    With an ``observation`` (and ``type_levels``: ``type_id, force_level``),
-    the write of the new fact also yields ``total``, ``updated`` and, for
-    levels 1 to 3, ``d1``..``d3``: the change in fact rows at that level.
     """
     keys = batch.select("uniqueid")
     small_keys = maybe_broadcast(keys, batch_keys_bytes)
@@ -91,15 +86,16 @@ def upsert(old_fact: DataFrame, batch: DataFrame, run_ts=None, batch_keys_bytes:
     fresh = batch.join(
         matched.select("uniqueid", F.col("created_at").alias("_old_created"), "old_type_id"), "uniqueid", "left"
     ).withColumn("created_at", F.coalesce(F.col("_old_created"), F.col("created_at")))
-    if observation is not None:
-        levels = F.broadcast(type_levels)
-        fresh = fresh.join(levels.select(F.col("type_id"), F.col("force_level").alias("_new_level")), "type_id", "left")
-        fresh = fresh.join(
-            levels.select(F.col("type_id").alias("old_type_id"), F.col("force_level").alias("_old_level")),
-            "old_type_id", "left",
-        )
-        metrics = [F.count(F.lit(1)).alias("total"), F.count_if(F.col("_old_created").isNotNull()).alias("updated")]
-        for k in (1, 2, 3):
-            metrics.append((F.count_if(F.col("_new_level") == k) - F.count_if(F.col("_old_level") == k)).alias(f"d{k}"))
-        fresh = fresh.observe(observation, *metrics)
     return kept.select(*FACT_FIELDS).unionByName(fresh.select(*FACT_FIELDS)), matched
+
+
+def load_counts(batch: DataFrame, matched: DataFrame, type_levels: DataFrame):
+    """``total``, ``updated`` and, for levels 1 to 3, ``d1``..``d3``: the change in fact rows at that level.
+
+    ``matched`` is what ``upsert`` returned, ``type_levels`` has ``type_id`` and ``force_level``.
+    """
+    old = matched.select("uniqueid", "old_type_id", F.lit(True).alias("_known"))
+    old = old.join(type_levels.select(F.col("type_id").alias("old_type_id"), F.col("force_level").alias("_old_level")), "old_type_id", "left")
+    rows = batch.select("uniqueid", "type_id").join(old, "uniqueid", "left").join(type_levels, "type_id", "left")
+    change = lambda k: F.count_if(F.col("force_level") == k) - F.count_if(F.col("_old_level") == k)
+    return rows.agg(F.count(F.lit(1)).alias("total"), F.count_if("_known").alias("updated"), *(change(k).alias(f"d{k}") for k in (1, 2, 3))).first()

@@ -202,7 +202,7 @@ per_run AS (
 SELECT CAST(row_number() OVER (ORDER BY r.run_no) AS BIGINT) AS log_id, r.landed_at AS run_timestamp,
        CAST(coalesce(p.fetched, 0) AS BIGINT) AS records_fetched, CAST(coalesce(p.new, 0) AS BIGINT) AS records_new,
        CAST(coalesce(p.fetched - p.new, 0) AS BIGINT) AS records_updated,
-       CASE WHEN r.null_keys > 0 THEN 'Found ' || r.null_keys || ' null uniqueid values.' END AS errors,
+       CASE WHEN r.null_keys > 0 THEN 'uniqueid is missing in ' || r.null_keys || ' records' END AS errors,
        CASE WHEN r.null_keys > 0 THEN 'failed' ELSE 'success' END AS status
 FROM runs r LEFT JOIN per_run p USING (run_no)""")
 INCIDENT_VIEW_SQL = _with(STAR_CTE, "SELECT * FROM v")

@@ -447,7 +447,6 @@ def fetch_retry_summary(spark, tables):
 def sql_gate(spark, tables):
     """Which submitted SQL texts the read-only SQL tab accepts."""
     requests = S.read_table(spark, tables, S.SQL_REQUESTS_TABLE)
-    star(spark, tables).register_views()
     return SQ.gate(spark, requests)
 
 
@@ -508,7 +507,7 @@ _streams: dict[tuple[str, str], str] = {}
 
 def streamed_star(spark: SparkSession, tables: str) -> StarStore:
     """The star kept current by the streaming refresh over the landed feed (once per session)."""
-    from incidentstar.streaming.incremental import stream_refresh
+    from incidentstar.streaming.incremental import land_runs, stream_refresh
 
     key = (str(spark.sparkContext.applicationId), tables)
     with _lock:
@@ -516,8 +515,8 @@ def streamed_star(spark: SparkSession, tables: str) -> StarStore:
         if root is None:
             root = new_work_dir(spark, "stream")
             store = StarStore(spark, root)
-            stream_refresh(spark, tables, store, f"{root}/_stream_checkpoint",
-                           file_pattern=f"{S.FEED_TABLE}.parquet")
+            land_runs(feed(spark, tables), f"{root}/landed")
+            stream_refresh(spark, f"{root}/landed", store, f"{root}/_stream_checkpoint")
             _streams[key] = root
     return StarStore(spark, root)
 

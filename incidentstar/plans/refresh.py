@@ -13,12 +13,12 @@ from __future__ import annotations
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentstar.operators.clean import clean_records, dedup_keep_first, standardise
 from incidentstar.operators.dims import DIMENSIONS, dimension_table, extend_dimensions, label_candidates
-from incidentstar.operators.facts import project_fact, resolve_foreign_keys, upsert
+from incidentstar.operators.facts import load_counts, project_fact, resolve_foreign_keys, upsert
 from incidentstar.operators.joins import BROADCAST_LIMIT_BYTES, maybe_broadcast
 from incidentstar.operators.constraints import assert_constraints
 from incidentstar.operators.quality import NullKeyError, run_status
@@ -37,6 +37,10 @@ def dimension_bytes(dims: DataFrame) -> dict[str, int]:
     return {r["dim"]: int(r["n"]) * 48 + int(r["b"] or 0) for r in rows}
 
 
+def missing_key_message(records: int) -> str:
+    return f"uniqueid is missing in {records} records"
+
+
 def _failed_record(run_no, run_ts, null_keys: int, log_id: int, commit_id: int) -> dict:
     return {
         "commit_id": commit_id,
@@ -47,7 +51,7 @@ def _failed_record(run_no, run_ts, null_keys: int, log_id: int, commit_id: int)
         "records_fetched": 0,
         "records_new": 0,
         "records_updated": 0,
-        "errors": f"Found {null_keys} null uniqueid values.",
+        "errors": missing_key_message(null_keys),
         "status": "failed",
     }
 
@@ -62,25 +66,23 @@ def load_batch(
     """Write a new star version holding ``cleaned`` (de-duplicated records) upserted.
 
     Returns the commit fields describing the version and the load counts; the
-    caller publishes them. Until then the version is invisible to readers.
+    caller publishes them. Until then the version is invisible to readers. A version
+    that breaks an integrity rule raises, so it is never published.
     """
     spark = cleaned.sparkSession
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    matched = None
     try:
-        # The checkpoint write materialises the batch and measures its keys and labels.
+        write_csv(cleaned.drop("landed_at"), store.checkpoint_path(checkpoint_name), options=WRITE_OPTIONS)
         label_bytes = sum(
             F.coalesce(F.octet_length(c), F.lit(0))
             for c in ["incident_type_raw", "precinct", "sector", "subject_race", "subject_gender"]
         )
-        sized = Observation()
-        observed = cleaned.observe(
-            sized,
+        size = cleaned.agg(
             F.count(F.lit(1)).alias("n"),
             F.coalesce(F.sum(F.octet_length("uniqueid")), F.lit(0)).alias("b"),
             F.coalesce(F.sum(label_bytes), F.lit(0)).alias("lb"),
-        )
-        write_csv(observed.drop("landed_at"), store.checkpoint_path(checkpoint_name), options=WRITE_OPTIONS)
-        size = sized.get
+        ).first()
         keys_bytes = int(size["n"]) * 48 + int(size["b"])
         # Upper bound of each dimension after the batch: its old size plus every label the batch carries.
         grow = int(size["n"]) * 48 + int(size["lb"])
@@ -99,16 +101,19 @@ def load_batch(
             created_at="_ts",
             updated_at="_ts",
         )
-        counted = Observation()
+        new_fact, matched = upsert(store.fact(head), batch_fact, run_ts, keys_bytes)
+        matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
         types = dimension_table(dims, "incident_types").select("type_id", "force_level")
-        new_fact, _ = upsert(store.fact(head), batch_fact, run_ts, keys_bytes, counted, types)
-        # The write of the new version also yields the load counts.
+        c = load_counts(batch_fact, matched, maybe_broadcast(types, dim_bytes.get("incident_types")))
+        total, updated = int(c["total"]), int(c["updated"])
         rows_bound = (head.fact_rows if head else 0) + int(size["n"])
         write_fact(new_fact, f"{path}/incidents", rows_bound, relayout=head is None)
-        c = counted.get
-        total, updated = int(c["total"]), int(c["updated"])
+        written = Head(version, path, rows_bound, (0, 0, 0), dim_bytes)
+        assert_constraints(store.fact(written), dims)
     finally:
         cleaned.unpersist()
+        if matched is not None:
+            matched.unpersist()
 
     before_rows = head.fact_rows if head else 0
     before_levels = head.levels if head else (0, 0, 0)
@@ -200,10 +205,10 @@ def load_feed_batch(store: StarStore, feed: DataFrame, run_ts) -> dict:
     The batch is validated first: a null key raises before anything is written.
     Returns ``total``, ``new`` and ``updated``.
     """
-    store.init()
     nulls = feed.agg(F.count_if(F.col("uniqueid").isNull())).collect()[0][0]
     if nulls:
-        raise NullKeyError(f"Found {nulls} null uniqueid values.")
+        raise NullKeyError(missing_key_message(nulls))
+    store.init()
     one_batch = feed.withColumn("run_no", F.lit(0))
     if "landed_at" not in one_batch.columns:
         one_batch = one_batch.withColumn("landed_at", F.lit(run_ts).cast("timestamp"))
@@ -212,8 +217,6 @@ def load_feed_batch(store: StarStore, feed: DataFrame, run_ts) -> dict:
     commits = store.commit_rows()
     commit_id = max([c["commit_id"] or 0 for c in commits], default=0) + 1
     record = load_batch(store, cleaned, run_ts, head, "file")
-    written = Head(record["version"], record["version_path"], record["fact_rows"], (0, 0, 0), record["dim_bytes"])
-    assert_constraints(store.fact(written), store.dimensions(written))
     record.update(commit_id=commit_id, kind="load", run_timestamp=run_ts, status="success")
     store.append_commits([record])
     return {"total": record["records_fetched"], "new": record["records_new"], "updated": record["records_updated"]}
@@ -224,7 +227,7 @@ def error_message(exc: BaseException) -> str:
     lines = [line.strip() for line in str(exc).splitlines() if line.strip()]
     named = [line for line in lines if re.match(r"^[\w.]+(Error|Exception): ", line)]
     text = (named[-1] if named else (lines[0] if lines else type(exc).__name__))
-    return text[:2000]
+    return text
 
 
 def refresh_from_feed(spark: SparkSession, records: DataFrame, store: StarStore, landing, run_ts) -> dict:

@@ -1,65 +1,46 @@
-"""Keep the star current as landed feed files arrive.
-
-The landed feed is read as a file stream; each micro-batch is handed to the
-refresh through ``foreachBatch``, which applies the runs it holds in run order
-with the same validation, upsert and audit as the batch job. A micro-batch
-that holds several runs (a backlog after downtime, or a first start) is
-applied in one pass by default; ``mode="each"`` commits run by run instead. Late
-rows (old event times in a new run) are applied like any other row, so the
-stream has no watermark and drops nothing. Progress is kept twice: the stream's
-checkpoint records which files were consumed, and the star's commit log
-records which runs were applied, so a micro-batch replayed after a failure
-skips the runs it already committed.
+"""Keep the star current as runs land, one commit for each run.
+
+A landing holds the rows of its runs, in as many files as they need, and a small
+manifest for each run that is complete. The stream reads the manifests in
+landing order, one in each micro-batch, and applies the whole run it names with
+the validation, upsert and audit of the batch job. Late rows are applied like
+any other, so there is no watermark. Progress is kept twice: the stream's
+checkpoint knows the manifests it has consumed and the commit log the runs that
+were applied, so a micro-batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incidentstar.plans.refresh import refresh_runs
 from incidentstar.plans.store import StarStore
 from incidentstar.sources.feed import conform
 
+MANIFEST_SCHEMA = "run_no int"
+
+
+def land_runs(feed: DataFrame, landing: str) -> None:
+    """Write the rows of all runs below ``landing`` and then a manifest for each, in run order."""
+    feed.withColumn("run", F.col("run_no")).write.mode("append").partitionBy("run").parquet(f"{landing}/runs")
+    for run_no in sorted(r["run_no"] for r in feed.select("run_no").distinct().collect()):
+        manifest = feed.sparkSession.createDataFrame([(run_no,)], MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("append").parquet(f"{landing}/manifests")
 
-def stream_refresh(
-    spark: SparkSession,
-    source_dir: str,
-    store: StarStore,
-    checkpoint_dir: str,
-    file_pattern: str | None = None,
-    files_per_batch: int = 1,
-    mode: str = "backlog",
-) -> None:
-    """Process every landed file not yet seen, then stop (an available-now trigger).
 
-    ``source_dir`` holds the landed Parquet files; ``file_pattern`` selects
-    some of them by name. Run it on a schedule, or with a continuous trigger,
-    to keep the star current.
-    """
-    reader = spark.read
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    schema = reader.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_pattern:
-        stream = stream.option("pathGlobFilter", file_pattern)
-    rows = stream.parquet(source_dir)
+def stream_refresh(spark: SparkSession, landing: str, store: StarStore, checkpoint_dir: str) -> None:
+    """Apply every landed run whose manifest was not seen yet, then stop (an available-now trigger)."""
     store.init()
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = conform(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            refresh_runs(batch.sparkSession, batch, store, mode=mode)
-        finally:
-            batch.unpersist()
+        session = batch.sparkSession  # all frames of a load belong to one session
+        for run_no in sorted(r["run_no"] for r in batch.distinct().collect()):
+            rows = session.read.parquet(f"{landing}/runs").where(F.col("run") == run_no).drop("run")
+            refresh_runs(session, conform(rows), StarStore(session, store.root))
 
-    query = (
-        rows.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    manifests = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/manifests")
+    query = manifests.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -9,7 +9,7 @@ from incidentstar.plans.refresh import refresh_runs
 from incidentstar.plans.store import StarStore
 from incidentstar.session import new_work_dir
 from incidentstar.sources.feed import read_feed
-from incidentstar.streaming.incremental import stream_refresh
+from incidentstar.streaming.incremental import land_runs, stream_refresh
 
 # A few runs, one of them failing validation (it holds a null key).
 RUNS = [1, 2, 3, 9, 10]
@@ -46,7 +46,7 @@ def test_refresh_equals_backfill(spark, feed, backfilled):
     assert [r["status"] for r in log] == ["success", "success", "success", "failed", "success"]
     failed = log[3]
     assert (failed["records_fetched"], failed["records_new"], failed["records_updated"]) == (0, 0, 0)
-    assert "1 null" in failed["errors"]
+    assert failed["errors"] == "uniqueid is missing in 1 records"
     assert sum(r["records_new"] for r in log) == store.fact().count()
     for r in log:
         assert r["records_new"] + r["records_updated"] == r["records_fetched"]
@@ -57,7 +57,7 @@ def test_restart_after_stop_and_interrupted_write(spark, feed, backfilled):
     store = StarStore(spark, new_work_dir(spark, "restart"))
     refresh_runs(spark, feed, store, stop_after=2)
     assert [r["run_no"] for r in store.update_log().select("log_id", "run_timestamp").join(
-        store.commits().select("log_id", "run_no"), "log_id").collect()] == [1, 2]
+        store.commits().select("log_id", "run_no"), "log_id").orderBy("log_id").collect()] == [1, 2]
     # A run that died mid-write: a version folder exists but no commit row names it.
     head = store.head()
     store.fact(head).limit(3).write.parquet(store.new_version_path(head.version + 1) + "/incidents")
@@ -72,20 +72,32 @@ def test_restart_after_stop_and_interrupted_write(spark, feed, backfilled):
 
 
 def test_stream_equals_backfill(spark, feed, backfilled, tmp_path):
-    source = str(tmp_path / "landed")
-    for run in RUNS:  # one landed file per run, in landing order
-        feed.where(F.col("run_no") == run).coalesce(1).write.mode("append").parquet(source)
+    landing = str(tmp_path / "landed")
+    land_runs(feed.repartition(3), landing)  # the rows of a run lie in several files
     store = StarStore(spark, new_work_dir(spark, "stream"))
-    stream_refresh(spark, source, store, str(tmp_path / "checkpoint"), mode="each")
+    stream_refresh(spark, landing, store, str(tmp_path / "checkpoint"))
     assert_same_star(store, backfilled)
+    assert store.commits().where("version_path IS NOT NULL").select("version").distinct().count() == 4
 
 
-def test_stream_backlog_equals_backfill(spark, feed, backfilled, tmp_path):
-    source = str(tmp_path / "landed")
-    feed.coalesce(1).write.parquet(source)  # every run in one landed file: one backlog micro-batch
-    store = StarStore(spark, new_work_dir(spark, "stream"))
-    stream_refresh(spark, source, store, str(tmp_path / "checkpoint"))
-    assert_same_star(store, backfilled)
+def test_counts_of_a_load_in_several_files(spark, monkeypatch):
+    from datetime import datetime
+
+    from incidentstar.plans import store as store_module
+    from incidentstar.plans.refresh import load_feed_batch
+    from incidentstar.schemas import FEED_SCHEMA
+
+    monkeypatch.setattr(store_module, "ROWS_PER_FILE", 30)
+    # Made-up rows: 100 keys with 150 gender labels between two loads.
+    row = lambda i, g: (i, 0, datetime(2026, 8, 1), f"K{i}", "1", "Level 1", "2020-01-01", "North", "S", "B1", "7", "8", "White", f"G{g}")
+    store = StarStore(spark, new_work_dir(spark, "files"))
+    counts = load_feed_batch(store, spark.createDataFrame([row(i, i) for i in range(100)], FEED_SCHEMA), datetime(2026, 8, 1))
+    assert counts == {"total": 100, "new": 100, "updated": 0}
+    assert store.head().fact_rows == 100 and store.head().levels[0] == 100
+    again = load_feed_batch(store, spark.createDataFrame([row(i, i + 50) for i in range(100)], FEED_SCHEMA), datetime(2026, 8, 2))
+    assert again == {"total": 100, "new": 0, "updated": 100}
+    genders = store.tables()["genders"].orderBy("gender_id").collect()
+    assert [g["gender_id"] for g in genders] == list(range(1, 151)) and len({g["gender_name"] for g in genders}) == 150
 
 
 def test_catch_up_on_a_started_star_equals_backfill(spark, feed, backfilled):

@@ -51,3 +51,15 @@ def test_gate_job_agrees_with_function(spark):
     for r in jobs.sql_gate(spark, tables).collect():
         assert r["prefix_ok"] == prefix_ok(texts[r["request_id"]])
         assert r["accepted"] == accepts(spark, texts[r["request_id"]])
+
+
+def test_results_of_unnamed_and_repeated_columns(spark, tmp_path):
+    from incidentstar.plans.sql import accepts, run_requests
+
+    spark.range(3).createOrReplaceTempView("few")
+    texts = {1: "SELECT 1.5", 2: "SELECT round(id / 2.0, 1), id FROM few ORDER BY id", 3: "SELECT * FROM few a JOIN few b ON a.id = b.id WHERE a.id = 2", 4: "SELECT nothing FROM few"}
+    rows = run_requests(spark, spark.createDataFrame(list(texts.items()), "request_id bigint, sql_text string"), str(tmp_path / "out")).orderBy("request_id", "row_order").collect()
+    found = {k: [r["row_json"] for r in rows if r["request_id"] == k] for k in texts}
+    assert found[1] == ['{"1.5":1.5}'] and len(found[2]) == 3 and found[3] == ['{"id":2,"id_2":2}']
+    assert "nothing" in next(r["error"] for r in rows if r["request_id"] == 4)
+    assert not accepts(spark, "SELECT 1) UNION (SELECT 2")
