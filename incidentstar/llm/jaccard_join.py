@@ -28,8 +28,6 @@ from incidentstar.llm.textarrays import Texts, inside_one_text, mix, ngram_hashe
 
 #: Token orders that candidates must agree under.
 ORDERS = 2
-#: Buckets that count how common tokens are; a fixed size, as the counts only set the order.
-LOAD_BUCKETS = 1 << 18
 #: Shingles that one comparison task holds of a large group.
 BLOCK_SHINGLES = 500_000
 #: Documents to compare whose ids fit a broadcast (16 bytes each).
@@ -169,44 +167,62 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.dropDuplicates(["node"])
 
 
-def _load(sets: DataFrame) -> np.ndarray:
-    """How often the tokens of each hash bucket occur over all sets."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(LOAD_BUCKETS, np.int64)
-        for batch in batches:
-            for x in batch.column(0):
-                np.add.at(total, (np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(LOAD_BUCKETS)).astype(np.int64), 1)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], names=["bucket", "n"])
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """graph (number of the order), node and token: the tokens of which partners share one under that order.
 
-    rows = sets.select("shingles").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    load = np.zeros(LOAD_BUCKETS, np.int64)
-    load[rows["bucket"]] = rows["n"]
-    return load
+    Orders go by the number of sets that hold a token, which shards count as in
+    ``_shared_shingles``. A token of one set only keeps its place but isn't returned.
+    """
+    shards = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "shard int, block long, codes binary, counts binary, nodes binary, sizes binary"
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            weight = np.append(0, np.cumsum(pc.binary_length(batch.column(1)).to_numpy()))
+            at = 0
+            while at < len(batch):
+                to = max(at + 1, int(np.searchsorted(weight, weight[at] + 8 * BLOCK_SHINGLES, "right")) - 1)
+                raw = b"".join(batch.column(1).slice(at, to - at).to_pylist())
+                codes, counts = np.unique(np.frombuffer(raw, np.uint64), return_counts=True)
+                cuts = np.searchsorted((codes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+                rows = [(s, block, codes[a:b].astype(np.uint32).tobytes(), counts[a:b].astype(np.uint32).tobytes(), None, None) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+                rows.append((block % shards, block, raw, None, b"".join(batch.column(0).slice(at, to - at).to_pylist()), (np.diff(weight[at : to + 1]) // 8).tobytes()))
+                types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["shard", "block", "codes", "counts", "nodes", "sizes"])
+                block, at = block + 1, to
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """graph (number of the order), node and token: the tokens of which partners share one under that order."""
-    load = sets.sparkSession.sparkContext.broadcast(_load(sets))
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        asked = rows["nodes"].isna().to_numpy()
+        sent = rows[asked]
+        if len(sent):
+            _, place = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in sent["codes"]]), return_inverse=True)
+            total = np.bincount(place, np.concatenate([np.frombuffer(x, np.uint32) for x in sent["counts"]]))[place].astype(np.uint32)
+            ends = np.cumsum([len(x) // 4 for x in sent["codes"]])
+            rows = rows.copy()
+            rows.loc[asked, "counts"] = pd.Series([x.tobytes() for x in np.split(total, ends[:-1])], index=sent.index, dtype=object)
+            rows.loc[asked, "codes"] = None
+        return rows
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = load.value
-        for batch in batches:
-            graph, node, token = [], [], []
-            for name, x in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                tokens = np.frombuffer(x.as_buffer(), np.uint64)
-                size = len(tokens) + (-len(tokens) * percent) // 100 + 1
-                often = common[(tokens % np.uint64(LOAD_BUCKETS)).astype(np.int64)]
-                for order in range(ORDERS):  # each order has its own classes of frequency and its own ties
-                    rank = np.lexsort((mix(tokens ^ _SALTS[50 + order]), often >> order))[:size]
-                    graph.append(np.full(size, order, np.int32))
-                    node += [name] * size
-                    token.append(tokens[rank].view(np.int64))
-            if graph:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(graph)), pa.array(node, pa.binary()), pa.array(np.concatenate(token))], names=["graph", "node", "token"])
-
-    return sets.select("node", "shingles").mapInArrow(first, "graph int, node binary, token long")
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows[rows["nodes"].notna()].iloc[0]
+        tokens, sizes = np.frombuffer(own["codes"], np.uint64), np.frombuffer(own["sizes"], np.int64)
+        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in rows[rows["nodes"].isna()].sort_values("shard")["counts"]])
+        often = counts[np.unique(tokens, return_inverse=True)[1]].astype(np.int64)
+        graph, node, token = [], [], []
+        for k, (size, end) in enumerate(zip(sizes.tolist(), np.cumsum(sizes).tolist(), strict=True)):
+            mine, held = tokens[end - size : end], often[end - size : end]
+            first = size + (-size * percent) // 100 + 1
+            for order in range(ORDERS):  # each order has its own classes of frequency and its own ties
+                chosen = np.lexsort((mix(mine ^ _SALTS[50 + order]), np.where(held > 1, (held >> order) + 1, 0)))[:first]
+                chosen = chosen[held[chosen] > 1]
+                graph += [order] * len(chosen)
+                node += [own["nodes"][16 * k : 16 * k + 16]] * len(chosen)
+                token.append(mine[chosen].view(np.int64))
+        return pd.DataFrame({"graph": graph, "node": node, "token": np.concatenate(token)})
+
+    sent = sets.select("node", "shingles").mapInArrow(send, schema)
+    return sent.groupBy("shard").applyInPandas(answer, schema).groupBy("block").applyInPandas(choose, "graph int, node binary, token long")
 
 
 def _compare(sizes: np.ndarray, copies: np.ndarray, side: np.ndarray, group: np.ndarray, tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -315,7 +331,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     nodes = saved(alike.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     sets = saved(_sets_of(docs, nodes, shingle_words).join(nodes.select("node", "copies"), "node"))
 
-    tokens = _prefixes(sets, percent)
+    tokens = saved(_prefixes(sets, percent))
     hubs = tokens.groupBy("graph", "token").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = connected(tokens.join(hubs, ["graph", "token"]).select("graph", F.col("node").alias("a"), "b"))
     agreed = groups.groupBy("node").agg(F.count("*").alias("orders"), F.xxhash64(F.sort_array(F.collect_list(F.struct("graph", "component")))).alias("groups")).where(F.col("orders") == ORDERS)
