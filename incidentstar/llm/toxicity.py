@@ -23,8 +23,8 @@ GRAMS = (3, 4, 5, 6)
 DIMENSIONS = 4
 WINDOW = 3
 #: Labelled texts of each class that training reads at most, and the longest one.
-SAMPLE_TEXTS = 1000
-SAMPLE_CHARS = 40_000
+SAMPLE_TEXTS = 800
+SAMPLE_CHARS = 20_000
 STEPS = 15
 #: Length of a training step against the largest weight, and what the first guess is multiplied by.
 RATE = 0.05
@@ -40,18 +40,18 @@ def _subwords(texts: Texts, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     data = np.full(int(at[-1]) + 8, 1, np.uint64)  # marks stand at both ends of a word
     inner = np.arange(int((sizes - 2).sum())) - np.repeat(np.cumsum(sizes - 2) - (sizes - 2), sizes - 2)
     data[np.repeat(at[:-1] + 1, sizes - 2) + inner] = texts.data[np.repeat(begin, sizes - 2) + inner]
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     left = np.repeat(at[1:], sizes) - np.arange(int(at[-1]))
     code, found, owners = np.zeros(int(at[-1]), np.uint64), [], []
     for n in range(1, max(GRAMS) + 1):
         code = code << np.uint64(8) | data[n - 1 : n - 1 + len(code)]
         if n in GRAMS:
             fits = left >= n
-            found.append(mix(code[fits] * np.uint64(2) + np.uint64(1)) % np.uint64(BUCKETS))
+            found.append((mix(code[fits] * np.uint64(2) + np.uint64(1)) % np.uint64(BUCKETS)).astype(np.int32))
             owners.append(owner[fits])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return np.concatenate(found)[order].astype(np.int64), np.searchsorted(owners[order], np.arange(len(sizes) + 1))
+    return np.concatenate(found)[order], np.searchsorted(owners[order], np.arange(len(sizes) + 1))
 
 
 @dataclass
@@ -81,28 +81,32 @@ class Words:
         """Mean over a window's words of the mean over each word's subwords."""
         if not len(self.windows):
             return np.zeros((0, vectors.shape[1]))
-        words = np.add.reduceat(vectors[self.buckets], self.edges[:-1]) / np.diff(self.edges)[:, None]
-        return np.add.reduceat(words[self.kind], self.windows) / self.sizes[:, None]
+        out = np.empty((len(self.windows), vectors.shape[1]))
+        for d in range(vectors.shape[1]):  # one dimension at a time, for memory
+            words = np.add.reduceat(vectors[:, d][self.buckets], self.edges[:-1]) / np.diff(self.edges)
+            out[:, d] = np.add.reduceat(words[self.kind], self.windows) / self.sizes
+        return out
 
     def spread(self, gradient: np.ndarray) -> np.ndarray:
         """The gradient of every bucket's vector from that of the windows' averages."""
-        own = np.repeat(gradient / self.sizes[:, None], self.sizes, axis=0)
-        out = np.empty((BUCKETS, own.shape[1]))
-        for d in range(own.shape[1]):
-            words = np.bincount(self.kind, own[:, d], len(self.edges) - 1) / np.diff(self.edges)
-            out[:, d] = np.bincount(self.buckets, np.repeat(words, np.diff(self.edges)), BUCKETS)
+        out = np.empty((BUCKETS, gradient.shape[1]))
+        many = np.diff(self.edges)
+        for d in range(gradient.shape[1]):
+            own = np.repeat(gradient[:, d] / self.sizes, self.sizes)
+            words = np.bincount(self.kind, own, len(many)) / many
+            out[:, d] = np.bincount(self.buckets, np.repeat(words, many), BUCKETS)
         return out
 
     def texts_with_bucket(self, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of texts of label 0 and of label 1 that hold each bucket's subwords."""
-        text = np.repeat(np.repeat(np.arange(len(self.texts) - 1), np.diff(self.texts)), self.sizes)
-        pairs = np.unique(text * len(self.edges) + self.kind)
-        kinds = pairs % len(self.edges)
-        many = np.diff(self.edges)[kinds]
-        at = np.repeat(self.edges[kinds] - (np.cumsum(many) - many), many) + np.arange(int(many.sum()))
-        held = np.unique(np.repeat(pairs // len(self.edges), many) * BUCKETS + self.buckets[at])
-        marked = label[held // BUCKETS]
-        return np.bincount(held[~marked] % BUCKETS, minlength=BUCKETS), np.bincount(held[marked] % BUCKETS, minlength=BUCKETS)
+        found = np.zeros((2, BUCKETS), np.int64)
+        first = np.append(self.windows, len(self.kind))[self.texts]
+        for text in range(len(label)):
+            kinds = np.unique(self.kind[first[text] : first[text + 1]])
+            many = self.edges[kinds + 1] - self.edges[kinds]
+            at = np.repeat(self.edges[kinds] - (np.cumsum(many) - many), many) + np.arange(int(many.sum()))
+            found[int(label[text]), np.unique(self.buckets[at])] += 1
+        return found[0], found[1]
 
     def worst(self, logits: np.ndarray) -> np.ndarray:
         """The highest logit of each text's windows; a text without words has the lowest possible one."""
