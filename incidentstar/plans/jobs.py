@@ -10,6 +10,7 @@ fresh for the jobs whose purpose is the refresh itself.
 
 from __future__ import annotations
 
+import logging
 import threading
 from datetime import datetime, timezone
 
@@ -44,6 +45,7 @@ CLEAN_ALL_FIELDS = [
     "incident_month", "day_of_week", "hour_of_day", "incident_type_raw", "force_level", "force_level_label",
 ]
 
+log = logging.getLogger(__name__)
 _lock = threading.Lock()
 _stars: dict[tuple[str, str], str] = {}
 
@@ -422,15 +424,20 @@ def scan_json_pages(spark, tables):
 
 
 def paged_fetch_replay(spark, tables):
-    """Each successful fetch's records, landed once per fetch as JSON and read back."""
-    pages, _ = P.fetch_pages(*_fetch_tables(spark, tables))
-    records = P.replay_records(pages)
+    """Each successful fetch's raw records, landed once per fetch and read back.
+
+    Fetches that failed are reported beside the landing, in ``failed``, and their
+    number in the log.
+    """
+    requests, responses = _fetch_tables(spark, tables)
+    pages, outcomes = P.fetch_pages(requests, responses)
     path = new_work_dir(spark, "fetched")
-    records.write.partitionBy("fetch_id").option("ignoreNullFields", "false").json(path)
-    schema = T.StructType([T.StructField("seq", T.LongType()), *RAW_SCHEMA.fields,
-                           T.StructField("fetch_id", T.LongType())])
-    back = spark.read.schema(schema).json(path)
-    return back.select("fetch_id", "seq", *RAW_FIELDS)
+    P.failed_fetches(outcomes).write.json(f"{path}/failed")
+    failed = spark.read.schema("message string").json(f"{path}/failed")
+    if count := failed.count():
+        log.warning("%d fetches failed, the first: %s (all in %s/failed)", count, failed.agg(F.min("message")).first()[0], path)
+    P.raw_records(pages, responses).write.partitionBy("fetch_id").json(f"{path}/records")
+    return P.parse_records(spark.read.schema("seq bigint, record string, fetch_id bigint").json(f"{path}/records"))
 
 
 def fetch_outcomes(spark, tables):

@@ -11,6 +11,7 @@ a stopped job restarts where it left off.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -230,12 +231,13 @@ def error_message(exc: BaseException) -> str:
     return text
 
 
-def refresh_from_feed(spark: SparkSession, records: DataFrame, store: StarStore, landing, run_ts) -> dict:
+def refresh_from_feed(spark: SparkSession, fetch: Callable[[], DataFrame], store: StarStore, landing, run_ts) -> dict:
     """One refresh from a live feed: land, read the landing back, validate, load, audit.
 
-    ``records`` is the (lazy) fetch, for example ``fetch_feed(...)``; landing it
-    runs the fetch once. The refresh becomes the next run. Any error, a failed
-    fetch included, is audited as a failed run with zero counts and its message.
+    ``fetch`` returns the records, for example by ``fetch_feed(...)``, and is
+    called once. The refresh becomes the next run. A feed without records is a
+    success with zero counts. Any error, a failed fetch included, is audited as
+    a failed run with zero counts and its message.
     Returns the audit fields of the run.
     """
     store.init()
@@ -244,11 +246,15 @@ def refresh_from_feed(spark: SparkSession, records: DataFrame, store: StarStore,
     log_id = max([c["log_id"] or 0 for c in commits], default=0) + 1
     commit_id = max([c["commit_id"] or 0 for c in commits], default=0) + 1
     try:
-        landing.write(records)
+        landing.write(fetch())
         rows = landing.latest().withColumn("run_no", F.lit(run_no)).withColumn(
             "landed_at", F.lit(run_ts).cast("timestamp")
         )
-        refresh_runs(spark, rows, store)
+        if rows.isEmpty():
+            record = _failed_record(run_no, run_ts, 0, log_id, commit_id)
+            store.append_commits([record | {"errors": None, "status": "success"}])
+        else:
+            refresh_runs(spark, rows, store)
     except Exception as exc:
         record = _failed_record(run_no, run_ts, 0, log_id, commit_id)
         record["errors"] = error_message(exc)

@@ -4,22 +4,23 @@ The feed serves records by ``$limit`` and ``$offset``; its total is unknown up
 front. Partition ``i`` of ``P`` reads pages ``i, i + P, i + 2P, ...`` on an
 executor and stops at its first short page, so ``P`` requests are in flight at
 once instead of one. Each page is tried up to ``attempts`` times (waits of
-``backoff * 2**(k-1)`` seconds); network errors, HTTP errors, bodies that are
-not JSON and JSON that is not an array all count as failures, and a page that
-fails every attempt fails the task with an error naming its offset.
-
-Rows carry ``ingest_seq`` (offset plus position in the page) and ``page_no``;
-``fetch_feed`` then drops everything past the first short page (a changing
-feed can grow while it is read) and keeps the first ``max_records`` records.
-
-Transports: ``http`` (the default) sends GET requests; ``files`` reads a
-recorded feed from a folder, page ``offset`` from ``<offset>.json`` and, for
-attempt ``k``, from ``<offset>.<k>.json`` when that file exists. Like the
-server, a recorded feed answers offsets past its end with an empty page.
+``backoff * 2**(k-1)`` seconds); network errors, HTTP errors, transfers that
+are cut short, bodies that are not JSON and JSON that is not an array all count
+as failures, and a page that fails every attempt fails the task with an error
+naming its offset.
+
+Rows carry ``ingest_seq`` (offset plus position in the page) and ``page_no``.
+``fetch_feed`` stores what the pages held, so each is requested once, drops
+everything past the first short page (a changing feed can grow while it is
+read) and keeps the first ``max_records`` records.
+
+The offset is sent as a parameter, or takes the place of ``{offset}`` in the
+address if that is there.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.parse
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from incidentstar.schemas import RAW_FIELDS
+from incidentstar.session import new_work_dir
 
 SOURCE_NAME = "paged_feed"
 SCHEMA = "page_no bigint, short_page boolean, ingest_seq bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
@@ -55,26 +57,20 @@ class PagedFeedReader(DataSourceReader):
         self.attempts = int(options.get("attempts", 3))
         self.timeout = float(options.get("timeout", 30))
         self.backoff = float(options.get("backoff", 2))
-        self.transport = options.get("transport", "http")
         self.order = options.get("order")
 
     def partitions(self):
         return [InputPartition(i) for i in range(self.parts)]
 
-    def _get(self, offset: int, attempt: int) -> str:
-        if self.transport == "files":
-            base = self.url.rstrip("/")
-            for name in (f"{base}/{offset}.{attempt}.json", f"{base}/{offset}.json"):
-                try:
-                    with open(name, encoding="utf-8") as fh:
-                        return fh.read()
-                except FileNotFoundError:
-                    continue
-            return "[]"
+    def _address(self, offset: int) -> str:
+        if "{offset}" in self.url:
+            return self.url.replace("{offset}", str(offset))
         params = {"$limit": self.limit, "$offset": offset}
         if self.order:
             params["$order"] = self.order
-        url = self.url + ("&" if "?" in self.url else "?") + urllib.parse.urlencode(params)
+        return self.url + ("&" if "?" in self.url else "?") + urllib.parse.urlencode(params)
+
+    def _get(self, url: str) -> str:
         with urllib.request.urlopen(url, timeout=self.timeout) as resp:
             return resp.read().decode("utf-8")
 
@@ -82,15 +78,15 @@ class PagedFeedReader(DataSourceReader):
         error = None
         for attempt in range(1, self.attempts + 1):
             try:
-                body = json.loads(self._get(offset, attempt))
+                body = json.loads(self._get(self._address(offset)))
                 if not isinstance(body, list):
-                    raise ValueError("response is not a list of records")
+                    raise ValueError("the body holds no JSON array")
                 return body
-            except (OSError, ValueError) as exc:
+            except (OSError, ValueError, http.client.HTTPException) as exc:
                 error = exc
                 if attempt < self.attempts and self.backoff > 0:
                     time.sleep(self.backoff * 2 ** (attempt - 1))
-        raise RuntimeError(f"failed to fetch the feed at offset {offset}: {error}")
+        raise RuntimeError(f"no usable page at offset {offset} after {self.attempts} attempts: {error}")
 
     def read(self, partition):
         page_no = partition.value
@@ -126,8 +122,9 @@ def fetch_feed(spark: SparkSession, url: str, page_size: int = 1000, max_records
                partitions: int = 8, **options) -> DataFrame:
     """Records of the feed in delivery order: ``ingest_seq`` plus the eleven fields as text.
 
-    Reading is lazy and every action fetches again, so land the result once
-    (``Landing.write``) and read the landing.
+    The feed is read when this is called, each page once, into a fresh folder
+    below the session's work folder; the result reads that folder. An empty feed
+    gives no rows, and a page that fails every attempt raises.
     """
     spark.dataSource.register(PagedFeedSource)
     reader = spark.read.format(SOURCE_NAME).option("url", url).option("page_size", page_size).option(
@@ -136,11 +133,13 @@ def fetch_feed(spark: SparkSession, url: str, page_size: int = 1000, max_records
         reader = reader.option("max_records", max_records)
     for k, v in options.items():
         reader = reader.option(k, v)
-    rows = reader.load()
-    # The feed ends at its first short page; one row per page carries the flag.
-    end = rows.where(F.col("short_page")).agg(F.min("page_no").alias("end"))
-    kept = rows.join(F.broadcast(end), F.col("end").isNull() | (F.col("page_no") <= F.col("end")))
-    kept = kept.where(F.col("ingest_seq").isNotNull())
+    stored = new_work_dir(spark, "pages")
+    reader.load().write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    kept = rows.where(F.col("ingest_seq").isNotNull())
+    end = rows.where("short_page").agg(F.min("page_no")).first()[0]
+    if end is not None:  # the feed ends at its first short page
+        kept = kept.where(F.col("page_no") <= end)
     if max_records is not None:
         kept = kept.where(F.col("ingest_seq") < max_records)
     return kept.select("ingest_seq", *RAW_FIELDS)

@@ -8,9 +8,10 @@ offset. Otherwise records accumulate in page order until a page holds fewer
 than L records, or until ``max_records`` are held (exactly the first
 ``max_records`` are kept). Pages logged after the end are ignored.
 
-The replay is one aggregation per (fetch, offset) and one window per fetch to
-find where it ended; the records of the used pages are then exploded from
-their bodies. Nothing is walked page by page on the driver.
+Every body is parsed once, where it is read, for its length. What follows works
+on those lengths: one aggregation per (fetch, offset) and one window per fetch
+to find where it ended. Only the bodies of pages that a successful fetch used
+are then joined back and exploded. Nothing is walked page by page on the driver.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentstar.schemas import RAW_FIELDS, RAW_SCHEMA
+from incidentstar.session import new_work_dir
 
 MAX_ATTEMPTS = 3
 RECORDS_SCHEMA = T.ArrayType(RAW_SCHEMA)
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def distinct_responses(page_responses: DataFrame) -> DataFrame:
-    """Log rows with the same ``response_id`` are copies of one attempt."""
-    return page_responses.dropDuplicates(["response_id"])
+#: What tells one logged body from another; log rows equal in these are copies of one attempt.
+BODY_KEY = ["fetch_id", "page_offset", "attempt", "body_hash"]
 
 
 def is_json_array(body) -> F.Column:
@@ -37,7 +38,6 @@ def is_json_array(body) -> F.Column:
 
 def scan_json_pages(page_responses: DataFrame) -> DataFrame:
     """Per attempt: whether the body is a JSON array, its length, null keys and numeric officer ids."""
-    pr = distinct_responses(page_responses)
     arr = is_json_array(F.col("body"))
     records = F.from_json(F.col("body"), RECORDS_SCHEMA)
     raw = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
@@ -49,47 +49,51 @@ def scan_json_pages(page_responses: DataFrame) -> DataFrame:
                        .rlike(NUMERIC_VARIANT), F.lit(False)), 1).otherwise(0),
     )
     null_keys = F.size(F.filter(records, lambda r: r["uniqueid"].isNull())).cast("long")
-    return pr.select(
+    facts = page_responses.select(
         "response_id",
         arr.alias("is_array"),
         F.when(arr, F.json_array_length("body").cast("long")).alias("records"),
         F.when(arr, null_keys).alias("null_keys"),
         F.when(arr, numeric).alias("numeric_ids"),
     )
+    return facts.dropDuplicates(["response_id"])  # copies of one attempt
 
 
 def page_attempts(fetch_requests: DataFrame, page_responses: DataFrame) -> DataFrame:
-    """One row per (fetch, page number) with the used body, record count and retries."""
+    """One row per (fetch, page number): the attempt it used, its record count and its retries, but no body."""
     req = fetch_requests.select("fetch_id", F.col("page_limit").alias("limit"), "max_records")
-    pr = distinct_responses(page_responses).join(req, "fetch_id")
-    pr = pr.where(
+    n = F.when(F.col("http_status").between(200, 299), F.json_array_length("body"))
+    attempts = page_responses.where(F.col("attempt").between(1, MAX_ATTEMPTS)).select(
+        "fetch_id", "page_offset", "attempt", F.xxhash64("body").alias("body_hash"), n.cast("long").alias("n")
+    )
+    attempts = attempts.join(req, "fetch_id").where(
         (F.col("page_offset") >= 0) & (F.col("page_offset") % F.col("limit") == 0)
-        & F.col("attempt").between(1, MAX_ATTEMPTS)
     )
-    ok = F.col("http_status").between(200, 299) & is_json_array(F.col("body"))
-    pr = pr.withColumn("ok", F.coalesce(ok, F.lit(False)))
-    per_page = pr.groupBy("fetch_id", "page_offset").agg(
+    per_page = attempts.groupBy("fetch_id", "page_offset").agg(
         F.first("limit").alias("limit"),
         F.first("max_records").alias("max_records"),
-        F.min(F.when(F.col("ok"), F.col("attempt"))).alias("ok_attempt"),
-        F.count_distinct("attempt").alias("tried"),
-        F.min_by(F.col("body"), F.when(F.col("ok"), F.col("attempt"))).alias("body"),
+        F.min(F.when(F.col("n").isNotNull(), F.struct("attempt", "body_hash", "n"))).alias("used"),
+        F.size(F.collect_set("attempt")).alias("tried"),
     )
     return per_page.select(
         "fetch_id",
+        "page_offset",
         (F.col("page_offset") / F.col("limit")).cast("long").alias("page_no"),
         "limit",
         "max_records",
-        F.col("ok_attempt").isNotNull().alias("ok"),
-        F.when(F.col("ok_attempt").isNotNull(), F.col("body")).alias("body"),
-        F.when(F.col("ok_attempt").isNotNull(), F.json_array_length("body")).cast("long").alias("n"),
-        (F.coalesce(F.col("ok_attempt"), F.col("tried")) - 1).cast("long").alias("retries"),
+        F.col("used").isNotNull().alias("ok"),
+        "used.attempt",
+        "used.body_hash",
+        "used.n",
+        (F.coalesce(F.col("used.attempt"), F.col("tried")) - 1).cast("long").alias("retries"),
     )
 
 
 def fetch_pages(fetch_requests: DataFrame, page_responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(pages, outcomes)``: the pages each fetch used, and one outcome row per fetch."""
-    pages = page_attempts(fetch_requests, page_responses)
+    stored = new_work_dir(fetch_requests.sparkSession, "page-attempts")
+    page_attempts(fetch_requests, page_responses).write.parquet(stored)
+    pages = fetch_requests.sparkSession.read.parquet(stored)
     w = Window.partitionBy("fetch_id").orderBy("page_no")
     before = F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     pages = pages.withColumns({"before": before, "expected": F.row_number().over(w) - 1})
@@ -137,19 +141,35 @@ def fetch_pages(fetch_requests: DataFrame, page_responses: DataFrame) -> tuple[D
         F.when(F.col("end_ok") == 0, F.col("end_page") * F.col("limit")).cast("long").alias("failed_offset"),
         F.coalesce("retries", F.lit(0)).cast("long").alias("retries"),
     )
-    good = used.where(F.col("end_ok") == 1).select("fetch_id", "page_no", "before", "max_records", "body")
+    good = used.where(F.col("end_ok") == 1).select(*BODY_KEY, "before", "max_records")
     return good, outcomes
 
 
-def replay_records(pages: DataFrame) -> DataFrame:
-    """The records each successful fetch kept: ``fetch_id``, 0-based ``seq`` and the eleven fields."""
-    rec = pages.select(
+def raw_records(pages: DataFrame, page_responses: DataFrame) -> DataFrame:
+    """The records that each successful fetch kept, as delivered: ``fetch_id``, 0-based ``seq`` and the JSON text."""
+    bodies = page_responses.withColumn("body_hash", F.xxhash64("body")).select(*BODY_KEY, "body")
+    used = bodies.join(pages, BODY_KEY).dropDuplicates(BODY_KEY)
+    rec = used.select(
         "fetch_id", "before", "max_records",
-        F.posexplode(F.from_json("body", RECORDS_SCHEMA)).alias("pos", "r"),
+        F.posexplode(F.from_json("body", T.ArrayType(T.StringType()))).alias("pos", "record"),
     )
     rec = rec.withColumn("seq", (F.col("before") + F.col("pos")).cast("long"))
     rec = rec.where(F.col("max_records").isNull() | (F.col("seq") < F.col("max_records")))
-    return rec.select("fetch_id", "seq", *[F.col("r." + c).alias(c) for c in RAW_FIELDS])
+    return rec.select("fetch_id", "seq", "record")
+
+
+def parse_records(landed: DataFrame) -> DataFrame:
+    """The eleven fields of landed raw records, as text."""
+    parsed = landed.select("fetch_id", "seq", F.from_json("record", RAW_SCHEMA).alias("r"))
+    return parsed.select("fetch_id", "seq", *[F.col("r." + c).alias(c) for c in RAW_FIELDS])
+
+
+def failed_fetches(outcomes: DataFrame) -> DataFrame:
+    """A message for each fetch that failed, with the offset where no attempt gave records."""
+    return outcomes.where("status = 'failed'").select(
+        "fetch_id", "failed_offset",
+        F.format_string("fetch %s stopped: no usable page at offset %s", "fetch_id", "failed_offset").alias("message"),
+    )
 
 
 def fetch_outcomes(fetch_requests: DataFrame, page_responses: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""The parallel paged feed reader over a recorded feed (files, no network)."""
+"""The parallel paged feed reader over a recorded feed (``file:`` addresses, no network)."""
 
+import http.client
 import json
 
 import pytest
 
 from incidentstar.sources.landing import Landing
-from incidentstar.sources.paged_source import fetch_feed
+from incidentstar.sources.paged_source import PagedFeedReader, fetch_feed
 from incidentstar.session import new_work_dir
 
 
@@ -19,14 +20,19 @@ def record_feed(folder, n, page, extra=None):
         if len(body) < page:
             break
         offset += page
+    for past in range(1, 9):  # other partitions ask for pages past the end
+        (folder / f"{offset + past * page}.json").write_text("[]")
     for name, text in (extra or {}).items():
         (folder / name).write_text(text)
     return recs
 
 
+def fetch(spark, folder, page, **options):
+    return fetch_feed(spark, f"file://{folder}/{{offset}}.json", page_size=page, backoff=0, **options)
+
+
 def read(spark, folder, page, cap=None, parts=3):
-    df = fetch_feed(spark, str(folder), page_size=page, max_records=cap, partitions=parts,
-                    transport="files", backoff=0)
+    df = fetch(spark, folder, page, max_records=cap, partitions=parts)
     return [tuple(r) for r in df.orderBy("ingest_seq").collect()]
 
 
@@ -46,14 +52,35 @@ def test_cap_keeps_the_first_records(spark, tmp_path):
     assert read(spark, tmp_path, 10, cap=0) == []
 
 
-def test_retries_then_succeeds(spark, tmp_path):
-    # Deliberately broken bodies for the first two attempts at offset 10.
-    record_feed(tmp_path, 25, 10, {"10.1.json": '{"error": "busy"}', "10.2.json": "[{\"uniqueid\": "})
-    assert [r[0] for r in read(spark, tmp_path, 10)] == list(range(25))
+def test_retries_broken_and_cut_off_pages():
+    reader = PagedFeedReader({"url": "https://example.invalid/feed", "page_size": 10, "backoff": 0})
+    # Made-up answers: an object, a body cut off in its text, then a transfer cut short, then a page.
+    answers = iter(['{"error": "busy"}', '[{"uniqueid": ', http.client.IncompleteRead(b"["), '[{"uniqueid": "U1"}]'])
+    asked = []
+
+    def get(url):
+        asked.append(url)
+        answer = next(answers)
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
+
+    reader._get = get
+    with pytest.raises(RuntimeError, match="offset 10"):
+        reader._page(10)
+    assert reader._page(10) == [{"uniqueid": "U1"}]
+    assert asked == ["https://example.invalid/feed?%24limit=10&%24offset=10"] * 4
+
+
+def test_each_page_is_requested_once(spark, tmp_path):
+    record_feed(tmp_path, 25, 10)
+    rows = fetch(spark, tmp_path, 10)
+    record_feed(tmp_path, 3, 10)  # the feed changes after the fetch
+    assert rows.count() == 25 and rows.count() == 25
 
 
 def test_three_failures_name_the_offset(spark, tmp_path):
-    record_feed(tmp_path, 25, 10, {f"10.{k}.json": '{"error": "down"}' for k in (1, 2, 3)})
+    record_feed(tmp_path, 25, 10, {"10.json": '{"error": "down"}'})
     with pytest.raises(Exception, match="offset 10"):
         read(spark, tmp_path, 10)
 
@@ -68,7 +95,7 @@ def test_pages_past_the_end_are_dropped(spark, tmp_path):
 def test_land_once_and_read_back(spark, tmp_path):
     record_feed(tmp_path, 13, 5)
     landing = Landing(spark, new_work_dir(spark, "fetch"))
-    landing.write(fetch_feed(spark, str(tmp_path), page_size=5, transport="files", backoff=0))
+    landing.write(fetch(spark, tmp_path, 5))
     assert landing.latest().count() == 13
 
 
@@ -83,20 +110,25 @@ def test_refresh_from_feed_audits_success_and_failure(spark, tmp_path):
     record_feed(good, 12, 5)
     store = StarStore(spark, new_work_dir(spark, "live"))
     landing = Landing(spark, new_work_dir(spark, "live-landing"))
-    src = fetch_feed(spark, str(good), page_size=5, transport="files", backoff=0)
+    src = lambda: fetch(spark, good, 5)
     first = refresh_from_feed(spark, src, store, landing, datetime(2026, 8, 1, 6))
     assert (first["status"], first["records_fetched"], first["records_new"]) == ("success", 12, 12)
     again = refresh_from_feed(spark, src, store, landing, datetime(2026, 8, 2, 6))
     assert (again["records_new"], again["records_updated"]) == (0, 12)
     bad = tmp_path / "bad"
     bad.mkdir()
-    record_feed(bad, 12, 5, {f"5.{k}.json": "not json" for k in (1, 2, 3)})
-    failed = refresh_from_feed(spark, fetch_feed(spark, str(bad), page_size=5, transport="files", backoff=0),
-                               store, landing, datetime(2026, 8, 3, 6))
+    record_feed(bad, 12, 5, {"5.json": "not json"})
+    failed = refresh_from_feed(spark, lambda: fetch(spark, bad, 5), store, landing, datetime(2026, 8, 3, 6))
     assert failed["status"] == "failed" and "offset 5" in failed["errors"]
     assert (failed["records_fetched"], failed["records_new"], failed["records_updated"]) == (0, 0, 0)
     assert store.fact().count() == 12
     assert store.update_log().count() == 3
+    none = tmp_path / "none"
+    none.mkdir()
+    record_feed(none, 0, 5)
+    empty = refresh_from_feed(spark, lambda: fetch(spark, none, 5), store, landing, datetime(2026, 8, 4, 6))
+    assert (empty["status"], empty["errors"], empty["records_fetched"]) == ("success", None, 0)
+    assert store.fact().count() == 12
 
 
 def test_load_json_file_twice(spark, tmp_path):
