@@ -4,11 +4,10 @@ Applying each selection as its own filter would scan the view once per
 selection. Instead the view is reduced once to *cells*, the distinct
 combinations of the five filtered columns with their row counts; a selection
 passes or fails whole cells, so rows and level counts per selection are sums
-over passing cells. Distinct incidents are not additive over cells, so each
-incident is summarised by its *signature*, the set of cells its rows fall in;
-an incident passes a selection when any cell of its signature passes. Both
-reductions are bounded by the label domains, not by the number of rows, and
-every step is an equi-join or an aggregation.
+over passing cells. Distinct incidents are not additive over cells. For them a
+cell carries bit masks, one bit for each selection that it passes; the masks of
+an incident's rows are combined by ``or``, and the bits are counted over all
+incidents. Only numbers and the incident's own name are shuffled for that.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from incidentstar.operators.joins import maybe_broadcast
 from incidentstar.plans.filters import FILTERS
+from incidentstar.session import new_work_dir
 
 CELL_COLUMNS = ["incident_year", "force_level", "precinct_name", "race_name", "gender_name"]
 # Selection list column for each filter.
@@ -30,16 +30,15 @@ def cell_key() -> Column:
     return F.concat_ws("\u0001", *parts)
 
 
-def cells(view: DataFrame) -> DataFrame:
-    return view.groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("rows")).withColumn("cell", cell_key())
+def stored(df: DataFrame, prefix: str) -> DataFrame:
+    """``df`` written to the work folder and read back, as its users would each compute it again."""
+    path = new_work_dir(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def signatures(view: DataFrame) -> DataFrame:
-    """``(sig, incidents)``: incidents per distinct set of cells their rows fall in."""
-    per_incident = view.select("incident_num", cell_key().alias("cell")).groupBy("incident_num").agg(
-        F.array_sort(F.collect_set("cell")).alias("sig")
-    )
-    return per_incident.groupBy("sig").agg(F.count(F.lit(1)).alias("incidents"))
+def cells(view: DataFrame) -> DataFrame:
+    return view.groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("rows")).withColumn("cell", cell_key())
 
 
 def selection_pass(view: DataFrame, selections: DataFrame, present: dict[str, bool],
@@ -55,7 +54,9 @@ def selection_pass(view: DataFrame, selections: DataFrame, present: dict[str, bo
     years = sel.where(F.col("lo") <= F.col("hi")).select(
         "selection_id", F.explode(F.sequence(F.col("lo").cast("long"), F.col("hi").cast("long"))).alias("incident_year")
     )
-    c = cells(view)
+    c = stored(cells(view), "cells")
+    # Few rows that each meet many cells: spread them, as the small input would leave all pairs to one task.
+    years = years.repartition(view.sparkSession.sparkContext.defaultParallelism, "selection_id", "incident_year")
     pairs = years.join(maybe_broadcast(c), "incident_year")
     pairs = pairs.join(maybe_broadcast(sel.drop("lo", "hi")), "selection_id")
     ok = F.lit(True)
@@ -68,10 +69,19 @@ def selection_pass(view: DataFrame, selections: DataFrame, present: dict[str, bo
 
 
 def incidents_per_selection(view: DataFrame, passing: DataFrame) -> DataFrame:
-    sigs = signatures(view)
-    sig_cells = sigs.select("sig", F.explode("sig").alias("cell"))
-    hit = passing.select("selection_id", "cell").join(sig_cells, "cell").select("selection_id", "sig").distinct()
-    return hit.join(sigs, "sig").groupBy("selection_id").agg(F.sum("incidents").cast("long").alias("incidents"))
+    """Distinct incidents with a row in any passing cell, for each selection; bit b of word w is selection 64 w + b."""
+    bits = passing.select(
+        "cell", F.expr("floor(selection_id / 64)").alias("word"),
+        F.expr("shiftleft(1L, cast(pmod(selection_id, 64) AS int))").alias("bit"),
+    )
+    words = bits.groupBy("cell", "word").agg(F.bit_or("bit").alias("mask"))
+    masks = stored(words.groupBy("cell").agg(F.collect_list(F.struct("word", "mask")).alias("masks")), "masks")
+    rows = view.select("incident_num", cell_key().alias("cell")).join(maybe_broadcast(masks), "cell")
+    incidents = rows.select("incident_num", F.inline("masks")).groupBy("incident_num", "word").agg(F.bit_or("mask").alias("mask"))
+    alike = incidents.groupBy("word", "mask").agg(F.count(F.lit(1)).alias("incidents"))
+    passed = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("mask", bit) == 1)
+    each = alike.select("word", "incidents", F.explode(passed).alias("bit"))
+    return each.groupBy((F.col("word") * 64 + F.col("bit")).alias("selection_id")).agg(F.sum("incidents").alias("incidents"))
 
 
 def selection_filtered_counts(view, selections, present, bounds) -> DataFrame:
