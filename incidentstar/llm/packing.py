@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,14 +27,37 @@ ROUND_TOKENS = 1_000_000
 STEP_TOKENS = 65_536
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of white space in a row from which on a run is cut out by ``encode_text``: matching a million exhausts the pattern's stack.
+LONG_SPACE = 100_000
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_RUN = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}")
 
 
-@lru_cache(2)
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+@lru_cache(4)
+def load_encoding(ranks_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """A byte-level vocabulary from a file of base64 tokens and their ids."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode_text(text: str, ranks_file: str) -> list[int]:
+    """Token ids of a whole text, with white space of any length.
+
+    The split pattern takes a run of white space as one piece, but leaves its
+    last character to a word that follows. Long runs are cut out in the same way
+    and encoded without the pattern.
+    """
+    encode = load_encoding(ranks_file).encode_ordinary
+    if len(text) < LONG_SPACE:
+        return encode(text)
+    found, at = [], 0
+    for run in _LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += encode(text[at : run.start()])
+        found += load_encoding(ranks_file, "(?s).+").encode_ordinary(text[run.start() : end])
+        at = end
+    return found + encode(text[at:])
 
 
 def pack_round(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[list[tuple[int, int, int]]]:
@@ -112,7 +136,6 @@ def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, tiers: tup
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, step long"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(ranks_file).encode_ordinary
         sequence = step = TaskContext.get().partitionId() << 36
         ids: list[int | None] = []
         tokens: list[np.ndarray] = []
@@ -135,7 +158,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, tiers: tup
 
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = encode(text.as_py() or "")
+                found = encode_text(text.as_py() or "", ranks_file)
                 found.append(end_id)
                 ids.append(name)
                 tokens.append(np.array(found, "<u4"))

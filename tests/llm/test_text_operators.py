@@ -214,6 +214,20 @@ def test_packing(docs, rows, nothing):
     assert packing.pack_documents(nothing, f"{folder}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_packing_of_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    own = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    long = " " * 1_000_000
+    texts = [f"one{long}two{long}", f"{long}\n.", "\u3000\t" * 60_000 + "x" * 200_000, "a word"]
+    for text in texts:
+        assert packing.encode_text(text, f"{folder}/byte_bpe_50k.tiktoken") == own.encode(text, add_special_tokens=False).ids
+    frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts[1:])], "doc_id long, text string")
+    packed = packing.pack_documents(frame, f"{folder}/byte_bpe_50k.tiktoken").groupBy("doc_id").agg(F.sum("length").alias("n"))
+    assert {r.doc_id: r.n for r in packed.collect()} == {k: len(own.encode(t, add_special_tokens=False).ids) + 1 for k, t in enumerate(texts[1:])}
+
+
 def test_pages(spark):
     model = page_text.PageModel().train([page_text.page_blocks(p) for p in labelled_pages()])
     unseen = [page_text.page_blocks(p) for p in labelled_pages(100, seed=99)]
