@@ -11,7 +11,7 @@ import heapq
 import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ ROUND_TOKENS = 1_000_000
 STEP_TOKENS = 65_536
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks the end of a text inside a text; its id comes after those of the vocabulary.
+END_OF_TEXT = "<|endoftext|>"
 #: Characters of white space in a row from which on a run is cut out by ``encode_text``: matching a million exhausts the pattern's stack.
 LONG_SPACE = 100_000
 _SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -38,22 +40,23 @@ def load_encoding(ranks_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Enc
     """A byte-level vocabulary from a file of base64 tokens and their ids."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 def encode_text(text: str, ranks_file: str) -> list[int]:
-    """Token ids of a whole text, with white space of any length.
+    """Token ids of a whole text, with white space of any length; ``END_OF_TEXT`` is one token.
 
     The split pattern takes a run of white space as one piece, but leaves its
     last character to a word that follows. Long runs are cut out in the same way
     and encoded without the pattern.
     """
-    encode = load_encoding(ranks_file).encode_ordinary
+    encode = partial(load_encoding(ranks_file).encode, allowed_special="all")
     if len(text) < LONG_SPACE:
         return encode(text)
     found, at = [], 0
     for run in _LONG_RUN.finditer(text):
-        end = run.end() - (run.end() < len(text))
+        last = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() - (not last)
         found += encode(text[at : run.start()])
         found += load_encoding(ranks_file, "(?s).+").encode_ordinary(text[run.start() : end])
         at = end

@@ -202,7 +202,6 @@ def test_packing(docs, rows, nothing):
 
     folder = os.environ["TOKENIZER_DIR"]
     own = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    own.encode_special_tokens = True
     pieces = packing.pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken").toPandas()
     want = Counter(tuple([*own.encode(t or "", add_special_tokens=False).ids, 1]) for i, t, _ in rows if i != 2005)
     once = pieces[pieces["doc_id"] != 2005].sort_values("start")
@@ -228,6 +227,15 @@ def test_packing_of_very_long_white_space(spark):
     assert {r.doc_id: r.n for r in packed.collect()} == {k: len(own.encode(t, add_special_tokens=False).ids) + 1 for k, t in enumerate(texts[1:])}
 
 
+def test_packing_of_end_marks():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    own = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in ("one<|endoftext|> two", "<|endoftext|><|endoftext|>", "one  <|endoftext|>  two <|endoftext", " " * 1_000_000 + "<|endoftext|> x"):
+        assert packing.encode_text(text, f"{folder}/byte_bpe_50k.tiktoken") == own.encode(text, add_special_tokens=False).ids
+
+
 def test_pages(spark):
     model = page_text.PageModel().train([page_text.page_blocks(p) for p in labelled_pages()])
     unseen = [page_text.page_blocks(p) for p in labelled_pages(100, seed=99)]
