@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from incidentstar.llm.components import connected, saved
 from incidentstar.llm.textarrays import Texts, inside_one_text, mix, ngram_hashes, slices
@@ -313,19 +314,8 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return dealt.mapInArrow(compare, schema)
 
 
-def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group the documents of ``docs`` (doc_id, text) whose shingle sets are alike.
-
-    A document's set holds its distinct runs of ``shingle_words`` words (A-Z in
-    lower case); fewer words are one shingle. Two documents link when their
-    common shingles are at least ``percent`` % of all shingles of the two.
-
-    Returns a row for each row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable by links) and n_links (documents it links to, all
-    copies counted). A null text or one without words has no shingles and no
-    links. Rows that repeat an id are documents of their own; a null id is never
-    a component's id unless all its members have none. Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The columns of ``near_copies``, each row's node, and stays: whether it has the node and id that stand for its component."""
     every = saved(_shared_shingles(docs, shingle_words))
     alike = every.where(F.col("n_shingles") > 0).where(100 * F.col("shared") >= percent * F.col("n_shingles"))
     nodes = saved(alike.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
@@ -348,26 +338,64 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     joined = connected(links.select(F.lit(0).alias("graph"), F.col("node").alias("a"), F.col("hub").alias("b"))).select("node", "component")
     known = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = known.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("least"))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
-    known = known.join(least, "component").join(counted, "node", "left").select("node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = known.join(least, "component").join(counted, "node", "left").select("node", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return every.join(known, "node", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n_shingles") > 0, F.coalesce("least.doc_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "node",
+        (F.col("least").isNull() | (F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("node") == F.col("least.node")))).alias("stays"),
     )
 
 
+def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group the documents of ``docs`` (doc_id, text) whose shingle sets are alike.
+
+    A document's set holds its distinct runs of ``shingle_words`` words (A-Z in
+    lower case); fewer words are one shingle. Two documents link when their
+    common shingles are at least ``percent`` % of all shingles of the two.
+
+    Returns a row for each row of ``docs``: doc_id, n_shingles, component_id (the
+    smallest doc_id reachable by links) and n_links (documents it links to, all
+    copies counted). A null text or one without words has no shingles and no
+    links. Rows that repeat an id are documents of their own; a null id is never
+    a component's id unless all its members have none. Other columns are ignored.
+    """
+    return _grouped(docs, shingle_words, percent).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def _with_node(docs: DataFrame, size: int) -> DataFrame:
+    """``docs`` with the column _node, the fingerprint of each text's set."""
+    names, at = docs.columns, docs.columns.index("text")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = b"".join(_fingerprints(*shingle_sets(texts, size)).tobytes() for _, texts in slices(batch.column(at), lower=True))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([nodes[16 * k : 16 * k + 16] for k in range(len(batch))], pa.binary())], names=[*names, "_node"])
+
+    return docs.mapInArrow(add, StructType([*docs.schema, StructField("_node", BinaryType())]))
+
+
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents whose component (see ``near_copies``) has one with a smaller id.
+    """``docs`` with one row of each component (see ``near_copies``): one with the smallest id, or without an id if none has one.
 
-    Of rows that repeat an id and its text, one stays; rows without an id all stay.
+    Rows without words are no copies of others, so all stay, but of those that
+    repeat an id and its text, one. Only texts whose id is null or repeated are
+    told apart by their shingles; for the others the id is enough.
     """
-    groups = saved(near_copies(docs, shingle_words, percent).select("doc_id", "component_id"))
+    groups = saved(_grouped(docs, shingle_words, percent).select("doc_id", "node", "stays"))
     small = lambda ids: F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    first = docs.join(small(copies), "doc_id", "left_anti")
-    repeated = small(repeated)
-    return first.join(repeated, "doc_id", "left_anti").unionByName(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    repeated = small(saved(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")))
+    copies = groups.where("NOT stays AND doc_id IS NOT NULL").select("doc_id")
+    wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    clear = docs.join(small(copies.union(repeated).distinct()), "doc_id", "left_anti").where(F.col("doc_id").isNotNull() | wordless)
+
+    rows = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull() & ~wordless))
+    chosen = groups.where("stays").join(repeated, "doc_id", "left_semi").select("doc_id", "node").union(groups.where("stays AND doc_id IS NULL").select("doc_id", "node"))
+    chosen = small(chosen.distinct().toDF("_chosen_id", "_chosen_node"))
+    rows = _with_node(rows, shingle_words).join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_node") == F.col("_chosen_node")), "left_semi")
+    one = rows.withColumn("_wordless", F.when(wordless, F.col("text"))).dropDuplicates(["doc_id", "_node", "_wordless"])
+    return clear.select(*docs.columns).unionByName(one.select(*docs.columns))

@@ -86,6 +86,15 @@ def test_one_of_each_group(docs):
     assert ids.count(2005) == 1 and {2000, 2001, 2003} <= set(ids)
 
 
+def test_one_of_each_group_tells_rows_of_an_id_apart(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (prose(rng, 80) for _ in range(5))
+    table = [(1, a), (5, a), (5, b), (7, c), (7, c + " more"), (8, d), (None, d), (None, e), (None, e), (None, ""), (None, ""), (9, ""), (9, ""), (9, None), (10, "")]
+    frame = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+    kept = Counter((r.doc_id, r.text and r.text.removesuffix(" more")) for r in jaccard_join.one_of_each_group(frame).collect())
+    assert kept == Counter([(1, a), (5, b), (7, c), (8, d), (None, e), (None, ""), (None, ""), (9, ""), (9, None), (10, "")])
+
+
 def test_repetition(docs, rows, nothing):
     got = {(r.doc_id, r.n_words): r for r in repetition.repetition_rules(docs).collect()}
     for i, text, _ in rows:
