@@ -154,7 +154,8 @@ def _shared_shingles(docs: DataFrame, size: int) -> DataFrame:
 def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """node and shingles (sorted, 8 bytes each) of the documents whose ids are ``wanted``, once for each set."""
     ids = wanted.select("doc_id").distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    known, every = ids.agg(F.count("doc_id"), F.count("*")).first()
+    ids = F.broadcast(ids) if every <= BROADCAST_IDS else ids
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,8 +165,10 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 parts = [raw[8 * a : 8 * b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array([nodes[16 * k : 16 * k + 16] for k in range(len(parts))], pa.binary()), pa.array(parts, pa.binary())], names=["node", "shingles"])
 
-    found = docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(sets, "node binary, shingles binary")
-    return found.dropDuplicates(["node"])
+    found = docs.join(ids, "doc_id", "left_semi").select("text")
+    if every > known:  # a join never finds a null id
+        found = found.union(docs.where("doc_id IS NULL").select("text"))
+    return found.mapInArrow(sets, "node binary, shingles binary").dropDuplicates(["node"])
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:

@@ -79,6 +79,14 @@ def test_near_copies(docs, rows, nothing, monkeypatch, size, percent, block):
     assert jaccard_join.near_copies(nothing, size, percent).count() == 0
 
 
+def test_near_copies_through_a_text_without_id(spark):
+    words = prose(random.Random(7), 60).split(" ")
+    texts = [(1, words[:54]), (None, words[:57]), (2, words)]  # the first and the last are linked only through the other
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in texts], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id, r.n_links) for r in jaccard_join.near_copies(frame, 3, 94).collect()}
+    assert got == {(1, 1, 1), (None, 1, 2), (2, 1, 1)}
+
+
 def test_one_of_each_group(docs):
     kept = jaccard_join.one_of_each_group(docs)
     assert kept.columns == docs.columns
@@ -89,7 +97,7 @@ def test_one_of_each_group(docs):
 def test_one_of_each_group_tells_rows_of_an_id_apart(spark):
     rng = random.Random(6)
     a, b, c, d, e = (prose(rng, 80) for _ in range(5))
-    table = [(1, a), (5, a), (5, b), (7, c), (7, c + " more"), (8, d), (None, d), (None, e), (None, e), (None, ""), (None, ""), (9, ""), (9, ""), (9, None), (10, "")]
+    table = [(1, a), (5, a), (5, b), (7, c), (7, c + " more"), (8, d), (None, d), (None, e), (None, e + " more"), (None, ""), (None, ""), (9, ""), (9, ""), (9, None), (10, "")]
     frame = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
     kept = Counter((r.doc_id, r.text and r.text.removesuffix(" more")) for r in jaccard_join.one_of_each_group(frame).collect())
     assert kept == Counter([(1, a), (5, b), (7, c), (8, d), (None, e), (None, ""), (None, ""), (9, ""), (9, None), (10, "")])
