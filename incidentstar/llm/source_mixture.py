@@ -19,8 +19,8 @@ from incidentstar.llm.components import saved
 from incidentstar.operators.joins import maybe_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Rank buckets of a source; only one of them is ordered document by document.
-BUCKETS = 4096
+#: Rank buckets for each unit of the odds' logarithm; only one bucket of a source is ordered document by document.
+BUCKETS = 256
 
 
 def _targets(sizes: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
@@ -50,6 +50,11 @@ def _draw(most: int) -> tuple[Column, Column]:
     return whole, F.struct(((chance / (1 - chance)) / (part / (1 - part))).alias("odds"), F.col("draw").alias("draw"))
 
 
+def _bucket(rank: Column) -> Column:
+    """The bucket of a rank. Logarithms spread alike for any odds of inclusion, so that no bucket has over a thousandth of equally likely documents."""
+    return F.floor(F.log(rank["odds"]) * BUCKETS)
+
+
 def _described(docs: DataFrame, weight: str | None, seed: int) -> DataFrame:
     weight = F.lit(1.0) if weight is None else F.greatest(F.coalesce(F.col(weight).cast("double"), F.lit(0.0)), F.lit(0.0))
     return docs.select("*", F.struct(weight.alias("weight"), F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw")).alias("_own"))
@@ -65,7 +70,7 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: in
 
     whole, rank = _draw(most)
     ranked = _with_plan(sized, plan).select("source", "target", "size", whole.alias("whole"), rank.alias("rank"))
-    ranked = ranked.withColumn("bucket", F.floor(F.col("rank.odds") / (1 + F.col("rank.odds")) * BUCKETS))
+    ranked = ranked.withColumn("bucket", _bucket(F.col("rank")))
     sums = ranked.groupBy("source", "bucket").agg(F.first("target").alias("target"), F.sum("size").alias("words"), F.sum(F.col("size") * F.col("whole")).alias("certain"))
     each = Window.partitionBy("source")
     sums = sums.withColumn("open", F.col("target") - F.sum("certain").over(each)).withColumn("before", F.sum("words").over(each.orderBy("bucket")) - F.col("words"))
@@ -92,7 +97,7 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _copies(most: int) -> Column:
     whole, rank = _draw(most)
-    bucket = F.floor(rank["odds"] / (1 + rank["odds"]) * BUCKETS)
+    bucket = _bucket(rank)
     drawn = (bucket < F.col("cut_bucket")) | ((bucket == F.col("cut_bucket")) & (rank <= F.col("cut"))) | (rank == F.col("last"))
     return F.least(F.lit(most), whole + F.coalesce(drawn, F.lit(False)).cast("int")).cast("int")
 

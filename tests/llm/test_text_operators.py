@@ -203,6 +203,13 @@ def test_mixture(spark, nothing):
     assert source_mixture.mix_sources(nothing).count() == 0
 
 
+@pytest.mark.parametrize("target", [3.0, 2.5, 1 - 1e-16])
+def test_mixture_orders_a_small_part_of_a_source(spark, target):
+    sized = spark.range(20_000).select(F.xxhash64("id").alias("draw"), F.lit(1.0).alias("source_size"), F.lit(target).alias("target"), F.lit(1.0).alias("weight"), F.lit(1.0).alias("mean_weight"))
+    rank = source_mixture._draw(3)[1]
+    assert sized.groupBy(source_mixture._bucket(rank)).count().agg(F.max("count")).first()[0] < 100
+
+
 def test_conversations(spark, monkeypatch):
     monkeypatch.setattr(snapshots, "PART_TURNS", 2)
     logs = {1: "abc", 2: "ab", 3: "abcde", 4: "x", 5: "x", 6: "abd", 7: "b"}
