@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentstar.llm.alignment import alignment_report
 from incidentstar.llm.context_tree import score_texts
+from incidentstar.llm.hash_tree import even_tree, grown, place_documents, shard_of
 from incidentstar.llm.jaccard_join import near_copies
 from incidentstar.llm.packing import pack_documents
 from incidentstar.llm.page_text import extract_text
@@ -28,6 +30,11 @@ def ranks_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def pieces_file(folder: str | None = None) -> str:
+    """The subword model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def in_fold(fold: int) -> Column:
     """Whether a document is in one of five folds, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == fold, F.lit(False))
@@ -87,3 +94,15 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in sequences of up to 2048 tokens, with a checksum of their token ids."""
     return with_checksums(pack_documents(table(spark, folder, "documents"), ranks_file()))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its linked ids are."""
+    return alignment_report(table(spark, folder, "documents"), ranks_file(), pieces_file())
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Shard and slot of every document, by its id, and its shard if there were one more."""
+    tree = even_tree(shards)
+    placed = place_documents(table(spark, folder, "documents").select("doc_id", "text"), tree).select("row.doc_id", "size", "text_crc32", "shard", "slot")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id"), grown(tree)).alias("grown_shard"))

@@ -43,19 +43,20 @@ def load_encoding(ranks_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Enc
     return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
-def encode_text(text: str, ranks_file: str) -> list[int]:
-    """Token ids of a whole text, with white space of any length; ``END_OF_TEXT`` is one token.
+def encode_text(text: str, ranks_file: str, special: bool = True) -> list[int]:
+    """Token ids of a whole text, with white space of any length; ``END_OF_TEXT`` is one token, or plain text without ``special``.
 
     The split pattern takes a run of white space as one piece, but leaves its
     last character to a word that follows. Long runs are cut out in the same way
     and encoded without the pattern.
     """
-    encode = partial(load_encoding(ranks_file).encode, allowed_special="all")
+    encoding = load_encoding(ranks_file)
+    encode = partial(encoding.encode, allowed_special="all") if special else encoding.encode_ordinary
     if len(text) < LONG_SPACE:
         return encode(text)
     found, at = [], 0
     for run in _LONG_RUN.finditer(text):
-        last = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        last = run.end() == len(text) or (special and text.startswith(END_OF_TEXT, run.end()))
         end = run.end() - (not last)
         found += encode(text[at : run.start()])
         found += load_encoding(ranks_file, "(?s).+").encode_ordinary(text[run.start() : end])
