@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentstar.operators.dims import DIMENSIONS
+from incidentstar.operators.dims import DIMENSIONS, label_expressions
 
 
 class ConstraintError(ValueError):
@@ -71,6 +74,34 @@ def check_constraints(fact: DataFrame, dims: DataFrame) -> DataFrame:
 
 def assert_constraints(fact: DataFrame, dims: DataFrame) -> None:
     """Raise ``ConstraintError`` naming every broken rule."""
-    bad = [(r["rule"], r["violations"]) for r in check_constraints(fact, dims).collect() if r["violations"]]
+    _raise_for({r["rule"]: r["violations"] for r in check_constraints(fact, dims).collect()})
+
+
+def _raise_for(violations: dict[str, int | None]) -> None:
+    bad = [(rule, n) for rule, n in violations.items() if n]
     if bad:
         raise ConstraintError(f"star breaks integrity rules: {bad}")
+
+
+def unresolved_labels() -> Column:
+    """Whether a record has a label without a dimension key, after its keys were looked up."""
+    labels = label_expressions()
+    return reduce(or_, (labels[d.table].isNotNull() & F.col(d.fact_key).isNull() for d in DIMENSIONS))
+
+
+def assert_batch(rows: DataFrame, unresolved: int) -> None:
+    """The rules that a batch of fact rows can break: unique keys, required columns, foreign keys.
+
+    A fact that keeps the rules still keeps them with the batch, whose rows
+    replace those of the same keys. So a load checks its own rows only.
+    """
+    required_null = reduce(or_, (F.col(c).isNull() for c in REQUIRED_FACT_COLUMNS))
+    found = rows.agg((F.count(F.lit(1)) - F.count_distinct("uniqueid")).alias("fact_key_unique"), F.count_if(required_null).alias("fact_required_not_null")).first().asDict()
+    _raise_for(found | {"fk_label": unresolved})
+
+
+def assert_dimensions(dims: DataFrame) -> None:
+    """Keys and names of each dimension are unique, and no name is null."""
+    each = dims.groupBy("dim").agg((F.count(F.lit(1)) - F.count_distinct("dim_key")).alias("k"), (F.count(F.lit(1)) - F.count_distinct("name")).alias("n"), F.count_if(F.col("name").isNull()).alias("z"))
+    found = each.agg(F.sum("k").alias("dim_key_unique"), F.sum("n").alias("dim_name_unique"), F.sum("z").alias("dim_name_not_null")).first().asDict()
+    _raise_for(found)

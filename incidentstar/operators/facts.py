@@ -43,59 +43,29 @@ def resolve_foreign_keys(
 
 
 def project_fact(resolved: DataFrame, created_at: str = "created_at", updated_at: str = "updated_at",
-                 missing_text: str = MISSING_TEXT) -> DataFrame:
-    """The stored fact columns; required text columns become ``missing_text`` when null."""
+                 missing_text: str = MISSING_TEXT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The stored fact columns; required text columns become ``missing_text`` when null. ``extra`` columns follow."""
     required = {c: F.coalesce(F.col(c), F.lit(missing_text)) for c in ("incident_num", "officer_id", "subject_id")}
-    cols = []
-    for field in FACT_SCHEMA.fields:
-        name = field.name
-        if name in required:
-            expr = required[name]
-        elif name == "created_at":
-            expr = F.col(created_at)
-        elif name == "updated_at":
-            expr = F.col(updated_at)
-        else:
-            expr = F.col(name)
-        cols.append(expr.cast(field.dataType).alias(name))
-    return resolved.select(*cols)
+    renamed = {"created_at": F.col(created_at), "updated_at": F.col(updated_at)}
+    cols = [(required | renamed).get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]
+    return resolved.select(*cols, *extra)
 
 
-def upsert(old_fact: DataFrame, batch: DataFrame, run_ts=None, batch_keys_bytes: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge ``batch`` (fact-shaped rows) into ``old_fact``.
+def matched_rows(old_fact: DataFrame, batch: DataFrame, batch_keys_bytes: int | None = None) -> DataFrame:
+    """``uniqueid``, ``created_at`` and ``type_id`` of the stored rows whose keys are in ``batch``.
 
-    With ``run_ts`` the batch is one run: new keys get it as ``created_at``
-    and every batch row gets it as ``updated_at``. Without it the batch carries
-    its own ``created_at``/``updated_at`` (a backlog of runs), and a matched key
-    still keeps its old ``created_at``.
-
-    Returns ``(new_fact, matched)`` where ``matched`` holds ``uniqueid``,
-    ``created_at`` and the old ``type_id`` of the keys that already existed.
-    The batch keys are the small side of both joins (broadcast when their
-    measured size allows), so the old fact is scanned but never shuffled.
+    The batch keys are the small side (broadcast when their measured size
+    allows), so the old fact is scanned for three columns but never shuffled.
     """
-    keys = batch.select("uniqueid")
-    small_keys = maybe_broadcast(keys, batch_keys_bytes)
-    matched = old_fact.select("uniqueid", "created_at", F.col("type_id").alias("old_type_id")).join(
-        small_keys, "uniqueid", "left_semi"
-    )
-    kept = old_fact.join(small_keys, "uniqueid", "left_anti")
-    if run_ts is not None:
-        ts = F.lit(run_ts).cast("timestamp")
-        batch = batch.withColumn("created_at", ts).withColumn("updated_at", ts)
-    fresh = batch.join(
-        matched.select("uniqueid", F.col("created_at").alias("_old_created"), "old_type_id"), "uniqueid", "left"
-    ).withColumn("created_at", F.coalesce(F.col("_old_created"), F.col("created_at")))
-    return kept.select(*FACT_FIELDS).unionByName(fresh.select(*FACT_FIELDS)), matched
+    keys = maybe_broadcast(batch.select("uniqueid"), batch_keys_bytes)
+    return old_fact.select("uniqueid", "created_at", "type_id").join(keys, "uniqueid", "left_semi")
 
 
-def load_counts(batch: DataFrame, matched: DataFrame, type_levels: DataFrame):
-    """``total``, ``updated`` and, for levels 1 to 3, ``d1``..``d3``: the change in fact rows at that level.
+def upsert_rows(batch: DataFrame, matched: DataFrame) -> DataFrame:
+    """``batch`` (fact-shaped rows) as it goes into the fact: known keys keep their ``created_at``.
 
-    ``matched`` is what ``upsert`` returned, ``type_levels`` has ``type_id`` and ``force_level``.
+    Adds ``known`` and ``old_type_id``, the type of the row that is replaced.
     """
-    old = matched.select("uniqueid", "old_type_id", F.lit(True).alias("_known"))
-    old = old.join(type_levels.select(F.col("type_id").alias("old_type_id"), F.col("force_level").alias("_old_level")), "old_type_id", "left")
-    rows = batch.select("uniqueid", "type_id").join(old, "uniqueid", "left").join(type_levels, "type_id", "left")
-    change = lambda k: F.count_if(F.col("force_level") == k) - F.count_if(F.col("_old_level") == k)
-    return rows.agg(F.count(F.lit(1)).alias("total"), F.count_if("_known").alias("updated"), *(change(k).alias(f"d{k}") for k in (1, 2, 3))).first()
+    old = matched.select("uniqueid", F.col("created_at").alias("_old_created"), F.col("type_id").alias("old_type_id"), F.lit(True).alias("known"))
+    rows = batch.join(old, "uniqueid", "left").withColumn("created_at", F.coalesce("_old_created", "created_at"))
+    return rows.withColumn("known", F.coalesce("known", F.lit(False))).drop("_old_created")

@@ -7,13 +7,18 @@ key fails a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from incidentstar.functions.timeparse import parse_wall_clock
 from incidentstar.operators.clean import EXPECTED_GENDERS, gender_label
 
 
+log = logging.getLogger(__name__)
+
+
 class NullKeyError(ValueError):
     """A batch holds rows without a natural key; nothing of it may be written."""
 
@@ -80,3 +85,35 @@ def quality_report(feed: DataFrame, key: str = "uniqueid") -> DataFrame:
         "unparsed_times",
         F.when(F.col("null_keys") > 0, "failed").otherwise("ok").alias("status"),
     )
+
+
+class LoadWarnings:
+    """Duplicate keys and unexpected genders of a batch, counted by the pass that cleans it.
+
+    ``delivered`` and ``cleaned`` pass a DataFrame through and note what flows
+    by, so no extra scan is needed. After an action has run, ``report`` logs a
+    warning for each kind found and returns the warnings.
+    """
+
+    def __init__(self, batch: str):
+        self.batch = batch
+        self._before, self._after = Observation(), Observation()
+
+    def delivered(self, feed: DataFrame) -> DataFrame:
+        gender = gender_label(F.col("subject_gender"))
+        unexpected = F.when(gender.isNotNull() & ~gender.isin(EXPECTED_GENDERS), gender)
+        return feed.observe(self._before, F.count(F.lit(1)).alias("rows"), F.count(unexpected).alias("unexpected"),
+                            F.min(unexpected).alias("lowest"), F.max(unexpected).alias("highest"))
+
+    def cleaned(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._after, F.count(F.lit(1)).alias("rows"))
+
+    def report(self) -> list[str]:
+        before, found = self._before.get, []
+        if copies := before["rows"] - self._after.get["rows"]:
+            found.append(f"{self.batch}: {copies} rows repeat the key of an earlier one and are left out")
+        if before["unexpected"]:
+            found.append(f"{self.batch}: {before['unexpected']} rows have an unexpected gender, from {before['lowest']!r} to {before['highest']!r}")
+        for message in found:
+            log.warning("%s", message)
+        return found

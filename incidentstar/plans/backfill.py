@@ -15,17 +15,19 @@ not at all. On an empty store this is the initial backfill.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentstar.operators.clean import dedup_keep_first, standardise
 from incidentstar.operators.constraints import assert_constraints
 from incidentstar.operators.dims import dimension_table, extend_dimensions, label_candidates
-from incidentstar.operators.facts import project_fact, resolve_foreign_keys, upsert
+from incidentstar.operators.facts import matched_rows, project_fact, resolve_foreign_keys, upsert_rows
 from incidentstar.operators.joins import estimate_bytes, maybe_broadcast
 from incidentstar.operators.quality import run_status
 from incidentstar.plans.refresh import _failed_record, dimension_bytes
-from incidentstar.plans.store import WRITE_OPTIONS, Head, StarStore, write_dimensions, write_fact
+from incidentstar.plans.store import MERGE_LOADS, MERGE_SHARE, WRITE_OPTIONS, Head, StarStore
 
 
 def latest_per_key(cleaned: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def catch_up(spark: SparkSession, feed: DataFrame, store: StarStore, verify: boo
         for r in feed.where(F.col("run_no").isin([r for r, _ in status]))
         .groupBy("run_no").agg(F.min("landed_at").alias("landed_at")).collect()
     }
-    head = store.head()
+    head = Head.of(commits)
     records = []
     if pending_ok:
         staged = store.checkpoint_path("backlog")
@@ -128,41 +130,42 @@ def catch_up(spark: SparkSession, feed: DataFrame, store: StarStore, verify: boo
         ).partitionBy("run_no").parquet(staged)
         cleaned = spark.read.parquet(staged)
 
-        version = (head.version + 1) if head else 1
-        path = store.new_version_path(version)
+        version = head.version + 1 if head else 1
+        load = store.new_load(version)
         dims = extend_dimensions(store.dimensions(head) if head else None, label_candidates(cleaned))
-        dims = write_dimensions(dims, path)
-        dim_bytes = dimension_bytes(dims)
+        dims = store.write_dimensions(dims, load)
+        new = replace(head, version=version, dims_load=load) if head else Head(version, load)
+        new.dim_bytes = dimension_bytes(dims)
 
         latest = latest_per_key(cleaned)
-        batch = project_fact(resolve_foreign_keys(latest, dims, dim_bytes))
-        matched_levels = None
+        batch = project_fact(resolve_foreign_keys(latest, dims, new.dim_bytes))
         if head is None:
-            new_fact = batch
+            figures = run_figures(cleaned, latest)
+            new.years = store.write_years(batch, load, max((f["fact_rows"] for f in figures.values()), default=0))
         else:
-            new_fact, matched = upsert(store.fact(head), batch, None, estimate_bytes(latest.select("uniqueid")))
-            types = maybe_broadcast(
-                dimension_table(dims, "incident_types").select(F.col("type_id").alias("old_type_id"),
-                                                              F.col("force_level").alias("old_level")),
-                dim_bytes.get("incident_types"),
-            )
-            matched_levels = matched.join(types, "old_type_id", "left").select("uniqueid", "old_level")
-        figures = run_figures(cleaned, latest, matched_levels, head)
-        final_rows = max((f["fact_rows"] for f in figures.values()), default=0)
-        write_fact(new_fact, f"{path}/incidents", final_rows, relayout=head is None)
+            keys_bytes = estimate_bytes(latest.select("uniqueid"))
+            matched = matched_rows(store.fact(head), latest, keys_bytes)
+            types = dimension_table(dims, "incident_types").select("type_id", F.col("force_level").alias("old_level"))
+            levels = matched.join(maybe_broadcast(types, new.dim_bytes.get("incident_types")), "type_id", "left")
+            figures = run_figures(cleaned, latest, levels.select("uniqueid", "old_level"), head)
+            store.write_recent(upsert_rows(batch, matched), load)
+            new.recent = [*new.recent, load]
+            new.recent_rows += sum(f["records_fetched"] for f in figures.values())
+            new.recent_key_bytes += keys_bytes
+            if new.recent_rows * MERGE_SHARE > new.fact_rows or len(new.recent) > MERGE_LOADS:
+                new = store.merge_recent(new)
         if verify:
-            written = Head(version, path, final_rows, (0, 0, 0), dim_bytes)
-            assert_constraints(store.fact(written), store.dimensions(written))
+            assert_constraints(store.fact(new), dims)
     for run_no, nulls in status:
         log_id += 1
         commit_id += 1
         if nulls > 0:
             records.append(_failed_record(run_no, stamps[run_no], nulls, log_id, commit_id))
             continue
-        rec = dict(figures[run_no])
+        rec = new.fields() | figures[run_no]
         rec.update(
             commit_id=commit_id, kind="refresh", log_id=log_id, run_no=run_no, run_timestamp=stamps[run_no],
-            errors=None, status="success", version=version, version_path=path, dim_bytes=dim_bytes,
+            errors=None, status="success",
         )
         records.append(rec)
     store.append_commits(records)

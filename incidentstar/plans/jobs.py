@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +47,23 @@ CLEAN_ALL_FIELDS = [
 
 log = logging.getLogger(__name__)
 _lock = threading.Lock()
-_stars: dict[tuple[str, str], str] = {}
+_stars: dict[tuple, str] = {}
 
 
 def feed(spark: SparkSession, tables: str) -> DataFrame:
     return S.read_feed(spark, tables)
 
 
+def feed_key(spark: SparkSession, tables: str) -> tuple:
+    """Names this session and the feed's files with their times and sizes, so that a changed feed gets a new star."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(S.table_path(tables, S.FEED_TABLE))
+    found = files.agg(F.count(F.lit(1)), F.max("modificationTime"), F.sum("length")).first()
+    return (spark.sparkContext.applicationId, tables, *found)
+
+
 def star(spark: SparkSession, tables: str) -> StarStore:
-    """The star after every landed run, built once per session and input folder."""
-    key = (str(spark.sparkContext.applicationId), tables)
+    """The star after every landed run, built once per session and state of the feed."""
+    key = feed_key(spark, tables)
     with _lock:
         root = _stars.get(key)
         if root is None:
@@ -142,11 +150,23 @@ def dedup_keep_first(spark, tables):
     return kept.select("run_no", "uniqueid", "ingest_seq", (F.col("n") - 1).alias("removed"))
 
 
-def clean_all(spark, tables):
-    """The cleaned record set the loader receives, per run (failed runs yield nothing)."""
+def _cleaned(spark, tables):
     f = feed(spark, tables)
     ok = [r for r, n in Q.run_status(f) if n == 0]
-    return C.clean_records(f, ok).select(*CLEAN_ALL_FIELDS)
+    return f.where(F.col("run_no").isin(ok))
+
+
+def clean_all(spark, tables):
+    """The cleaned record set the loader receives, per run (failed runs yield nothing).
+
+    The records are stored as they are cleaned, and duplicate keys and unexpected
+    genders seen by that pass are logged as warnings.
+    """
+    stored, warnings = new_work_dir(spark, "cleaned"), Q.LoadWarnings("all runs")
+    cleaned = warnings.cleaned(C.clean_records(warnings.delivered(_cleaned(spark, tables))))
+    cleaned.select(*CLEAN_ALL_FIELDS).write.parquet(stored)
+    warnings.report()
+    return spark.read.parquet(stored)
 
 
 def run_late_rows(spark, tables):
@@ -171,7 +191,7 @@ def resolve_foreign_keys(spark, tables):
     """Cleaned records with their five labels swapped for the final dimension keys."""
     store = star(spark, tables)
     head = store.head()
-    cleaned = clean_all(spark, tables)
+    cleaned = C.clean_records(_cleaned(spark, tables))
     out = resolve_keys(cleaned, store.dimensions(head), head.dim_bytes if head else None)
     return out.select("run_no", "uniqueid", "type_id", "precinct_id", "sector_id", "race_id", "gender_id",
                       F.coalesce("stored_level", F.lit(0)).cast("long").alias("stored_level"))
@@ -217,11 +237,28 @@ def refresh_restart_resume(spark, tables, stop_after: int = 20):
     # A run interrupted mid-write: its version folder exists but was never committed.
     head = store.head()
     if head is not None:
-        store.fact(head).write.parquet(store.new_version_path(head.version + 1) + "/incidents")
+        store.write_recent(store.fact(head), store.new_load(head.version + 1))
     log = refresh_runs(spark, f, store, mode="backlog")
     return log.select("log_id", "run_timestamp", "records_fetched", "records_new", "records_updated", "status")
 
 
+def daily_refresh_cost(spark, tables):
+    """Apply the newest run to a stored star of all earlier ones, and time it from reading its rows to its publication."""
+    f = feed(spark, tables)
+    last = f.agg(F.max("run_no")).first()[0]
+    schema = "run_no int, fact_rows_before bigint, records_fetched bigint, records_new bigint, records_updated bigint, fact_rows_after bigint, status string, seconds double"
+    if last is None:
+        return spark.createDataFrame([], schema)
+    store = backfill(spark, f.where(F.col("run_no") < last), StarStore(spark, new_work_dir(spark, "daily")))
+    head = store.head()
+    before, start = head.fact_rows if head else 0, time.perf_counter()
+    refresh_runs(spark, f.where(F.col("run_no") == last), store)
+    seconds = time.perf_counter() - start
+    run, head = store.commit_rows()[-1], store.head()
+    row = (last, before, run["records_fetched"], run["records_new"], run["records_updated"], head.fact_rows if head else 0, run["status"], seconds)
+    return spark.createDataFrame([row], schema)
+
+
 def load_feed_file(spark, tables):
     """Load the whole feed as one file into an empty star; no row when a key is null."""
     store = StarStore(spark, new_work_dir(spark, "load"))
@@ -508,14 +545,14 @@ def sql_order_page(spark, tables):
 
 # -- streaming ----------------------------------------------------------------
 
-_streams: dict[tuple[str, str], str] = {}
+_streams: dict[tuple, str] = {}
 
 
 def streamed_star(spark: SparkSession, tables: str) -> StarStore:
     """The star kept current by the streaming refresh over the landed feed (once per session)."""
     from incidentstar.streaming.incremental import land_runs, stream_refresh
 
-    key = (str(spark.sparkContext.applicationId), tables)
+    key = feed_key(spark, tables)
     with _lock:
         root = _streams.get(key)
         if root is None:

@@ -2,31 +2,33 @@
 
 For every run, in run order: validate its keys (a null key fails the run before
 anything is written), clean it, write the cleaned rows as a CSV checkpoint,
-extend the dimensions, upsert the fact into a new version, and append the
-commit row that both publishes the version and records the audit row. A failed
-run appends only its audit row. Runs already in the commit log are skipped, so
-a stopped job restarts where it left off.
+extend the dimensions if it brings new labels, write its fact rows, and append
+the commit row that both publishes them and records the audit row. A failed run
+appends only its audit row. Runs already in the commit log are skipped, so a
+stopped job restarts where it left off.
+
+A run reads the keys of the fact and writes and checks its own rows only.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from incidentstar.operators.clean import clean_records, dedup_keep_first, standardise
-from incidentstar.operators.dims import DIMENSIONS, dimension_table, extend_dimensions, label_candidates
-from incidentstar.operators.facts import load_counts, project_fact, resolve_foreign_keys, upsert
-from incidentstar.operators.joins import BROADCAST_LIMIT_BYTES, maybe_broadcast
-from incidentstar.operators.constraints import assert_constraints
-from incidentstar.operators.quality import NullKeyError, run_status
-from incidentstar.plans.store import WRITE_OPTIONS, Head, StarStore, write_dimensions, write_fact
+from incidentstar.operators.clean import clean_records
+from incidentstar.operators.constraints import assert_batch, assert_dimensions, unresolved_labels
+from incidentstar.operators.dims import DIMENSIONS, dimension_table, extend_dimensions, label_candidates, label_expressions
+from incidentstar.operators.facts import matched_rows, project_fact, resolve_foreign_keys, upsert_rows
+from incidentstar.operators.joins import BROADCAST_LIMIT_BYTES, ROW_OVERHEAD_BYTES, maybe_broadcast
+from incidentstar.operators.quality import LoadWarnings, NullKeyError
+from incidentstar.plans.store import MERGE_LOADS, MERGE_SHARE, WRITE_OPTIONS, Head, StarStore
 from incidentstar.sources.csv_files import write_csv
 
-
 DIMENSION_TABLES = [d.table for d in DIMENSIONS]
 
 
@@ -57,89 +59,56 @@ def _failed_record(run_no, run_ts, null_keys: int, log_id: int, commit_id: int)
     }
 
 
-def load_batch(
-    store: StarStore,
-    cleaned: DataFrame,
-    run_ts,
-    head: Head | None,
-    checkpoint_name: str,
-) -> dict:
-    """Write a new star version holding ``cleaned`` (de-duplicated records) upserted.
+def load_batch(store: StarStore, landed: DataFrame, run_ts, head: Head | None, name: str) -> dict:
+    """Clean the landed rows of one batch and write what they add to or replace in the star.
 
-    Returns the commit fields describing the version and the load counts; the
-    caller publishes them. Until then the version is invisible to readers. A version
-    that breaks an integrity rule raises, so it is never published.
+    Duplicate keys and unexpected genders are reported as warnings. Returns the
+    commit fields of the new version and the load counts; the caller publishes
+    them. Until then nothing of it is visible to readers. A batch that breaks an
+    integrity rule raises, so it is never published.
     """
-    spark = cleaned.sparkSession
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    matched = None
+    warnings, sizes, figures = LoadWarnings(f"load {name}"), Observation(), Observation()
+    cleaned = warnings.cleaned(clean_records(warnings.delivered(landed))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_csv(cleaned.drop("landed_at"), store.checkpoint_path(checkpoint_name), options=WRITE_OPTIONS)
-        label_bytes = sum(
-            F.coalesce(F.octet_length(c), F.lit(0))
-            for c in ["incident_type_raw", "precinct", "sector", "subject_race", "subject_gender"]
-        )
-        size = cleaned.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.octet_length("uniqueid")), F.lit(0)).alias("b"),
-            F.coalesce(F.sum(label_bytes), F.lit(0)).alias("lb"),
-        ).first()
-        keys_bytes = int(size["n"]) * 48 + int(size["b"])
-        # Upper bound of each dimension after the batch: its old size plus every label the batch carries.
-        grow = int(size["n"]) * 48 + int(size["lb"])
-
-        version = (head.version + 1) if head else 1
-        path = store.new_version_path(version)
-        dims = extend_dimensions(store.dimensions(head) if head else None, label_candidates(cleaned))
-        dims = write_dimensions(dims, path)
-        dim_bytes = {d: (head.dim_bytes.get(d, 0) if head else 0) + grow for d in DIMENSION_TABLES}
-        if max(dim_bytes.values()) > BROADCAST_LIMIT_BYTES:
-            # The cheap bound no longer proves the dimensions small: measure them.
-            dim_bytes = dimension_bytes(dims)
-
-        batch_fact = project_fact(
-            resolve_foreign_keys(cleaned, dims, dim_bytes).withColumn("_ts", F.lit(None).cast("timestamp")),
-            created_at="_ts",
-            updated_at="_ts",
-        )
-        new_fact, matched = upsert(store.fact(head), batch_fact, run_ts, keys_bytes)
-        matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
-        types = dimension_table(dims, "incident_types").select("type_id", "force_level")
-        c = load_counts(batch_fact, matched, maybe_broadcast(types, dim_bytes.get("incident_types")))
-        total, updated = int(c["total"]), int(c["updated"])
-        rows_bound = (head.fact_rows if head else 0) + int(size["n"])
-        write_fact(new_fact, f"{path}/incidents", rows_bound, relayout=head is None)
-        written = Head(version, path, rows_bound, (0, 0, 0), dim_bytes)
-        assert_constraints(store.fact(written), dims)
+        label_bytes = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in label_expressions().values())
+        sized = cleaned.observe(sizes, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("uniqueid")), F.lit(0)).alias("keys"), F.coalesce(F.sum(label_bytes), F.lit(0)).alias("labels"))
+        write_csv(sized.drop("landed_at"), store.checkpoint_path(name), options=WRITE_OPTIONS)
+        warnings.report()
+        size = sizes.get
+        rows, keys_bytes = size["rows"], size["rows"] * ROW_OVERHEAD_BYTES + size["keys"]
+
+        version = head.version + 1 if head else 1
+        load = store.new_load(version)
+        new = replace(head, version=version) if head else Head(version, load)
+        labels, dims = label_candidates(cleaned), store.dimensions(head) if head else None
+        if dims is None or not labels.join(dims, ["dim", "name"], "left_anti").isEmpty():
+            dims = store.write_dimensions(extend_dimensions(dims, labels), load)
+            assert_dimensions(dims)
+            # Upper bound of each dimension: its old size and every label the batch carries.
+            grow = rows * ROW_OVERHEAD_BYTES + size["labels"]
+            new.dims_load, new.dim_bytes = load, {d: new.dim_bytes.get(d, 0) + grow for d in DIMENSION_TABLES}
+            if max(new.dim_bytes.values()) > BROADCAST_LIMIT_BYTES:  # the bound no longer proves them small: measure
+                new.dim_bytes = dimension_bytes(dims)
+
+        stamped = resolve_foreign_keys(cleaned, dims, new.dim_bytes).withColumn("_ts", F.lit(run_ts).cast("timestamp"))
+        batch = project_fact(stamped.withColumn("unresolved", unresolved_labels()), "_ts", "_ts", extra=("stored_level", "unresolved"))
+        types = dimension_table(dims, "incident_types").select(F.col("type_id").alias("old_type_id"), F.col("force_level").alias("old_level"))
+        fresh = upsert_rows(batch, matched_rows(store.fact(head), cleaned, keys_bytes)).join(maybe_broadcast(types, new.dim_bytes["incident_types"]), "old_type_id", "left")
+        change = [(F.count_if(F.col("stored_level") == k) - F.count_if(F.col("old_level") == k)).alias(f"level_{k}") for k in (1, 2, 3)]
+        store.write_recent(fresh.observe(figures, F.count_if("known").alias("known"), F.count_if("unresolved").alias("unresolved"), *change), load)
+        found = figures.get
+        new.recent = [*new.recent, load]
+        assert_batch(store.recent_load(load), found["unresolved"])
     finally:
         cleaned.unpersist()
-        if matched is not None:
-            matched.unpersist()
 
-    before_rows = head.fact_rows if head else 0
-    before_levels = head.levels if head else (0, 0, 0)
-    return {
-        "records_fetched": total,
-        "records_new": total - updated,
-        "records_updated": updated,
-        "version": version,
-        "version_path": path,
-        "fact_rows": before_rows + total - updated,
-        "level_1": before_levels[0] + int(c["d1"]),
-        "level_2": before_levels[1] + int(c["d2"]),
-        "level_3": before_levels[2] + int(c["d3"]),
-        "dim_bytes": dim_bytes,
-    }
-
-
-def _head_from(record: dict) -> Head:
-    return Head(
-        record["version"],
-        record["version_path"],
-        record["fact_rows"],
-        (record["level_1"], record["level_2"], record["level_3"]),
-        record["dim_bytes"],
-    )
+    new.recent_rows += rows
+    new.recent_key_bytes += keys_bytes
+    new.fact_rows += rows - found["known"]
+    new.levels = tuple(n + found[f"level_{k}"] for k, n in enumerate(new.levels, 1))
+    if new.recent_rows * MERGE_SHARE > new.fact_rows or len(new.recent) > MERGE_LOADS:
+        new = store.merge_recent(new)
+    return new.fields() | {"records_fetched": rows, "records_new": rows - found["known"], "records_updated": found["known"]}
 
 
 def apply_run(store: StarStore, run_rows: DataFrame, run_no: int, run_ts, null_keys: int,
@@ -148,7 +117,7 @@ def apply_run(store: StarStore, run_rows: DataFrame, run_no: int, run_ts, null_k
     if null_keys > 0:
         record = _failed_record(run_no, run_ts, null_keys, log_id, commit_id)
     else:
-        record = load_batch(store, clean_records(run_rows), run_ts, head, f"{run_no}")
+        record = load_batch(store, run_rows, run_ts, head, f"{run_no}")
         record.update(
             commit_id=commit_id, kind="refresh", log_id=log_id, run_no=run_no,
             run_timestamp=run_ts, errors=None, status="success",
@@ -157,6 +126,12 @@ def apply_run(store: StarStore, run_rows: DataFrame, run_no: int, run_ts, null_k
     return record
 
 
+def pending_runs(feed: DataFrame) -> list[tuple[int, int, object]]:
+    """``(run_no, null_keys, landed_at)`` of every run in ``feed``, in order; as many as there are runs."""
+    found = feed.groupBy("run_no").agg(F.count_if(F.col("uniqueid").isNull()).alias("nulls"), F.min("landed_at").alias("at")).collect()
+    return sorted((int(r["run_no"]), int(r["nulls"]), r["at"]) for r in found)
+
+
 def refresh_runs(spark: SparkSession, feed: DataFrame, store: StarStore, stop_after: int | None = None,
                  mode: str = "each") -> DataFrame:
     """Apply every landed run not yet committed, in run order; returns the audit log.
@@ -180,21 +155,14 @@ def refresh_runs(spark: SparkSession, feed: DataFrame, store: StarStore, stop_af
     done = {c["run_no"] for c in commits if c["kind"] == "refresh"}
     log_id = max([c["log_id"] or 0 for c in commits], default=0)
     commit_id = max([c["commit_id"] or 0 for c in commits], default=0)
-    status = run_status(feed)
-    stamps = {
-        int(r["run_no"]): r["landed_at"]
-        for r in feed.groupBy("run_no").agg(F.min("landed_at").alias("landed_at")).collect()
-    }
-    head = store.head()
-    for run_no, null_keys in status:
-        if run_no in done:
-            continue
+    feed = feed.where(~F.col("run_no").isin(sorted(done))) if done else feed
+    head = Head.of(commits)
+    for run_no, null_keys, run_ts in pending_runs(feed):
         log_id += 1
         commit_id += 1
         run_rows = feed.where(F.col("run_no") == run_no)
-        record = apply_run(store, run_rows, run_no, stamps[run_no], null_keys, head, log_id, commit_id)
-        if record.get("version_path"):
-            head = _head_from(record)
+        record = apply_run(store, run_rows, run_no, run_ts, null_keys, head, log_id, commit_id)
+        head = Head.of([record | {"version": record.get("version")}]) or head
         if stop_after is not None and run_no >= stop_after:
             break
     return store.update_log()
@@ -213,11 +181,9 @@ def load_feed_batch(store: StarStore, feed: DataFrame, run_ts) -> dict:
     one_batch = feed.withColumn("run_no", F.lit(0))
     if "landed_at" not in one_batch.columns:
         one_batch = one_batch.withColumn("landed_at", F.lit(run_ts).cast("timestamp"))
-    cleaned = standardise(dedup_keep_first(one_batch))
-    head = store.head()
     commits = store.commit_rows()
     commit_id = max([c["commit_id"] or 0 for c in commits], default=0) + 1
-    record = load_batch(store, cleaned, run_ts, head, "file")
+    record = load_batch(store, one_batch, run_ts, Head.of(commits), "file")
     record.update(commit_id=commit_id, kind="load", run_timestamp=run_ts, status="success")
     store.append_commits([record])
     return {"total": record["records_fetched"], "new": record["records_new"], "updated": record["records_updated"]}

@@ -1,11 +1,17 @@
 """Versioned star store on Parquet with an append-only commit log.
 
-Parquet has no ``MERGE`` and overwriting a path while reading it destroys the
-data, so every load writes a complete new version of the star into a fresh,
-uniquely named folder and only then appends one row per applied run to the
-commit log. Readers take the newest version named in the log, so they see
-committed versions only; a load stopped part-way leaves an unreferenced folder
-and no trace in any table.
+Parquet has no ``MERGE``, so a load never changes a file. It writes its rows into
+fresh folders and then appends one row per applied run to the commit log. That
+row names every folder that makes up the new version, most of them shared with
+the version before. Readers take the newest version named in the log, so they see
+committed versions only; a load stopped part-way leaves unreferenced folders and
+no trace in any table.
+
+The fact has two parts. ``incidents`` holds whole years. ``recent`` holds the
+rows that later loads delivered, which replace rows of the same key; so a daily
+run writes its own rows and no others, whatever years they describe. When recent
+rows have become a fixed share of the fact, they are merged into the years they
+touch, and only those years are written again.
 
 The commit log doubles as the audit log: a refresh run's audit row is written
 by the same append that publishes its version, so the star and the audit can
@@ -13,22 +19,24 @@ never disagree, and a restart resumes after the last committed run.
 
 Layout below the store root::
 
-    versions/v00000007-<id>/dimensions/dim=<table>/   five label dimensions
-    versions/v00000007-<id>/incidents/incident_year=<y>/   the fact
-    commits/                                            commit and audit rows
-    checkpoints/run-<n>-<id>/                           cleaned CSV per run
+    dimensions/v00000007-<id>/dim=<table>/           five label dimensions
+    incidents/incident_year=<y>/load=v00000001-<id>/ the fact, by years
+    recent/load=v00000007-<id>/                      rows that replace or extend it
+    commits/                                         commit and audit rows
+    checkpoints/run-<n>-<id>/                        cleaned CSV per run
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentstar.operators.dims import DIMENSIONS, DIMENSIONS_SCHEMA, dimension_table
+from incidentstar.operators.joins import maybe_broadcast
 from incidentstar.schemas import FACT_FIELDS, FACT_SCHEMA, UPDATE_LOG_FIELDS
 
 COMMIT_SCHEMA = T.StructType(
@@ -44,7 +52,11 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("errors", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("version", T.LongType()),
-        T.StructField("version_path", T.StringType()),
+        T.StructField("dims_load", T.StringType()),
+        T.StructField("years", T.MapType(T.StringType(), T.StringType())),  # year -> load that holds it whole
+        T.StructField("recent", T.ArrayType(T.StringType())),  # later loads, oldest first
+        T.StructField("recent_rows", T.LongType()),
+        T.StructField("recent_key_bytes", T.LongType()),
         T.StructField("fact_rows", T.LongType()),
         T.StructField("level_1", T.LongType()),
         T.StructField("level_2", T.LongType()),
@@ -57,15 +69,40 @@ COMMIT_FIELDS = COMMIT_SCHEMA.fieldNames()
 STAR_TABLES = [d.table for d in DIMENSIONS] + ["incidents", "update_log"]
 
 
+#: Recent rows are merged into their years when the fact has fewer than this many times as many, or after so many loads.
+MERGE_SHARE, MERGE_LOADS = 8, 24
+#: Name of the folder of rows without a year, as Spark spells it.
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass
 class Head:
-    """The newest committed version of the star."""
+    """The newest committed version of the star: the loads that make it up, and its figures."""
 
     version: int
-    path: str
-    fact_rows: int
-    levels: tuple[int, int, int]
-    dim_bytes: dict[str, int]
+    dims_load: str
+    years: dict[str, str] = field(default_factory=dict)
+    recent: list[str] = field(default_factory=list)
+    recent_rows: int = 0
+    recent_key_bytes: int = 0
+    fact_rows: int = 0
+    levels: tuple[int, int, int] = (0, 0, 0)
+    dim_bytes: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, commits: list[dict]) -> "Head | None":
+        """The version that the newest of ``commits`` with one has published."""
+        rows = [c for c in commits if c["version"] is not None]
+        if not rows:
+            return None
+        r = max(rows, key=lambda c: (c["version"], c["commit_id"]))
+        return cls(r["version"], r["dims_load"], dict(r["years"]), list(r["recent"]), r["recent_rows"], r["recent_key_bytes"],
+                   r["fact_rows"], (r["level_1"], r["level_2"], r["level_3"]), dict(r["dim_bytes"]))
+
+    def fields(self) -> dict:
+        """The commit fields that publish this version."""
+        own = {k: getattr(self, k) for k in ("version", "dims_load", "years", "recent", "recent_rows", "recent_key_bytes", "fact_rows", "dim_bytes")}
+        return own | {f"level_{k}": n for k, n in enumerate(self.levels, 1)}
 
 
 class StarStore:
@@ -92,54 +129,105 @@ class StarStore:
         return [r.asDict() for r in self.commits().orderBy("commit_id").collect()]
 
     def head(self) -> Head | None:
-        rows = (
-            self.commits()
-            .where(F.col("version_path").isNotNull())
-            .orderBy(F.desc("version"), F.desc("commit_id"))
-            .limit(1)
-            .collect()
-        )
-        if not rows:
-            return None
-        r = rows[0]
-        return Head(
-            int(r["version"]),
-            r["version_path"],
-            int(r["fact_rows"] or 0),
-            (int(r["level_1"] or 0), int(r["level_2"] or 0), int(r["level_3"] or 0)),
-            dict(r["dim_bytes"] or {}),
-        )
+        return Head.of(self.commit_rows())
 
     def append_commits(self, records: list[dict]) -> None:
         """Publish: one append job, the single commit point of a load or run."""
         rows = [tuple(rec.get(f) for f in COMMIT_FIELDS) for rec in records]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
 
-    # -- versions -----------------------------------------------------------
-    def new_version_path(self, version: int) -> str:
-        return f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    # -- loads --------------------------------------------------------------
+    def new_load(self, version: int) -> str:
+        """A name for the folders of a load; names sort by version."""
+        return f"v{version:08d}-{uuid.uuid4().hex[:12]}"
 
     def checkpoint_path(self, run_no: int | str) -> str:
         return f"{self.root}/checkpoints/run-{run_no}-{uuid.uuid4().hex[:12]}"
 
-    def write_version(self, path: str, dims: DataFrame, fact: DataFrame, rows: int) -> None:
-        """Write a complete star version. Nothing refers to it until it is committed."""
-        write_dimensions(dims, path)
-        write_fact(fact, f"{path}/incidents", rows)
+    def write_dimensions(self, dims: DataFrame, load: str) -> DataFrame:
+        """Write the long dimension table (one folder per dimension) and read it back."""
+        out = f"{self.root}/dimensions/{load}"
+        dims.select(*DIMENSIONS_SCHEMA.fieldNames()).repartition("dim").write.options(**WRITE_OPTIONS).partitionBy("dim").parquet(out)
+        return self.spark.read.schema(DIMENSIONS_SCHEMA).parquet(out).select(*DIMENSIONS_SCHEMA.fieldNames())
+
+    def write_years(self, fact: DataFrame, load: str, rows: int) -> dict[str, str]:
+        """Write whole years of the fact, about ``ROWS_PER_FILE`` rows per file; returns which load holds each.
+
+        Rows are range-partitioned on (year, date, key) and sorted: files come out
+        evenly sized, a dominant year is split across many tasks, and date
+        predicates skip files by min/max statistics.
+        """
+        order = ["incident_year", "incident_date", "uniqueid"]
+        seen = Observation()
+        n = max(1, -(-int(rows) // ROWS_PER_FILE))
+        laid_out = fact.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("load", F.lit(load))
+        laid_out = laid_out.observe(seen, F.collect_set(F.coalesce(F.col("incident_year").cast("string"), F.lit(NO_YEAR))).alias("years"))
+        laid_out.write.mode("append").options(**WRITE_OPTIONS).partitionBy("incident_year", "load").parquet(f"{self.root}/incidents")
+        return {year: load for year in seen.get["years"]}
+
+    def write_recent(self, rows: DataFrame, load: str) -> None:
+        """Write the rows of one load as they come, in few files."""
+        rows.select(*FACT_FIELDS).write.options(**WRITE_OPTIONS).parquet(f"{self.root}/recent/load={load}")
+
+    def merge_recent(self, head: Head) -> Head:
+        """Merge the recent rows of ``head`` into the years they touch, old years of moved rows included.
+
+        Other years stay as they are. The result is not published.
+        """
+        recent = self._recent(head)
+        replaced = self._years(head).join(maybe_broadcast(recent.select("uniqueid"), head.recent_key_bytes), "uniqueid", "left_semi")
+        years = [r[0] for r in recent.select("incident_year").union(replaced.select("incident_year")).distinct().collect()]
+        touched = F.col("incident_year").isin([y for y in years if y is not None])
+        if None in years:
+            touched = touched | F.col("incident_year").isNull()
+        written = self.write_years(self.fact(head).where(touched), self.new_load(head.version), head.fact_rows)
+        names = {NO_YEAR if y is None else str(y) for y in years}
+        kept = {year: load for year, load in head.years.items() if year not in names}
+        return replace(head, years=kept | written, recent=[], recent_rows=0, recent_key_bytes=0)
 
     # -- readers ------------------------------------------------------------
     def dimensions(self, head: Head | None = None) -> DataFrame:
         head = head or self.head()
         if head is None:
             return self.spark.createDataFrame([], DIMENSIONS_SCHEMA)
-        df = self.spark.read.schema(DIMENSIONS_SCHEMA).parquet(f"{head.path}/dimensions")
+        df = self.spark.read.schema(DIMENSIONS_SCHEMA).parquet(f"{self.root}/dimensions/{head.dims_load}")
         return df.select(*DIMENSIONS_SCHEMA.fieldNames())
 
+    def _years(self, head: Head) -> DataFrame:
+        """The rows of whole years, replaced ones included."""
+        if not head.years:
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        base = f"{self.root}/incidents"
+        reader = self.spark.read.schema(T.StructType([*FACT_SCHEMA, T.StructField("load", T.StringType())])).option("basePath", base)
+        return reader.parquet(*[f"{base}/incident_year={year}/load={load}" for year, load in head.years.items()]).select(*FACT_FIELDS)
+
+    def recent_load(self, load: str) -> DataFrame:
+        """The fact rows that one load has written."""
+        return self.spark.read.schema(FACT_SCHEMA).parquet(f"{self.root}/recent/load={load}")
+
+    def _recent(self, head: Head) -> DataFrame:
+        """The newest recent row of each key."""
+        if len(head.recent) == 1:
+            return self.recent_load(head.recent[0])
+        base = f"{self.root}/recent"
+        reader = self.spark.read.schema(T.StructType([*FACT_SCHEMA, T.StructField("load", T.StringType())])).option("basePath", base)
+        rows = reader.parquet(*[f"{base}/load={load}" for load in head.recent])
+        return rows.groupBy("uniqueid").agg(F.max_by(F.struct(*FACT_FIELDS), "load").alias("row")).select("row.*")
+
     def fact(self, head: Head | None = None) -> DataFrame:
+        """The fact: recent rows, and those of whole years that none of them replaces.
+
+        Recent keys are few next to the fact and broadcast up to a size, so the
+        years are scanned and not shuffled.
+        """
         head = head or self.head()
         if head is None:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(f"{head.path}/incidents").select(*FACT_FIELDS)
+        if not head.recent:
+            return self._years(head)
+        recent = self._recent(head)
+        keys = maybe_broadcast(recent.select("uniqueid"), head.recent_key_bytes)
+        return self._years(head).join(keys, "uniqueid", "left_anti").select(*FACT_FIELDS).unionByName(recent.select(*FACT_FIELDS))
 
     def update_log(self) -> DataFrame:
         return self.commits().where(F.col("kind") == "refresh").select(*UPDATE_LOG_FIELDS)
@@ -164,40 +252,6 @@ class StarStore:
 # Target rows per fact file (roughly 50-100 MB of Parquet).
 ROWS_PER_FILE = 1_000_000
 
-# Version folders are invisible until committed, so task output can be moved
-# into place as tasks finish (committer v2) instead of by one final rename pass.
+# Loads are invisible until committed, so task output can be moved into place
+# as tasks finish (committer v2) instead of by one final rename pass.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
-
-def file_count(rows: int) -> int:
-    return max(1, -(-int(rows) // ROWS_PER_FILE))
-
-
-def write_fact(fact: DataFrame, path: str, rows: int, relayout: bool = True) -> None:
-    """Write the fact partitioned by year, about ``ROWS_PER_FILE`` rows per file.
-
-    With ``relayout`` (a full build), rows are range-partitioned on (year,
-    date, key) and sorted: files come out evenly sized, a dominant year is split
-    across many tasks, and date predicates skip files by min/max statistics.
-    Without it (an upsert), the rows keep the partitioning they were read with,
-    merged without a shuffle down to the file count the size calls for: the
-    untouched rows come from files already laid out by year, so the rewrite
-    never shuffles the fact.
-    """
-    n = file_count(rows)
-    if relayout:
-        fact = fact.repartitionByRange(n, "incident_year", "incident_date", "uniqueid").sortWithinPartitions(
-            "incident_year", "incident_date", "uniqueid"
-        )
-    else:
-        fact = fact.coalesce(n)
-    fact.write.options(**WRITE_OPTIONS).partitionBy("incident_year").parquet(path)
-
-
-def write_dimensions(dims: DataFrame, version_path: str) -> DataFrame:
-    """Write the long dimension table (one folder per dimension) and read it back."""
-    out = f"{version_path}/dimensions"
-    dims.select(*DIMENSIONS_SCHEMA.fieldNames()).repartition("dim").write.options(**WRITE_OPTIONS).partitionBy(
-        "dim"
-    ).parquet(out)
-    return dims.sparkSession.read.schema(DIMENSIONS_SCHEMA).parquet(out).select(*DIMENSIONS_SCHEMA.fieldNames())

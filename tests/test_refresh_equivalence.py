@@ -60,7 +60,7 @@ def test_restart_after_stop_and_interrupted_write(spark, feed, backfilled):
         store.commits().select("log_id", "run_no"), "log_id").orderBy("log_id").collect()] == [1, 2]
     # A run that died mid-write: a version folder exists but no commit row names it.
     head = store.head()
-    store.fact(head).limit(3).write.parquet(store.new_version_path(head.version + 1) + "/incidents")
+    store.write_recent(store.fact(head).limit(3), store.new_load(head.version + 1))
     assert store.head().version == head.version
     refresh_runs(spark, feed, store)
     log = store.update_log().orderBy("log_id").collect()
@@ -77,7 +77,7 @@ def test_stream_equals_backfill(spark, feed, backfilled, tmp_path):
     store = StarStore(spark, new_work_dir(spark, "stream"))
     stream_refresh(spark, landing, store, str(tmp_path / "checkpoint"))
     assert_same_star(store, backfilled)
-    assert store.commits().where("version_path IS NOT NULL").select("version").distinct().count() == 4
+    assert store.commits().where("version IS NOT NULL").select("version").distinct().count() == 4
 
 
 def test_counts_of_a_load_in_several_files(spark, monkeypatch):
