@@ -1,21 +1,18 @@
-"""Parallel reader of a paged REST feed, as a Spark Python data source.
+"""Parallel reader of paged REST feeds, as a Spark Python data source.
 
-The feed serves records by ``$limit`` and ``$offset``; its total is unknown up
+A feed serves records by ``$limit`` and ``$offset``; its total is unknown up
 front. Partition ``i`` of ``P`` reads pages ``i, i + P, i + 2P, ...`` on an
-executor and stops at its first short page, so ``P`` requests are in flight at
-once instead of one. Each page is tried up to ``attempts`` times (waits of
-``backoff * 2**(k-1)`` seconds); network errors, HTTP errors, transfers that
-are cut short, bodies that are not JSON and JSON that is not an array all count
-as failures, and a page that fails every attempt fails the task with an error
-naming its offset.
-
-Rows carry ``ingest_seq`` (offset plus position in the page) and ``page_no``.
-``fetch_feed`` stores what the pages held, so each is requested once, drops
-everything past the first short page (a changing feed can grow while it is
-read) and keeps the first ``max_records`` records.
-
-The offset is sent as a parameter, or takes the place of ``{offset}`` in the
-address if that is there.
+executor, so ``P`` requests are in flight at once instead of one. A page is asked
+for up to ``attempts`` times, with waits of ``backoff * 2**(k-1)`` seconds between.
+Network errors, HTTP errors, transfers that are cut short, bodies that are not
+JSON and JSON that is not an array all count as failures.
+
+A feed ends at its first page that is short or that every attempt fails to get.
+Requests past that page are speculative, and what they bring doesn't matter. So
+a partition reports a failed page as rows and never fails itself; whether the
+feed as a whole failed is known when all partitions are read.
+
+Each attempt is a row of the result, beside the records: the reader's own log.
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ import json
 import time
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +32,84 @@ from incidentstar.schemas import RAW_FIELDS
 from incidentstar.session import new_work_dir
 
 SOURCE_NAME = "paged_feed"
-SCHEMA = "page_no bigint, short_page boolean, ingest_seq bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
+#: An attempt has the first columns, a record page_no, ingest_seq (offset and place in the page) and the feed's fields.
+SCHEMA = "page_no bigint, attempt int, ok boolean, records bigint, wait_seconds double, ends boolean, error string, ingest_seq bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
+ATTEMPTS, BACKOFF_SECONDS, TIMEOUT_SECONDS = 3, 2, 30
+
+
+class Number(str):
+    """A JSON number, spelled as it was delivered."""
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def parse_page(body: str) -> list:
+    """The records of a page; numbers keep their spelling."""
+    page = json.loads(body, parse_float=Number, parse_int=Number, parse_constant=_refuse)
+    if not isinstance(page, list):
+        raise ValueError("the body holds no JSON array")
+    return page
 
 
-def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    return json.dumps(v)
+def _json(value) -> str:
+    if isinstance(value, Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def field_text(value) -> str | None:
+    """A field of a record as text: strings as they are, anything else as its JSON."""
+    return value if value is None or isinstance(value, str) else _json(value)
+
+
+def read_pages(pages: Iterable[int], limit: int, ask: Callable[[int, int], str], attempts: int = ATTEMPTS,
+               backoff: float = BACKOFF_SECONDS, wait: Callable[[float], None] = time.sleep) -> Iterator[tuple]:
+    """Read ``pages`` up to the first that ends the feed: rows by ``SCHEMA``.
+
+    ``ask`` takes an offset and the number of the attempt and returns the body, or
+    raises. ``wait`` is called with the seconds due before a page is asked for again.
+    """
+    no_record = (None,) * (1 + len(RAW_FIELDS))
+    for page_no in pages:
+        offset = page_no * limit
+        for attempt in range(1, attempts + 1):
+            try:
+                found, error = parse_page(ask(offset, attempt)), None
+                break
+            except (OSError, ValueError, http.client.HTTPException) as exc:
+                found, error = None, str(exc)
+            last = attempt == attempts
+            due = None if last else float(backoff * 2 ** (attempt - 1))
+            yield (page_no, attempt, False, None, due, last, error, *no_record)
+            if due:
+                wait(due)
+        if found is None:
+            return
+        short = len(found) < limit
+        yield (page_no, attempt, True, len(found), None, short, None, *no_record)
+        for place, record in enumerate(found):
+            record = record if isinstance(record, dict) else {}
+            yield (page_no, None, None, None, None, None, None, offset + place, *(field_text(record.get(c)) for c in RAW_FIELDS))
+        if short:
+            return
+
+
+def up_to_the_end(rows: DataFrame, source: str | None = None) -> DataFrame:
+    """``rows`` of the reader without those past the page that ended their feed.
+
+    ``source`` names the column that tells several feeds apart. Adds
+    ``failed_page``: the page that ended the feed as no attempt got it, else null.
+    """
+    feed = F.lit(0) if source is None else F.col(source)
+    ends = rows.where("ends").groupBy(feed.alias("_feed")).agg(F.min(F.struct("page_no", F.when(~F.col("ok"), F.col("page_no")).alias("failed"))).alias("_end"))
+    kept = rows.withColumn("_feed", feed).join(ends, "_feed", "left").where("_end IS NULL OR page_no <= _end.page_no")
+    return kept.withColumn("failed_page", F.col("_end.failed")).drop("_feed", "_end")
 
 
 class PagedFeedReader(DataSourceReader):
@@ -54,9 +121,9 @@ class PagedFeedReader(DataSourceReader):
         cap = options.get("max_records")
         self.cap = None if cap in (None, "", "None") else int(cap)
         self.parts = int(options.get("partitions", 8))
-        self.attempts = int(options.get("attempts", 3))
-        self.timeout = float(options.get("timeout", 30))
-        self.backoff = float(options.get("backoff", 2))
+        self.attempts = int(options.get("attempts", ATTEMPTS))
+        self.timeout = float(options.get("timeout", TIMEOUT_SECONDS))
+        self.backoff = float(options.get("backoff", BACKOFF_SECONDS))
         self.order = options.get("order")
 
     def partitions(self):
@@ -74,36 +141,14 @@ class PagedFeedReader(DataSourceReader):
         with urllib.request.urlopen(url, timeout=self.timeout) as resp:
             return resp.read().decode("utf-8")
 
-    def _page(self, offset: int) -> list:
-        error = None
-        for attempt in range(1, self.attempts + 1):
-            try:
-                body = json.loads(self._get(self._address(offset)))
-                if not isinstance(body, list):
-                    raise ValueError("the body holds no JSON array")
-                return body
-            except (OSError, ValueError, http.client.HTTPException) as exc:
-                error = exc
-                if attempt < self.attempts and self.backoff > 0:
-                    time.sleep(self.backoff * 2 ** (attempt - 1))
-        raise RuntimeError(f"no usable page at offset {offset} after {self.attempts} attempts: {error}")
+    def _pages(self, first: int) -> Iterator[int]:
+        page_no = first
+        while self.cap is None or page_no == 0 or page_no * self.limit < self.cap:
+            yield page_no
+            page_no += self.parts
 
     def read(self, partition):
-        page_no = partition.value
-        while True:
-            offset = page_no * self.limit
-            if self.cap is not None and offset >= self.cap and page_no > 0:
-                return
-            records = self._page(offset)
-            short = len(records) < self.limit
-            for pos, rec in enumerate(records):
-                rec = rec if isinstance(rec, dict) else {}
-                yield (page_no, short, offset + pos, *[_text(rec.get(c)) for c in RAW_FIELDS])
-            if short:
-                # A marker row, so that an empty last page still records where the feed ends.
-                yield (page_no, True, None, *([None] * len(RAW_FIELDS)))
-                return
-            page_no += self.parts
+        return read_pages(self._pages(partition.value), self.limit, lambda offset, _: self._get(self._address(offset)), self.attempts, self.backoff)
 
 
 class PagedFeedSource(DataSource):
@@ -118,28 +163,34 @@ class PagedFeedSource(DataSource):
         return PagedFeedReader(dict(self.options))
 
 
-def fetch_feed(spark: SparkSession, url: str, page_size: int = 1000, max_records: int | None = None,
-               partitions: int = 8, **options) -> DataFrame:
-    """Records of the feed in delivery order: ``ingest_seq`` plus the eleven fields as text.
+def read_feed_pages(spark: SparkSession, url: str, page_size: int = 1000, max_records: int | None = None,
+                    partitions: int = 8, **options) -> DataFrame:
+    """Attempts and records of a feed up to its end, by the reader's ``SCHEMA`` and ``failed_page``.
 
     The feed is read when this is called, each page once, into a fresh folder
-    below the session's work folder; the result reads that folder. An empty feed
-    gives no rows, and a page that fails every attempt raises.
+    below the session's work folder; the result reads that folder.
     """
     spark.dataSource.register(PagedFeedSource)
-    reader = spark.read.format(SOURCE_NAME).option("url", url).option("page_size", page_size).option(
-        "partitions", partitions)
+    reader = spark.read.format(SOURCE_NAME).options(url=url, page_size=page_size, partitions=partitions, **options)
     if max_records is not None:
         reader = reader.option("max_records", max_records)
-    for k, v in options.items():
-        reader = reader.option(k, v)
     stored = new_work_dir(spark, "pages")
     reader.load().write.parquet(stored)
-    rows = spark.read.parquet(stored)
-    kept = rows.where(F.col("ingest_seq").isNotNull())
-    end = rows.where("short_page").agg(F.min("page_no")).first()[0]
-    if end is not None:  # the feed ends at its first short page
-        kept = kept.where(F.col("page_no") <= end)
+    return up_to_the_end(spark.read.parquet(stored))
+
+
+def fetch_feed(spark: SparkSession, url: str, page_size: int = 1000, max_records: int | None = None,
+               partitions: int = 8, **options) -> DataFrame:
+    """Records of the feed in delivery order: ``ingest_seq`` plus the eleven fields as text.
+
+    An empty feed gives no rows. A page that every attempt fails to get raises,
+    unless the feed has ended before it.
+    """
+    rows = read_feed_pages(spark, url, page_size, max_records, partitions, **options)
+    failed = rows.where("page_no = failed_page AND ends").select("page_no", "attempt", "error").first()
+    if failed:
+        raise RuntimeError(f"no usable page at offset {failed['page_no'] * page_size} after {failed['attempt']} attempts: {failed['error']}")
+    kept = rows.where("ingest_seq IS NOT NULL")
     if max_records is not None:
         kept = kept.where(F.col("ingest_seq") < max_records)
     return kept.select("ingest_seq", *RAW_FIELDS)

@@ -4,9 +4,10 @@ import http.client
 import json
 
 import pytest
+from pyspark.sql.datasource import InputPartition
 
 from incidentstar.sources.landing import Landing
-from incidentstar.sources.paged_source import PagedFeedReader, fetch_feed
+from incidentstar.sources.paged_source import PagedFeedReader, fetch_feed, parse_page, read_feed_pages, read_pages
 from incidentstar.session import new_work_dir
 
 
@@ -53,23 +54,56 @@ def test_cap_keeps_the_first_records(spark, tmp_path):
 
 
 def test_retries_broken_and_cut_off_pages():
-    reader = PagedFeedReader({"url": "https://example.invalid/feed", "page_size": 10, "backoff": 0})
+    reader = PagedFeedReader({"url": "https://example.invalid/feed", "page_size": 10, "backoff": 0, "partitions": 1})
     # Made-up answers: an object, a body cut off in its text, then a transfer cut short, then a page.
-    answers = iter(['{"error": "busy"}', '[{"uniqueid": ', http.client.IncompleteRead(b"["), '[{"uniqueid": "U1"}]'])
+    broken = ['{"error": "busy"}', '[{"uniqueid": ', http.client.IncompleteRead(b"[")]
     asked = []
 
-    def get(url):
-        asked.append(url)
-        answer = next(answers)
-        if isinstance(answer, Exception):
-            raise answer
-        return answer
-
-    reader._get = get
-    with pytest.raises(RuntimeError, match="offset 10"):
-        reader._page(10)
-    assert reader._page(10) == [{"uniqueid": "U1"}]
-    assert asked == ["https://example.invalid/feed?%24limit=10&%24offset=10"] * 4
+    def answer(answers):
+        def get(url):
+            asked.append(url)
+            found = answers.pop(0)
+            if isinstance(found, Exception):
+                raise found
+            return found
+
+        return get
+
+    reader._get = answer([*broken])
+    log = [r[:6] for r in reader.read(InputPartition(1))]
+    assert log == [(1, k, False, None, 0.0 if k < 3 else None, k == 3) for k in (1, 2, 3)]
+    reader._get = answer([*broken[1:], '[{"uniqueid": "U1"}]'])
+    log = list(reader.read(InputPartition(1)))
+    assert [r[2] for r in log] == [False, False, True, None] and log[-1][7:9] == (10, "U1")
+    assert asked == ["https://example.invalid/feed?%24limit=10&%24offset=10"] * 6
+
+
+def test_waits_grow_and_are_kept():
+    waited = []
+    body = lambda offset, attempt: "[]" if attempt == 3 else "{}"
+    log = list(read_pages([0], 5, body, wait=waited.append))
+    assert waited == [2, 4] and [r[4] for r in log] == [2, 4, None]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_errors_past_the_end_do_not_matter(spark, tmp_path, partitions):
+    record_feed(tmp_path, 7, 10)
+    for offset in range(10, 90, 10):
+        (tmp_path / f"{offset}.json").write_text("out of range")
+    assert [r[0] for r in read(spark, tmp_path, 10, parts=partitions)] == list(range(7))
+    log = read_feed_pages(spark, f"file://{tmp_path}/{{offset}}.json", 10, partitions=partitions, backoff=0).where("attempt IS NOT NULL")
+    assert [tuple(r) for r in log.select("page_no", "attempt", "ok", "records").collect()] == [(0, 1, True, 7)]
+
+
+def test_numbers_keep_their_spelling(spark, tmp_path):
+    record = '{"uniqueid": 1.50, "incident_num": 1e3, "officer_id": 007, "beat": true}'.replace("007", "-0.0")
+    (tmp_path / "0.json").write_text(f'[{record}, {{"beat": {{"a": [1.0, "1.0", null]}}, "sector": "é"}}]')
+    first, second = read(spark, tmp_path, 10, parts=1)
+    assert (first[1], first[2], first[8], first[7]) == ("1.50", "1e3", "-0.0", "true")
+    assert (second[7], second[6]) == ('{"a":[1.0,"1.0",null]}', "é")
+    for text in ("[NaN]", '[{"uniqueid": "a"}] oops', "[1][2]", "['a']"):
+        with pytest.raises(ValueError):
+            parse_page(text)
 
 
 def test_each_page_is_requested_once(spark, tmp_path):
