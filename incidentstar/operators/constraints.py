@@ -95,8 +95,13 @@ def assert_batch(rows: DataFrame, unresolved: int) -> None:
     A fact that keeps the rules still keeps them with the batch, whose rows
     replace those of the same keys. So a load checks its own rows only.
     """
+    assert_loads(rows.withColumn("load", F.lit(0)), unresolved)
+
+
+def assert_loads(rows: DataFrame, unresolved: int) -> None:
+    """The same for many batches at once, told apart by ``load``; a key may come once in each."""
     required_null = reduce(or_, (F.col(c).isNull() for c in REQUIRED_FACT_COLUMNS))
-    found = rows.agg((F.count(F.lit(1)) - F.count_distinct("uniqueid")).alias("fact_key_unique"), F.count_if(required_null).alias("fact_required_not_null")).first().asDict()
+    found = rows.agg((F.count(F.lit(1)) - F.count_distinct("uniqueid", "load")).alias("fact_key_unique"), F.count_if(required_null).alias("fact_required_not_null")).first().asDict()
     _raise_for(found | {"fk_label": unresolved})
 
 

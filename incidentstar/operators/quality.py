@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from incidentstar.functions.timeparse import parse_wall_clock
@@ -87,6 +87,30 @@ def quality_report(feed: DataFrame, key: str = "uniqueid") -> DataFrame:
     )
 
 
+def _warnings(batch: str, copies: int, unexpected: int, lowest: str | None, highest: str | None) -> list[str]:
+    """Log what is odd about a batch; returns the messages."""
+    found = []
+    if copies:
+        found.append(f"{batch}: {copies} rows repeat the key of an earlier one and are left out")
+    if unexpected:
+        found.append(f"{batch}: {unexpected} rows have an unexpected gender, from {lowest!r} to {highest!r}")
+    for message in found:
+        log.warning("%s", message)
+    return found
+
+
+def _unexpected_gender() -> Column:
+    gender = gender_label(F.col("subject_gender"))
+    return F.when(gender.isNotNull() & ~gender.isin(EXPECTED_GENDERS), gender)
+
+
+def warn_by_run(feed: DataFrame) -> list[str]:
+    """The warnings of ``LoadWarnings`` for each run of a backlog, from one aggregation."""
+    odd = _unexpected_gender()
+    runs = key_checks(feed).join(feed.groupBy("run_no").agg(F.count(odd).alias("odd"), F.min(odd).alias("lowest"), F.max(odd).alias("highest")), "run_no")
+    return [m for r in sorted(runs.collect()) for m in _warnings(f"load {r['run_no']}", r["surplus"], r["odd"], r["lowest"], r["highest"])]
+
+
 class LoadWarnings:
     """Duplicate keys and unexpected genders of a batch, counted by the pass that cleans it.
 
@@ -100,8 +124,7 @@ class LoadWarnings:
         self._before, self._after = Observation(), Observation()
 
     def delivered(self, feed: DataFrame) -> DataFrame:
-        gender = gender_label(F.col("subject_gender"))
-        unexpected = F.when(gender.isNotNull() & ~gender.isin(EXPECTED_GENDERS), gender)
+        unexpected = _unexpected_gender()
         return feed.observe(self._before, F.count(F.lit(1)).alias("rows"), F.count(unexpected).alias("unexpected"),
                             F.min(unexpected).alias("lowest"), F.max(unexpected).alias("highest"))
 
@@ -109,11 +132,5 @@ class LoadWarnings:
         return rows.observe(self._after, F.count(F.lit(1)).alias("rows"))
 
     def report(self) -> list[str]:
-        before, found = self._before.get, []
-        if copies := before["rows"] - self._after.get["rows"]:
-            found.append(f"{self.batch}: {copies} rows repeat the key of an earlier one and are left out")
-        if before["unexpected"]:
-            found.append(f"{self.batch}: {before['unexpected']} rows have an unexpected gender, from {before['lowest']!r} to {before['highest']!r}")
-        for message in found:
-            log.warning("%s", message)
-        return found
+        before = self._before.get
+        return _warnings(self.batch, before["rows"] - self._after.get["rows"], before["unexpected"], before["lowest"], before["highest"])

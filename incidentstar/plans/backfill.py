@@ -17,15 +17,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentstar.operators.clean import dedup_keep_first, standardise
-from incidentstar.operators.constraints import assert_constraints
+from incidentstar.operators.clean import clean_records, dedup_keep_first, standardise
+from incidentstar.operators.constraints import assert_constraints, assert_dimensions, assert_loads, unresolved_labels
 from incidentstar.operators.dims import dimension_table, extend_dimensions, label_candidates
 from incidentstar.operators.facts import matched_rows, project_fact, resolve_foreign_keys, upsert_rows
 from incidentstar.operators.joins import estimate_bytes, maybe_broadcast
-from incidentstar.operators.quality import run_status
+from incidentstar.operators.quality import run_status, warn_by_run
 from incidentstar.plans.refresh import _failed_record, dimension_bytes
 from incidentstar.plans.store import MERGE_LOADS, MERGE_SHARE, WRITE_OPTIONS, Head, StarStore
 
@@ -178,3 +178,67 @@ def backfill(spark: SparkSession, feed: DataFrame, store: StarStore) -> StarStor
     if store.commit_rows():
         raise ValueError("backfill needs an empty store; use catch_up or the run-by-run refresh to continue one")
     return catch_up(spark, feed, store)
+
+
+def publish_each(spark: SparkSession, feed: DataFrame, store: StarStore, runs: list[tuple[int, object, str | None]]) -> None:
+    """Apply pending runs in one pass, but publish each by a commit of its own, in order.
+
+    ``runs`` lists number, time and error of every pending run; one with an error
+    changes nothing and one without rows in ``feed`` adds nothing, but both get
+    their audit row. All fact rows are written at once, each run's as a load of
+    its own. A version is a list of loads, so publishing a run takes one small
+    append, and a stop between two runs loses none that was published. New labels
+    are stored with the first run.
+    """
+    store.init()
+    commits = store.commit_rows()
+    log_id = max([c["log_id"] or 0 for c in commits], default=0)
+    commit_id = max([c["commit_id"] or 0 for c in commits], default=0)
+    head = Head.of(commits)
+    version = head.version if head else 0
+    good = [run_no for run_no, _, error in runs if error is None]
+    loads = {run_no: store.new_load(version + k) for k, run_no in enumerate(good, 1)}
+    figures, new = {}, head
+    if good:
+        warn_by_run(feed.where(F.col("run_no").isin(good)))
+        staged = store.checkpoint_path("backlog")
+        clean_records(feed, good).write.options(**WRITE_OPTIONS).partitionBy("run_no").parquet(staged)
+        cleaned = spark.read.schema(clean_records(feed).schema).parquet(staged)
+        load = store.new_load(version + 1)
+        dims = store.write_dimensions(extend_dimensions(store.dimensions(head) if head else None, label_candidates(cleaned)), load)
+        assert_dimensions(dims)
+        new = replace(head, dims_load=load) if head else Head(version, load)
+        new.dim_bytes = dimension_bytes(dims)
+
+        latest = latest_per_key(cleaned)
+        keys_bytes = estimate_bytes(latest.select("uniqueid"))
+        matched = matched_rows(store.fact(head), latest, keys_bytes)
+        types = dimension_table(dims, "incident_types").select("type_id", F.col("force_level").alias("old_level"))
+        levels = matched.join(maybe_broadcast(types, new.dim_bytes.get("incident_types")), "type_id", "left")
+        figures = run_figures(cleaned, latest, levels.select("uniqueid", "old_level"), head)
+
+        names = maybe_broadcast(spark.createDataFrame(list(loads.items()), "run_no int, load string"))
+        rows = cleaned.join(latest.select("uniqueid", "created_at"), "uniqueid").join(names, "run_no")
+        resolved = resolve_foreign_keys(rows, dims, new.dim_bytes).withColumn("unresolved", unresolved_labels())
+        batch = upsert_rows(project_fact(resolved, updated_at="landed_at", extra=("load", "unresolved")), matched)
+        seen = Observation()
+        store.write_loads(batch.observe(seen, F.count_if("unresolved").alias("unresolved")))
+        assert_loads(store.loads([loads[run_no] for run_no in figures]), seen.get["unresolved"])
+    for run_no, at, error in runs:
+        log_id += 1
+        commit_id += 1
+        if error is not None:
+            store.append_commits([_failed_record(run_no, at, 0, log_id, commit_id) | {"errors": error}])
+            continue
+        own = figures.get(run_no, {"records_fetched": 0, "records_new": 0, "records_updated": 0})
+        new = replace(new, version=new.version + 1)
+        if run_no in figures:
+            new.recent = [*new.recent, loads[run_no]]
+            new.recent_rows += own["records_fetched"]
+            new.recent_key_bytes += -(-keys_bytes * own["records_fetched"] // sum(f["records_fetched"] for f in figures.values()))
+            new.fact_rows, new.levels = own["fact_rows"], tuple(own[f"level_{k}"] for k in (1, 2, 3))
+        record = new.fields() | own | {"commit_id": commit_id, "kind": "refresh", "log_id": log_id, "run_no": run_no, "run_timestamp": at, "status": "success"}
+        store.append_commits([record])
+    if new and (new.recent_rows * MERGE_SHARE > new.fact_rows or len(new.recent) > MERGE_LOADS):
+        merged = replace(store.merge_recent(new), version=new.version + 1)
+        store.append_commits([merged.fields() | {"commit_id": commit_id + 1, "kind": "merge"}])

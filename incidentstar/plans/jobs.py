@@ -29,6 +29,8 @@ from incidentstar.plans import reports as R
 from incidentstar.plans import selections as SEL
 from incidentstar.plans.backfill import backfill
 from incidentstar.plans.refresh import load_feed_batch, refresh_runs
+from incidentstar.plans.source_refresh import refresh_from_sources
+from incidentstar.plans.source_refresh import vanished_records as gone_from_sources
 from incidentstar.plans.store import STAR_TABLES, StarStore
 from incidentstar.plans.view import incident_view as build_view
 from incidentstar.schemas import CALENDAR_FIELDS
@@ -38,6 +40,7 @@ from incidentstar.session import new_work_dir
 from incidentstar.sources import feed as S
 from incidentstar.sources.csv_files import read_csv_text, write_csv
 from incidentstar.sources.landing import Landing
+from incidentstar.sources.recorded import read_recorded, request_log
 
 CLEAN_ALL_FIELDS = [
     "run_no", "uniqueid", "incident_num", "incident_type", "precinct", "sector", "beat", "officer_id",
@@ -485,6 +488,31 @@ def fetch_retry_summary(spark, tables):
     return P.fetch_retry_summary(*_fetch_tables(spark, tables))
 
 
+def _source_tables(spark, tables):
+    return (S.read_table(spark, tables, S.SOURCE_REFRESHES_TABLE), S.read_table(spark, tables, S.SOURCE_REPLIES_TABLE))
+
+
+def live_paged_source_log(spark, tables):
+    """Every request that the paged reader makes of each source, its outcome and the wait due after it."""
+    refreshes, replies = _source_tables(spark, tables)
+    return request_log(refreshes, read_recorded(refreshes, replies))
+
+
+def source_refresh_audit(spark, tables):
+    """Refresh one star from every source, page by page; the audit row of each refresh."""
+    refreshes, replies = _source_tables(spark, tables)
+    store = StarStore(spark, new_work_dir(spark, "sources"))
+    return refresh_from_sources(spark, refreshes, read_recorded(refreshes, replies), store)
+
+
+def vanished_records(spark, tables):
+    """Records of the star built from all sources that their source no longer delivers."""
+    refreshes, replies = _source_tables(spark, tables)
+    store = StarStore(spark, new_work_dir(spark, "sources"))
+    refresh_from_sources(spark, refreshes, read_recorded(refreshes, replies), store)
+    return gone_from_sources(spark, store)
+
+
 # -- read-only SQL ------------------------------------------------------------
 
 def sql_gate(spark, tables):

@@ -137,16 +137,18 @@ def refresh_runs(spark: SparkSession, feed: DataFrame, store: StarStore, stop_af
     """Apply every landed run not yet committed, in run order; returns the audit log.
 
     ``mode="each"`` commits one new version per run. ``mode="backlog"`` applies
-    all pending runs in one pass and one commit (same star and audit rows), the
-    cheap way to absorb many runs at once. ``stop_after`` ends the job after
+    all pending runs in one pass and then publishes them one by one (same star and
+    audit rows), the cheap way to absorb many runs at once. ``stop_after`` ends the job after
     committing that run (a restart continues with the next one). Validation of
     all pending runs is one aggregation over the feed, done before any write.
     """
     if mode == "backlog":
-        from incidentstar.plans.backfill import catch_up
+        from incidentstar.plans.backfill import publish_each
 
-        pending = feed if stop_after is None else feed.where(F.col("run_no") <= stop_after)
-        catch_up(spark, pending, store)
+        done = [c["run_no"] for c in store.init().commit_rows() if c["kind"] == "refresh"]
+        pending = feed.where(~F.col("run_no").isin(done)) if done else feed
+        runs = [(run_no, at, missing_key_message(nulls) if nulls else None) for run_no, nulls, at in pending_runs(pending) if stop_after is None or run_no <= stop_after]
+        publish_each(spark, pending, store, runs)
         return store.update_log()
     if mode != "each":
         raise ValueError(f"unknown refresh mode {mode!r}")

@@ -169,6 +169,10 @@ class StarStore:
         """Write the rows of one load as they come, in few files."""
         rows.select(*FACT_FIELDS).write.options(**WRITE_OPTIONS).parquet(f"{self.root}/recent/load={load}")
 
+    def write_loads(self, rows: DataFrame) -> None:
+        """Write the rows of many loads at once, each into the folder that its ``load`` names."""
+        rows.select(*FACT_FIELDS, "load").repartition("load").write.mode("append").options(**WRITE_OPTIONS).partitionBy("load").parquet(f"{self.root}/recent")
+
     def merge_recent(self, head: Head) -> Head:
         """Merge the recent rows of ``head`` into the years they touch, old years of moved rows included.
 
@@ -205,13 +209,19 @@ class StarStore:
         """The fact rows that one load has written."""
         return self.spark.read.schema(FACT_SCHEMA).parquet(f"{self.root}/recent/load={load}")
 
+    def loads(self, names: list[str]) -> DataFrame:
+        """The fact rows that several loads have written, with their ``load``."""
+        base = f"{self.root}/recent"
+        schema = T.StructType([*FACT_SCHEMA, T.StructField("load", T.StringType())])
+        if not names:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/load={name}" for name in names])
+
     def _recent(self, head: Head) -> DataFrame:
         """The newest recent row of each key."""
         if len(head.recent) == 1:
             return self.recent_load(head.recent[0])
-        base = f"{self.root}/recent"
-        reader = self.spark.read.schema(T.StructType([*FACT_SCHEMA, T.StructField("load", T.StringType())])).option("basePath", base)
-        rows = reader.parquet(*[f"{base}/load={load}" for load in head.recent])
+        rows = self.loads(head.recent)
         return rows.groupBy("uniqueid").agg(F.max_by(F.struct(*FACT_FIELDS), "load").alias("row")).select("row.*")
 
     def fact(self, head: Head | None = None) -> DataFrame:

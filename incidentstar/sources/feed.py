@@ -10,6 +10,8 @@ from incidentstar.schemas import FEED_SCHEMA
 FEED_TABLE = "uof_feed"
 FETCH_REQUESTS_TABLE = "fetch_requests"
 PAGE_RESPONSES_TABLE = "page_responses"
+SOURCE_REFRESHES_TABLE = "source_refreshes"
+SOURCE_REPLIES_TABLE = "source_replies"
 FILTER_SELECTIONS_TABLE = "filter_selections"
 SQL_REQUESTS_TABLE = "sql_requests"
 

@@ -71,6 +71,16 @@ def test_restart_after_stop_and_interrupted_write(spark, feed, backfilled):
     assert store.update_log().count() == 5
 
 
+def test_backlog_publishes_each_run(spark, feed, backfilled):
+    store = StarStore(spark, new_work_dir(spark, "backlog"))
+    refresh_runs(spark, feed, store, stop_after=2, mode="backlog")
+    assert store.update_log().count() == 2
+    refresh_runs(spark, feed, store, mode="backlog")
+    assert_same_star(store, backfilled)
+    versions = store.commits().where("kind = 'refresh' AND status = 'success'").select("version").distinct().count()
+    assert versions == 4
+
+
 def test_stream_equals_backfill(spark, feed, backfilled, tmp_path):
     landing = str(tmp_path / "landed")
     land_runs(feed.repartition(3), landing)  # the rows of a run lie in several files
