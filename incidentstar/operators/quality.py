@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from incidentstar.functions.observed import observed
 from incidentstar.functions.timeparse import parse_wall_clock
 from incidentstar.operators.clean import EXPECTED_GENDERS, gender_label
 
@@ -132,5 +133,5 @@ class LoadWarnings:
         return rows.observe(self._after, F.count(F.lit(1)).alias("rows"))
 
     def report(self) -> list[str]:
-        before = self._before.get
-        return _warnings(self.batch, before["rows"] - self._after.get["rows"], before["unexpected"], before["lowest"], before["highest"])
+        before = observed(self._before, rows=0, unexpected=0, lowest=None, highest=None)
+        return _warnings(self.batch, before["rows"] - observed(self._after, rows=0)["rows"], before["unexpected"], before["lowest"], before["highest"])

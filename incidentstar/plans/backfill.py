@@ -20,6 +20,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from incidentstar.functions.observed import observed
 from incidentstar.operators.clean import clean_records, dedup_keep_first, standardise
 from incidentstar.operators.constraints import assert_constraints, assert_dimensions, assert_loads, unresolved_labels
 from incidentstar.operators.dims import dimension_table, extend_dimensions, label_candidates
@@ -223,7 +224,7 @@ def publish_each(spark: SparkSession, feed: DataFrame, store: StarStore, runs: l
         batch = upsert_rows(project_fact(resolved, updated_at="landed_at", extra=("load", "unresolved")), matched)
         seen = Observation()
         store.write_loads(batch.observe(seen, F.count_if("unresolved").alias("unresolved")))
-        assert_loads(store.loads([loads[run_no] for run_no in figures]), seen.get["unresolved"])
+        assert_loads(store.loads([loads[run_no] for run_no in figures]), observed(seen, unresolved=0)["unresolved"])
     for run_no, at, error in runs:
         log_id += 1
         commit_id += 1

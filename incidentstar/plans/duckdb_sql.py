@@ -295,3 +295,50 @@ passing AS (
 )""", """
 SELECT s.selection_id, count(p.incident_num) AS rows, count(DISTINCT p.incident_num) AS incidents
 FROM filter_selections s LEFT JOIN passing p USING (selection_id) GROUP BY s.selection_id""")
+
+RECORD_VERSIONS_SQL = _with(STAR_CTE + """,
+states AS (
+  SELECT uniqueid, run_no, coalesce(incident_num, 'None') AS incident_num, coalesce(incident_type_raw, 'None') AS type_name,
+         CAST(coalesce(force_level, 0) AS BIGINT) AS force_level, incident_date, incident_time, precinct AS precinct_name,
+         sector AS sector_name, beat, coalesce(officer_id, 'None') AS officer_id, coalesce(subject_id, 'None') AS subject_id,
+         subject_race AS race_name, subject_gender AS gender_name
+  FROM survivors
+),
+paired AS (
+  SELECT s.*, (SELECT max(p.run_no) FROM states p WHERE p.uniqueid = s.uniqueid AND p.run_no < s.run_no) AS previous FROM states s
+),
+starts AS (
+  SELECT n.* FROM paired n LEFT JOIN states o ON o.uniqueid = n.uniqueid AND o.run_no = n.previous
+  WHERE n.previous IS NULL OR n.incident_num <> o.incident_num OR n.type_name <> o.type_name OR n.force_level <> o.force_level
+    OR n.incident_date IS DISTINCT FROM o.incident_date OR n.incident_time IS DISTINCT FROM o.incident_time
+    OR n.precinct_name IS DISTINCT FROM o.precinct_name OR n.sector_name IS DISTINCT FROM o.sector_name
+    OR n.beat IS DISTINCT FROM o.beat OR n.officer_id <> o.officer_id OR n.subject_id <> o.subject_id
+    OR n.race_name IS DISTINCT FROM o.race_name OR n.gender_name IS DISTINCT FROM o.gender_name
+)""", """
+SELECT uniqueid, row_number() OVER w AS version, run_no AS from_run, lead(run_no) OVER w AS to_run,
+       incident_num, type_name, force_level, incident_date, incident_time, precinct_name, sector_name, beat, officer_id,
+       subject_id, race_name, gender_name
+FROM starts WINDOW w AS (PARTITION BY uniqueid ORDER BY run_no)""")
+WATERMARK_GAP_SQL = _with(STAR_CTE + """,
+timed AS (
+  SELECT s.run_no, s.uniqueid,
+         s.incident_date + to_microseconds((p_hour * 3600 + p_minute * 60 + p_second) * CAST(1000000 AS BIGINT)
+           + CAST(rpad(left(coalesce(nullif(regexp_extract(v.s_time, '[.]([0-9]+)$', 1), ''), '0'), 6), 6, '0') AS BIGINT)) AS at
+  FROM survivors s JOIN valid v USING (ingest_seq)
+),
+marks AS (
+  SELECT r.run_no, (SELECT max(t.at) FROM timed t WHERE t.run_no < r.run_no) AS watermark
+  FROM (SELECT DISTINCT run_no FROM timed) r
+),
+judged AS (
+  SELECT t.*, m.watermark, m.watermark IS NULL OR coalesce(t.at > m.watermark, false) AS taken,
+         min(t.run_no) OVER (PARTITION BY t.uniqueid) = t.run_no AS fresh
+  FROM timed t JOIN marks m USING (run_no)
+)""", """
+SELECT run_no, watermark, count(*) FILTER (WHERE taken), count(*) FILTER (WHERE NOT taken AND fresh), count(*) FILTER (WHERE NOT taken AND NOT fresh)
+FROM judged GROUP BY run_no, watermark""")
+HIDDEN_DUPLICATES_SQL = _with(STAR_CTE, """
+SELECT incident_year, incident_num, officer_id, subject_id, count(*) AS copies, list(uniqueid ORDER BY uniqueid) AS keys,
+       count(DISTINCT (type_id, incident_date, incident_time, day_of_week, hour_of_day, precinct_id, sector_id, beat, race_id, gender_id)) = 1 AS same_values
+FROM fact WHERE incident_year IS NOT NULL AND 'None' NOT IN (incident_num, officer_id, subject_id)
+GROUP BY ALL HAVING count(*) > 1""")

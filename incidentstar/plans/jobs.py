@@ -25,6 +25,7 @@ from incidentstar.operators.dims import DIMENSIONS_SCHEMA
 from incidentstar.operators.facts import resolve_foreign_keys as resolve_keys
 from incidentstar.operators.quality import NullKeyError
 from incidentstar.plans import filters as FL
+from incidentstar.plans import history as H
 from incidentstar.plans import reports as R
 from incidentstar.plans import selections as SEL
 from incidentstar.plans.backfill import backfill
@@ -190,6 +191,21 @@ def star_dimensions(spark, tables):
     return star(spark, tables).dimensions()
 
 
+def record_versions(spark, tables):
+    """Every state each record had in the star, and from which run to which."""
+    return H.record_versions(C.clean_records(_cleaned(spark, tables)))
+
+
+def watermark_load_gap(spark, tables):
+    """Records that loading only what is later than the last event time would miss, by run."""
+    return H.watermark_gap(C.dedup_keep_first(_cleaned(spark, tables).select("run_no", "uniqueid", "ingest_seq", "occured_date_time")))
+
+
+def hidden_duplicates(spark, tables):
+    """Officer-subject pairings stored under several keys."""
+    return H.hidden_duplicates(star(spark, tables).fact())
+
+
 def resolve_foreign_keys(spark, tables):
     """Cleaned records with their five labels swapped for the final dimension keys."""
     store = star(spark, tables)

@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from incidentstar.functions.observed import observed
 from incidentstar.operators.clean import clean_records
 from incidentstar.operators.constraints import assert_batch, assert_dimensions, unresolved_labels
 from incidentstar.operators.dims import DIMENSIONS, dimension_table, extend_dimensions, label_candidates, label_expressions
@@ -74,7 +75,7 @@ def load_batch(store: StarStore, landed: DataFrame, run_ts, head: Head | None, n
         sized = cleaned.observe(sizes, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("uniqueid")), F.lit(0)).alias("keys"), F.coalesce(F.sum(label_bytes), F.lit(0)).alias("labels"))
         write_csv(sized.drop("landed_at"), store.checkpoint_path(name), options=WRITE_OPTIONS)
         warnings.report()
-        size = sizes.get
+        size = observed(sizes, rows=0, keys=0, labels=0)
         rows, keys_bytes = size["rows"], size["rows"] * ROW_OVERHEAD_BYTES + size["keys"]
 
         version = head.version + 1 if head else 1
@@ -96,7 +97,7 @@ def load_batch(store: StarStore, landed: DataFrame, run_ts, head: Head | None, n
         fresh = upsert_rows(batch, matched_rows(store.fact(head), cleaned, keys_bytes)).join(maybe_broadcast(types, new.dim_bytes["incident_types"]), "old_type_id", "left")
         change = [(F.count_if(F.col("stored_level") == k) - F.count_if(F.col("old_level") == k)).alias(f"level_{k}") for k in (1, 2, 3)]
         store.write_recent(fresh.observe(figures, F.count_if("known").alias("known"), F.count_if("unresolved").alias("unresolved"), *change), load)
-        found = figures.get
+        found = observed(figures, known=0, unresolved=0, level_1=0, level_2=0, level_3=0)
         new.recent = [*new.recent, load]
         assert_batch(store.recent_load(load), found["unresolved"])
     finally:

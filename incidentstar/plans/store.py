@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from incidentstar.functions.observed import observed
 from incidentstar.operators.dims import DIMENSIONS, DIMENSIONS_SCHEMA, dimension_table
 from incidentstar.operators.joins import maybe_broadcast
 from incidentstar.schemas import FACT_FIELDS, FACT_SCHEMA, UPDATE_LOG_FIELDS
@@ -163,7 +164,7 @@ class StarStore:
         laid_out = fact.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("load", F.lit(load))
         laid_out = laid_out.observe(seen, F.collect_set(F.coalesce(F.col("incident_year").cast("string"), F.lit(NO_YEAR))).alias("years"))
         laid_out.write.mode("append").options(**WRITE_OPTIONS).partitionBy("incident_year", "load").parquet(f"{self.root}/incidents")
-        return {year: load for year in seen.get["years"]}
+        return {year: load for year in observed(seen, years=[])["years"]}
 
     def write_recent(self, rows: DataFrame, load: str) -> None:
         """Write the rows of one load as they come, in few files."""

@@ -81,6 +81,8 @@ def spark_rows(df):
         if f.dataType.simpleString() == "timestamp":
             cols.append(F.date_format(F.to_utc_timestamp(F.col(f.name), df.sparkSession.conf.get(
                 "spark.sql.session.timeZone")), "yyyy-MM-dd'T'HH:mm:ss").alias(f.name))
+        elif f.dataType.simpleString() == "timestamp_ntz":
+            cols.append(F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss").alias(f.name))
         else:
             cols.append(F.col(f.name))
     return [tuple(r) for r in df.select(*cols).collect()]

@@ -28,7 +28,9 @@ CASES = [
     (jobs.star_fact_final, D.STAR_FACT_SQL),
     (jobs.star_dimensions, D.STAR_DIMENSIONS_SQL),
     (jobs.resolve_foreign_keys, D.RESOLVED_KEYS_SQL),
-    (jobs.audit_history, None),
+    (jobs.record_versions, D.RECORD_VERSIONS_SQL),
+    (jobs.watermark_load_gap, D.WATERMARK_GAP_SQL),
+    (jobs.hidden_duplicates, D.HIDDEN_DUPLICATES_SQL),
     (jobs.incident_view, D.INCIDENT_VIEW_SQL),
     (jobs.filter_default_rows, D.DEFAULT_FILTER_ROWS_SQL),
     (jobs.filter_options, D.FILTER_OPTIONS_SQL),

@@ -85,3 +85,12 @@ def test_daily_refresh_cost(spark):
     assert (cost["records_fetched"], cost["records_new"], cost["records_updated"], cost["status"]) == (audit["records_fetched"], audit["records_new"], audit["records_updated"], audit["status"])
     assert cost["fact_rows_after"] == cost["fact_rows_before"] + cost["records_new"] == jobs.star_fact_final(spark, tables).count()
     assert cost["seconds"] > 0
+
+
+def test_an_empty_batch(spark, store):
+    from incidentstar.plans.refresh import load_feed_batch
+
+    assert load_feed_batch(store, spark.createDataFrame([], FEED_SCHEMA), datetime(2026, 8, 3)) == {"total": 0, "new": 0, "updated": 0}
+    fresh = S.StarStore(spark, new_work_dir(spark, "empty"))
+    assert load_feed_batch(fresh, spark.createDataFrame([], FEED_SCHEMA), datetime(2026, 8, 3)) == {"total": 0, "new": 0, "updated": 0}
+    assert fresh.fact().count() == 0 and store.fact().count() == 31
