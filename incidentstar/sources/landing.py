@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentstar.schemas import RAW_FIELDS, RAW_SCHEMA
+from incidentstar.sources.pages import array_length
 
 LANDED_SCHEMA = T.StructType([T.StructField("ingest_seq", T.LongType()), *RAW_SCHEMA.fields])
 LANDING_LOG_SCHEMA = T.StructType(
@@ -78,7 +79,7 @@ def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), F.col("value").alias("body")
     )
-    bad = files.where(F.json_array_length("body").isNull()).limit(1).collect()
+    bad = files.where(array_length("body").isNull()).limit(1).collect()
     if bad:
         raise ValueError(f"raw input must be a JSON array of records: {bad[0]['file']}")
     parsed = files.select(

@@ -16,7 +16,7 @@ are then joined back and exploded. Nothing is walked page by page on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,13 +32,21 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 BODY_KEY = ["fetch_id", "page_offset", "attempt", "body_hash"]
 
 
-def is_json_array(body) -> F.Column:
-    return F.json_array_length(body).isNotNull()
+def array_length(body: str) -> Column:
+    """Records of a body that is a JSON array, and nothing else; null for any other text.
+
+    Spark's functions for arrays read on leniently after one has begun. In
+    brackets of its own, only a well-formed body is the single element.
+    """
+    boxed = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    strict = (F.json_array_length(boxed) == 1) & F.try_parse_json(boxed).isNotNull()
+    return F.when(strict, F.json_array_length(body)).cast("long")
 
 
 def scan_json_pages(page_responses: DataFrame) -> DataFrame:
     """Per attempt: whether the body is a JSON array, its length, null keys and numeric officer ids."""
-    arr = is_json_array(F.col("body"))
+    length = array_length("body")
+    arr = length.isNotNull()
     records = F.from_json(F.col("body"), RECORDS_SCHEMA)
     raw = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
     numeric = F.aggregate(
@@ -52,7 +60,7 @@ def scan_json_pages(page_responses: DataFrame) -> DataFrame:
     facts = page_responses.select(
         "response_id",
         arr.alias("is_array"),
-        F.when(arr, F.json_array_length("body").cast("long")).alias("records"),
+        length.alias("records"),
         F.when(arr, null_keys).alias("null_keys"),
         F.when(arr, numeric).alias("numeric_ids"),
     )
@@ -62,9 +70,9 @@ def scan_json_pages(page_responses: DataFrame) -> DataFrame:
 def page_attempts(fetch_requests: DataFrame, page_responses: DataFrame) -> DataFrame:
     """One row per (fetch, page number): the attempt it used, its record count and its retries, but no body."""
     req = fetch_requests.select("fetch_id", F.col("page_limit").alias("limit"), "max_records")
-    n = F.when(F.col("http_status").between(200, 299), F.json_array_length("body"))
+    n = F.when(F.col("http_status").between(200, 299), array_length("body"))
     attempts = page_responses.where(F.col("attempt").between(1, MAX_ATTEMPTS)).select(
-        "fetch_id", "page_offset", "attempt", F.xxhash64("body").alias("body_hash"), n.cast("long").alias("n")
+        "fetch_id", "page_offset", "attempt", F.xxhash64("body").alias("body_hash"), n.alias("n")
     )
     attempts = attempts.join(req, "fetch_id").where(
         (F.col("page_offset") >= 0) & (F.col("page_offset") % F.col("limit") == 0)

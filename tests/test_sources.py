@@ -137,3 +137,13 @@ def test_scan_json_pages_matches_python(spark):
         else:
             want = (False, None, None, None)
         assert got[rid] == want, rid
+
+
+def test_only_whole_json_arrays_count(spark):
+    from incidentstar.sources.pages import array_length
+
+    # Made-up bodies for the test.
+    bodies = {'[{"uniqueid": "a"}]': 1, " [] \n": 0, '[1, "x", null]': 3, '[{"uniqueid": "a"}] oops': None, '[{"a": 1}][1]': None, "['a']": None,
+              '[{"uniqueid": "a"}': None, '{"a": []}': None, "[1],[2]": None, "": None, None: None}
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", array_length("body")).collect()
+    assert dict(map(tuple, found)) == bodies

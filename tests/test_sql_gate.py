@@ -14,6 +14,11 @@ CASES = [
     ("with recursive n(x) as (select 1 union all select x + 1 from n where x < 3) select x from n", True, True),
     ("SELECT * FROM no_such_table", True, True),
     ("SELECT 1 -- trailing comment", True, True),
+    ("SELECT 1; -- done", True, True),
+    ("SELECT ';' AS a; /* all; of it */ ;\n-- done", True, True),
+    ("SELECT '; -- x'", True, True),
+    ("SELECT 1; -- done\nDROP TABLE races", True, False),
+    ("SELECT 1 FROM no_such_table) UNION (SELECT 2", True, False),
     ("selectx FROM incidents", True, False),
     ("SELECT 1; DELETE FROM incidents", True, False),
     ("WITH x AS (SELECT 1) INSERT INTO races SELECT 1, 'Z' FROM x", True, False),
