@@ -1,8 +1,8 @@
-"""Connected components of a graph held as a DataFrame of edges."""
+"""Connected components of a graph held as a DataFrame of edges, and helpers that operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentstar.session import work_root
@@ -14,6 +14,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """The columns that an operator uses, with all others in one struct, so that none clashes with a column it adds.
+
+    The list restores the columns of ``docs`` afterwards.
+    """
+    others = [c for c in docs.columns if c not in used]
+    packed = docs.select(*used, F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("_others"))
+    return packed, [F.col(f"_others.`{c}`") if c in others else F.col(c) for c in docs.columns]
+
+
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link neighbours to the smallest of a node's neighbourhood: its larger ones, or the node and its smaller ones."""
     out = edges.select("graph", F.col("a").alias("node"), F.col("b").alias("other"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentstar.llm.components import saved
+from incidentstar.llm.components import saved, set_aside
 from incidentstar.llm.textarrays import Index, Texts, byte_grams, padded, slices
 
 ORDER = 5
@@ -114,7 +114,8 @@ def _ranked(trusted: DataFrame) -> DataFrame:
 
 
 def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` with the column perplexity (per byte) under a model of the ``trusted`` (doc_id) texts among them."""
+    """``docs`` with the column perplexity (per byte) under a model of the ``trusted`` (doc_id) texts among them; one of that name is replaced."""
+    docs = docs.drop("perplexity")
     sample = docs.select("doc_id", "text").join(F.broadcast(_ranked(trusted)), "doc_id", "left_semi").where(F.length("text").between(1, SAMPLE_CHARS))
     model = docs.sparkSession.sparkContext.broadcast(KneserNey(*_gram_counts(sample)))
     names, at = docs.columns, docs.columns.index("text")
@@ -124,7 +125,7 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             parts = [model.value.perplexities(texts) for _, texts in slices(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts) if parts else np.zeros(0))], names=[*names, "perplexity"])
 
-    return docs.mapInArrow(score, docs.drop("perplexity").schema.add("perplexity", "double"))
+    return docs.mapInArrow(score, docs.select("*").schema.add("perplexity", "double"))
 
 
 def _parts(trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,7 +163,8 @@ def _judged(scored: DataFrame, limits: DataFrame) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps. Texts are scored twice rather than shuffled or stored."""
+    own, columns = set_aside(docs, "doc_id", "text", "lang")
     teach, judge = _parts(trusted)
-    scored = with_perplexity(docs, teach)
+    scored = with_perplexity(own, teach)
     limits = _limits(saved(scored.select("doc_id", "lang", "perplexity")), judge)
-    return _judged(scored, limits).where("kept").select(*docs.columns)
+    return _judged(scored, limits).where("kept").select(*columns)

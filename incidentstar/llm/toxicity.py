@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentstar.llm.components import set_aside
 from incidentstar.llm.textarrays import Texts, mix, slices
 
 BUCKETS = 1 << 18
@@ -215,8 +216,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns the columns of ``docs`` and toxicity, from 0 to 1; one half and above
     reads as toxic. A null text, or one without words, scores as harmless. Null
     labels teach nothing; with labels of one class only, all texts get that
-    class. Repeated rows get the same score.
+    class. Repeated rows get the same score. A column named toxicity is replaced.
     """
+    docs = docs.drop("toxicity")
     model = docs.sparkSession.sparkContext.broadcast(train_on(docs, labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,4 +227,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts) if parts else np.zeros(0))], names=[*names, "toxicity"])
 
     names, at = docs.columns, docs.columns.index("text")
-    return docs.mapInArrow(score, docs.drop("toxicity").schema.add("toxicity", "double"))
+    return docs.mapInArrow(score, docs.select("*").schema.add("toxicity", "double"))
+
+
+def keep_harmless_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``toxicity_scores`` takes for harmless, with all their columns as they are."""
+    own, columns = set_aside(docs, "doc_id", "text")
+    return toxicity_scores(own, labels).where("toxicity < 0.5").select(*columns)
