@@ -8,20 +8,19 @@ from the last stage packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incidentstar.llm.jaccard_join import one_of_each_group
 from incidentstar.llm.jobs import ranks_file, table
 from incidentstar.llm.packing import pack_documents
 from incidentstar.llm.quality import keep_good_texts
 from incidentstar.llm.source_mixture import mix_sources
-from incidentstar.llm.toxicity import toxicity_scores
+from incidentstar.llm.toxicity import keep_harmless_texts
 from incidentstar.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model takes for harmless."""
-    return toxicity_scores(docs, table(spark, folder, "labels")).where(F.col("toxicity") < 0.5).select(*docs.columns)
+    return keep_harmless_texts(docs, table(spark, folder, "labels"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
