@@ -8,6 +8,7 @@ other through the chain. Viterbi's algorithm finds the likeliest labels.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import exp, log
@@ -26,7 +27,9 @@ UNSEEN = ("script", "style", "noscript", "template", "textarea", "svg", "iframe"
 #: Tags that a new one of the same group ends.
 SIBLINGS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"), "option": ("option",)}
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>?)|<[!?][^>]*+(>?)", re.S)
+#: Tags of a page whose quotes don't close: each ends at the next bracket.
+_PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>)|<[!?][^>]*+(>)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _PART = re.compile(r"[a-z]+")
 _END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in UNSEEN}
@@ -46,13 +49,37 @@ class Block:
         return [*out, "first"] if first else out
 
 
+def _tags(html: str) -> Iterator[tuple[str, str | None, str | None, str | None, int]]:
+    """The text before each tag, whether the tag closes, its name and attributes, and where it ends; last the text after all tags.
+
+    A caller may send a later place to go on from. Each part of a page is read a
+    fixed number of times: once a tag has no end, quotes no longer count, and
+    nothing behind the last bracket is searched for tags.
+    """
+    at = begin = 0
+    pattern, stop = _TAG, len(html)
+    while found := pattern.search(html, at, stop):
+        closing, tag, attributes, end, other_end = found.groups()
+        if end == "" or other_end == "":
+            pattern, stop = _PLAIN_TAG, html.rfind(">") + 1
+            at = found.start()
+            continue
+        at = found.end()
+        if end is None and other_end is None and not found[0].endswith("-->"):
+            at = len(html)  # a comment that nothing ends
+        at = (yield html[begin : found.start()], closing, tag, attributes, at) or at
+        begin = at
+    yield html[begin:], None, None, None, len(html)
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page with any text, in page order."""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
     parts: list[str] = []
-    linked = at = 0
+    linked, skip_to = 0, None
     in_link = False
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         nonlocal linked
@@ -63,22 +90,22 @@ def page_blocks(html: str) -> list[Block]:
             parts.clear()
         linked = 0
 
+    tags = _tags(html)
     while True:
-        found = _TAG.search(html, at)
-        text = html[at : found.start() if found else len(html)]
+        try:
+            text, closing, tag, attributes, at = tags.send(skip_to)
+        except StopIteration:
+            break
+        skip_to = None
         if text:
             parts.append(text)
             linked += len(text) if in_link else 0
-        if not found:
-            break
-        at = found.end()
-        closing, tag, attributes = found.groups()
         if not tag:
             continue
         tag = tag.lower()
         if tag in _END and not closing:
             end = _END[tag].search(html, at)
-            at = end.end() if end else len(html)
+            skip_to = end.end() if end else len(html)
         elif tag == "a":
             in_link = not closing
         elif tag == "br":
@@ -87,8 +114,10 @@ def page_blocks(html: str) -> list[Block]:
             flush()
             in_link = False
             ends = (tag,) if closing else SIBLINGS.get(tag, ())
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if any(map(opened.__getitem__, ends)) else ():
                 if stack[k][0] in ends:
+                    for name, _, _ in stack[k:]:
+                        opened[name] -= 1
                     del stack[k:]
                     break
                 if not closing and stack[k][0] not in SIBLINGS:
@@ -96,6 +125,7 @@ def page_blocks(html: str) -> list[Block]:
             if not closing and tag != "hr":
                 names = {f".{p}" for value in _NAMES.findall(attributes) for p in _PART.findall(value.lower())}
                 stack.append((tag, tuple(sorted({*stack[-1][1], tag, *names})), "data-main" in attributes))
+                opened[tag] += 1
     flush()
     return blocks
 

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -269,3 +270,18 @@ def test_pages(spark):
     frame = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in page_text.extract_text(frame).collect()}
     assert got == {1: "Café\n\nOne & two three, and more of it.\n\nFour five six seven.", 2: "", 3: ""}
+
+
+@pytest.mark.parametrize("part", ["x <y ", "<y 'a ", "<!y ", "<a", '<p title="', "<div></p>", "<!-- ", "</div "])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    blocks = page_text.page_blocks("<p>One.</p>" + part * (1_000_000 // len(part)))
+    assert blocks[0].text == "One." and time.process_time() - start < 5
+
+
+def test_tags_that_do_not_end():
+    texts = lambda html: [b.text for b in page_text.page_blocks(html)]
+    assert texts("<p>it's a <b so <i>it</i> is</p><p title='a'>two") == ["it's a it is", "two"]
+    assert texts("<p title='a>b'>one</p><!-- two <p>three") == ["one"]
+    assert texts("<p>one <two") == ["one <two"]
+    assert texts("<p>1<script>if (a<b) '</script>2<p>3") == ["12", "3"]
