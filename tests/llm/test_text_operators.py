@@ -145,16 +145,54 @@ def test_context_tree_chances_add_up():
     assert (10 ** context_tree.gram_scores(code, counts, context_tree.top_levels(full))).sum() == pytest.approx(1)
 
 
-def test_kneser_ney(spark, docs, rows, nothing):
-    grams = np.concatenate([quality._grams(t)[0] for _, t in slices(pa.array(["abracadabra", "a cat on a mat", ""]))])
-    model = quality.KneserNey(*np.unique(grams, return_counts=True))
-    for context in (b"rbaa", b"zzzz", b"\xff\xff\xff\xff"):
-        code = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(context, "big") << 8)
-        assert np.exp(model.log_chances(code).astype(float)).sum() == pytest.approx(1, abs=1e-5)
+def plain_kneser_ney(trusted):
+    """The probability of the last byte of an n-gram, by the textbook's recursion over dictionaries."""
+    counts = {5: Counter(s[i - 4 : i + 1] for t in trusted for s in [b"\xff" * 4 + t.encode() + b"\xff"] for i in range(4, len(s)))}
+    for order in (4, 3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+    totals, discounts = defaultdict(Counter), {}
+    for order, found in counts.items():
+        n = [max(sum(v == k for v in found.values()), 1) for k in (1, 2, 3, 4)]
+        base = n[0] / (n[0] + 2 * n[1])
+        discounts[order] = [0, *(min(max(k - (k + 1) * base * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))]
+        for gram, v in found.items():
+            totals[gram[:-1]]["n"] += v
+            totals[gram[:-1]]["left"] += discounts[order][min(v, 3)]
+
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        below, context = chance(gram[1:]), totals.get(gram[:-1])
+        v = counts[len(gram)][gram]
+        return (v - discounts[len(gram)][min(v, 3)] + context["left"] * below) / context["n"] if context else below
+
+    return chance
+
+
+@pytest.mark.parametrize("block_bytes", [60, 8_000_000])
+def test_perplexity_against_plain_kneser_ney(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(quality, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(quality, "SHARDS_PER_COPY", 3)
+    texts = ["abracadabra", "a cat on a mat sat on a bat", "", "naïve Čapek", "zzzz", None, "a cat sat", "a cat sat", "mat " * 30]
+    frame = spark.createDataFrame([(i, t, i / 2) for i, t in enumerate(texts)], "doc_id long, text string, `rows` double")
+    trusted = spark.createDataFrame([(i,) for i in (0, 1, 2, 3, 3, 7, None, 99)], "doc_id long")
+    chance = plain_kneser_ney([texts[i] for i in (0, 1, 2, 3, 7)])
+    assert sum(chance(b"a ca" + bytes([w])) for w in range(256)) == pytest.approx(1)
+    got = {r.doc_id: r for r in quality.with_perplexity(frame, trusted).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        s = b"\xff" * 4 + (text or "").encode() + b"\xff"
+        logs = [math.log(chance(s[k - 4 : k + 1])) for k in range(4, len(s))]
+        assert got[i].perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4)
+        assert got[i].text == text and got[i]["rows"] == i / 2
+
+
+def test_quality_limits(spark, docs, rows, nothing):
     junk = spark.createDataFrame([(9000, "%%$ #@! " * 40, "s", "en", "x"), (9001, None, "s", None, "x")], docs.schema)
     verdicts = {r.doc_id: r.kept for r in quality.quality_verdicts(docs.union(junk), docs.where("length(text) > 200").select("doc_id")).collect()}
     assert not verdicts[9000] and verdicts[2004] and np.mean([verdicts[i] for i, t, _ in rows[:60] if len(t) > 200]) > 0.9
     assert quality.keep_good_texts(docs, nothing).count() == docs.count()  # nothing to judge by
+    assert quality.quality_verdicts(docs.limit(0), nothing).count() == 0
 
 
 def test_toxicity_of_unseen_misspellings(spark, nothing):
