@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from incidentstar.llm.components import saved, set_aside
 from incidentstar.llm.context_tree import Tally
 from incidentstar.llm.textarrays import Index, Texts, byte_grams, padded, slices
+from incidentstar.operators.joins import ROW_OVERHEAD_BYTES, maybe_broadcast
 from incidentstar.session import new_work_dir
 
 ORDER = 5
@@ -239,6 +240,7 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame, columns: list[str] | No
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = -(-shards // SHARDS_PER_COPY)  # a shard's counts are copied, so that its blocks are dealt over several tasks
     known = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct()
+    known = maybe_broadcast(known, known.count() * ROW_OVERHEAD_BYTES)  # texts are shuffled for this join only when the ids are too many
     counts = saved(_trusted_counts(docs.select("doc_id", "text").join(known, "doc_id", "left_semi"), shards))
     short = docs.sparkSession.sparkContext.broadcast(_short_contexts(counts))
 
