@@ -68,3 +68,18 @@ def test_results_of_unnamed_and_repeated_columns(spark, tmp_path):
     assert found[1] == ['{"1.5":1.5}'] and len(found[2]) == 3 and found[3] == ['{"id":2,"id_2":2}']
     assert "nothing" in next(r["error"] for r in rows if r["request_id"] == 4)
     assert not accepts(spark, "SELECT 1) UNION (SELECT 2")
+
+
+def test_results_meet_their_requests_without_a_shuffle(spark, tmp_path):
+    from incidentstar.plans.sql import run_requests
+
+    spark.range(5).createOrReplaceTempView("few")
+    texts = {1: "SELECT id FROM few", 2: "SELECT id FROM few;", 3: "SELECT id FROM few WHERE id > 9", 4: "DROP TABLE few", 5: None, 6: "SELECT id FROM few"}
+    out = run_requests(spark, spark.createDataFrame(list(texts.items()), "request_id bigint, sql_text string"), str(tmp_path / "out"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(result" not in plan
+    rows = out.collect()
+    found = {k: sorted((r["status"], r["row_json"]) for r in rows if r["request_id"] == k) for k in texts}
+    assert found[1] == found[2] == found[6] == [("ok", f'{{"id":{k}}}') for k in range(5)]
+    assert (found[3], found[4], found[5]) == ([("ok", None)], [("refused", None)], [("refused", None)])
+    assert len(list((tmp_path / "out").iterdir())) == 2  # two different queries, two stored results
