@@ -129,3 +129,18 @@ def test_second_load(spark, loaded):
     view = incident_view(store.fact(), store.dimensions())
     options = FL.filter_options(view).where("filter = 'precinct'").collect()
     assert "Southwest" not in {r["value"] for r in options}
+
+
+def test_only_rows_that_may_have_copies_are_compared(spark, monkeypatch):
+    from incidentstar.operators import clean as C
+
+    # Made-up rows: every tenth key comes twice in its run, two rows have no key.
+    keys = [(i, i % 3, f"K{i}") for i in range(300)] + [(1000 + i, i % 3, f"K{i}") for i in range(0, 300, 10)] + [(2000, 0, None), (2001, 0, None)]
+    rows = spark.createDataFrame(keys, "ingest_seq long, run_no int, uniqueid string")
+    compared, dedup = [], C.dedup_keep_first
+    monkeypatch.setattr(C, "dedup_keep_first", lambda df, *a: compared.append(df.count()) or dedup(df, *a))
+    found = C.drop_copies(rows)
+    assert compared == [62]
+    assert sorted(found.collect(), key=str) == sorted(dedup(rows).collect(), key=str)
+    monkeypatch.setattr(C, "BROADCAST_LIMIT_BYTES", 0)
+    assert C.drop_copies(rows).count() == 301 and compared == [62, 332]

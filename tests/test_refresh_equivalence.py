@@ -1,12 +1,14 @@
 """Run-by-run refresh, restart, streaming and one-pass backfill build the same star."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from incidentstar.plans.backfill import backfill, catch_up
 from incidentstar.plans.refresh import refresh_runs
-from incidentstar.plans.store import StarStore
+from incidentstar.plans.store import Head, StarStore
 from incidentstar.session import new_work_dir
 from incidentstar.sources.feed import read_feed
 from incidentstar.streaming.incremental import land_runs, stream_refresh
@@ -137,3 +139,18 @@ def test_a_version_breaking_a_rule_is_not_published(spark):
         from incidentstar.operators.constraints import assert_constraints
 
         assert_constraints(bad, store.dimensions())
+
+
+def folders(path):
+    return sorted(p.name for p in Path(path.removeprefix("file:")).iterdir() if p.is_dir())
+
+
+def test_a_backlog_is_one_load_and_one_append(spark, feed):
+    store = StarStore(spark, new_work_dir(spark, "backlog"))
+    refresh_runs(spark, feed, store, mode="backlog")
+    commits = [c for c in store.commit_rows() if c["kind"] == "refresh"]
+    assert len(commits) == len(RUNS) and all(len(c["recent"]) == 1 for c in commits if c["version"])
+    assert len(folders(f"{store.root}/recent")) == 1
+    assert store.commits().where("kind = 'refresh'").select(F.input_file_name()).distinct().count() == 1
+    # Each version holds the runs up to its own.
+    assert all(store.fact(Head.of([c])).count() == c["fact_rows"] for c in commits if c["version"])
