@@ -3,8 +3,10 @@
 A landing holds the rows of its runs, in as many files as they need, and a small
 manifest for each run that is complete. The stream reads the manifests in
 landing order, one in each micro-batch, and applies the whole run it names with
-the validation, upsert and audit of the batch job. Late rows are applied like
-any other, so there is no watermark. Progress is kept twice: the stream's
+the validation, upsert and audit of the batch job. When several runs have landed,
+the first micro-batch writes the rows of all of them in one pass; each is still
+published by its own micro-batch. Late rows are applied like any other, so there
+is no watermark. Progress is kept twice: the stream's
 checkpoint knows the manifests it has consumed and the commit log the runs that
 were applied, so a micro-batch that is replayed after a failure changes nothing.
 """
@@ -14,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentstar.plans.refresh import refresh_runs
+from incidentstar.plans.backfill import merge_when_due, prepare_runs
+from incidentstar.plans.refresh import missing_key_message, pending_runs
 from incidentstar.plans.store import StarStore
 from incidentstar.sources.feed import conform
 
@@ -33,14 +36,24 @@ def stream_refresh(spark: SparkSession, landing: str, store: StarStore, checkpoi
     """Apply every landed run whose manifest was not seen yet, then stop (an available-now trigger)."""
     store.init()
 
+    done = {c["run_no"] for c in store.commit_rows() if c["kind"] == "refresh"}
+    written: list[dict] = []  # commit rows of runs whose rows are written, in the order of the runs
+
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession  # all frames of a load belong to one session
-        for run_no in sorted(r["run_no"] for r in batch.distinct().collect()):
-            rows = session.read.parquet(f"{landing}/runs").where(F.col("run") == run_no).drop("run")
-            refresh_runs(session, conform(rows), StarStore(session, store.root))
+        own = StarStore(session, store.root)
+        for run_no in sorted({r["run_no"] for r in batch.collect()} - done):
+            if not written or written[0]["run_no"] != run_no:
+                landed = {r["run_no"] for r in session.read.schema(MANIFEST_SCHEMA).parquet(f"{landing}/manifests").collect()}
+                pending = sorted(r for r in landed - done if r >= run_no)
+                rows = conform(session.read.parquet(f"{landing}/runs").where(F.col("run").isin(pending)).drop("run"))
+                written[:] = prepare_runs(session, rows, own, [(r, at, missing_key_message(nulls) if nulls else None) for r, nulls, at in pending_runs(rows)])
+            own.append_commits([written.pop(0)])
+            done.add(run_no)
 
     manifests = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/manifests")
     query = manifests.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    merge_when_due(store)

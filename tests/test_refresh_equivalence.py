@@ -154,3 +154,11 @@ def test_a_backlog_is_one_load_and_one_append(spark, feed):
     assert store.commits().where("kind = 'refresh'").select(F.input_file_name()).distinct().count() == 1
     # Each version holds the runs up to its own.
     assert all(store.fact(Head.of([c])).count() == c["fact_rows"] for c in commits if c["version"])
+
+
+def test_a_stream_writes_landed_runs_in_one_pass_and_publishes_each(spark, feed, tmp_path):
+    landing, store = str(tmp_path / "landed"), StarStore(spark, new_work_dir(spark, "stream"))
+    land_runs(feed, landing)
+    stream_refresh(spark, landing, store, str(tmp_path / "checkpoint"))
+    assert len(folders(f"{store.root}/recent")) == 1
+    assert store.commits().where("kind = 'refresh'").select(F.input_file_name()).distinct().count() == len(RUNS)
