@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from incidentstar.operators.clean import standardise
+from incidentstar.operators.dims import label_candidates
 from incidentstar.plans import filters as FL
 from incidentstar.plans import jobs
 from incidentstar.plans import reports as R
+from incidentstar.plans.backfill import latest_per_key
 from incidentstar.sources.feed import read_feed, read_table
 
 
@@ -53,3 +55,10 @@ def test_dimension_joins_are_broadcast_and_years_prune(spark):
     fact = jobs.star(spark, tables).fact()
     pruned = fact.where(F.col("incident_year").between(2018, 2021))
     assert "PartitionFilters: [isnotnull(incident_year" in plan(pruned)
+
+
+def test_star_build_sorts_no_rows_before_they_are_shuffled(spark):
+    rows = read_feed(spark, data_dir("sf0.001"))
+    newest = latest_per_key(rows.select("uniqueid", "run_no", "officer_id", F.col("landed_at").alias("updated_at")))
+    for df in [newest, label_candidates(rows.drop("incident_type").withColumns({"incident_type_raw": F.lit("x"), "force_level": F.lit(1)}))]:
+        assert "Sort" not in plan(df).split("Exchange hashpartitioning")[-1]
