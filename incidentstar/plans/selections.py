@@ -4,10 +4,11 @@ Applying each selection as its own filter would scan the view once per
 selection. Instead the view is reduced once to *cells*, the distinct
 combinations of the five filtered columns with their row counts; a selection
 passes or fails whole cells, so rows and level counts per selection are sums
-over passing cells. Distinct incidents are not additive over cells. For them a
-cell carries bit masks, one bit for each selection that it passes; the masks of
-an incident's rows are combined by ``or``, and the bits are counted over all
-incidents. Only numbers and the incident's own name are shuffled for that.
+over passing cells. Distinct incidents are not additive over cells. For them each
+incident is reduced to the set of its cells, and incidents with the same set are
+counted together. A cell carries bit masks, one bit for each selection that it
+passes; the masks of a set's cells are combined by ``or``, and the bits are counted
+over all sets. So the incidents are shuffled once, however many selections there are.
 """
 
 from __future__ import annotations
@@ -68,26 +69,37 @@ def selection_pass(view: DataFrame, selections: DataFrame, present: dict[str, bo
     return pairs.where(ok).select("selection_id", "cell", "rows", "incident_year", "force_level")
 
 
-def incidents_per_selection(view: DataFrame, passing: DataFrame) -> DataFrame:
-    """Distinct incidents with a row in any passing cell, for each selection; bit b of word w is selection 64 w + b."""
-    bits = passing.select(
-        "cell", F.expr("floor(selection_id / 64)").alias("word"),
-        F.expr("shiftleft(1L, cast(pmod(selection_id, 64) AS int))").alias("bit"),
+def cell_sets(view: DataFrame, cell_numbers: DataFrame) -> DataFrame:
+    """``(cells, incidents)``: the sets of numbered cells that incidents have rows in, and how many have each."""
+    rows = view.select("incident_num", cell_key().alias("cell")).join(maybe_broadcast(cell_numbers), "cell")
+    # Moved to their incident first: collecting sets before that would sort all rows twice.
+    sets = rows.select("incident_num", "number").repartition("incident_num").groupBy("incident_num").agg(F.sort_array(F.collect_set("number")).alias("cells"))
+    return sets.groupBy("cells").agg(F.count(F.lit(1)).alias("incidents"))
+
+
+def incidents_per_selection(view: DataFrame, selections: DataFrame, passing: DataFrame) -> DataFrame:
+    """Distinct incidents with a row in any passing cell, for each selection; bit b of word w is the selection numbered 64 w + b."""
+    order = stored(selections.select("selection_id").distinct().coalesce(1).withColumn("place", F.monotonically_increasing_id()), "order")
+    bits = passing.join(maybe_broadcast(order), "selection_id").select(
+        "cell", F.expr("floor(place / 64)").alias("word"), F.expr("shiftleft(1L, cast(place % 64 AS int))").alias("bit"),
     )
     words = bits.groupBy("cell", "word").agg(F.bit_or("bit").alias("mask"))
-    masks = stored(words.groupBy("cell").agg(F.collect_list(F.struct("word", "mask")).alias("masks")), "masks")
-    rows = view.select("incident_num", cell_key().alias("cell")).join(maybe_broadcast(masks), "cell")
-    incidents = rows.select("incident_num", F.inline("masks")).groupBy("incident_num", "word").agg(F.bit_or("mask").alias("mask"))
-    alike = incidents.groupBy("word", "mask").agg(F.count(F.lit(1)).alias("incidents"))
-    passed = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("mask", bit) == 1)
-    each = alike.select("word", "incidents", F.explode(passed).alias("bit"))
-    return each.groupBy((F.col("word") * 64 + F.col("bit")).alias("selection_id")).agg(F.sum("incidents").alias("incidents"))
+    masks = words.groupBy("cell").agg(F.collect_list(F.struct("word", "mask")).alias("masks"))
+    masks = stored(masks.withColumn("number", F.monotonically_increasing_id()), "masks")
+    sets = stored(cell_sets(view, masks.select("cell", "number")).withColumn("set", F.monotonically_increasing_id()), "sets")
+    members = sets.select("set", F.explode("cells").alias("number")).join(maybe_broadcast(masks.select("number", "masks")), "number")
+    passed = members.select("set", F.inline("masks")).groupBy("set", "word").agg(F.bit_or("mask").alias("mask"))
+    alike = passed.join(sets.select("set", "incidents"), "set").groupBy("word", "mask").agg(F.sum("incidents").alias("incidents"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("mask", bit) == 1)
+    each = alike.select("word", "incidents", F.explode(places).alias("bit"))
+    counts = each.groupBy((F.col("word") * 64 + F.col("bit")).alias("place")).agg(F.sum("incidents").alias("incidents"))
+    return counts.join(maybe_broadcast(order), "place").select("selection_id", "incidents")
 
 
 def selection_filtered_counts(view, selections, present, bounds) -> DataFrame:
     passing = selection_pass(view, selections, present, bounds)
     rows = passing.groupBy("selection_id").agg(F.sum("rows").cast("long").alias("rows"))
-    inc = incidents_per_selection(view, passing)
+    inc = incidents_per_selection(view, selections, passing)
     return (
         selections.select("selection_id")
         .join(rows, "selection_id", "left")
@@ -103,7 +115,7 @@ def selection_kpis(view, selections, present, bounds) -> DataFrame:
         *[F.sum(F.when(F.col("force_level") == k, F.col("rows")).otherwise(0)).cast("long").alias(f"level_{k}")
           for k in (1, 2, 3)]
     )
-    inc = incidents_per_selection(view, passing)
+    inc = incidents_per_selection(view, selections, passing)
     return (
         selections.select("selection_id")
         .join(inc, "selection_id", "left")
