@@ -1,5 +1,6 @@
 """Run-by-run refresh, restart, streaming and one-pass backfill build the same star."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -162,3 +163,19 @@ def test_a_stream_writes_landed_runs_in_one_pass_and_publishes_each(spark, feed,
     stream_refresh(spark, landing, store, str(tmp_path / "checkpoint"))
     assert len(folders(f"{store.root}/recent")) == 1
     assert store.commits().where("kind = 'refresh'").select(F.input_file_name()).distinct().count() == len(RUNS)
+
+
+def test_one_job_writes_the_manifests_of_all_runs(spark, feed, tmp_path):
+    land_runs(feed, str(tmp_path))
+    files = sorted((tmp_path / "manifests").glob("part-*"))
+    assert [spark.read.parquet(str(f)).first()["run_no"] for f in files] == RUNS
+    assert len({f.name[: len("part-00000-") + 36] for f in files}) == 1  # the names hold the id of their job
+
+
+def test_a_stream_applies_runs_in_order_whichever_manifest_comes_first(spark, feed, backfilled, tmp_path):
+    landing, store = str(tmp_path / "landed"), StarStore(spark, new_work_dir(spark, "stream"))
+    land_runs(feed, landing)
+    for age, manifest in enumerate(sorted(Path(f"{landing}/manifests").glob("part-*"))):
+        os.utime(manifest, (1_700_000_000 - 60 * age,) * 2)
+    stream_refresh(spark, landing, store, str(tmp_path / "checkpoint"))
+    assert_same_star(store, backfilled)
